@@ -44,11 +44,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir``, cast to its declared schema when one is known."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    """Read table ``name`` from ``data_dir`` with its declared schema when one is known."""
     schema = schemas.BY_TABLE.get(name)
-    if schema is None:
-        return df
-    from pyspark.sql import functions as F
-
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(data_dir, name))
