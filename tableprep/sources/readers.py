@@ -43,6 +43,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_stream_path(data_dir: str, name: str) -> str:
+    """Path for streaming table ``name``: a one-name glob, which a file-stream source
+    accepts whether the table is a single file or a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema when one is known."""
     schema = schemas.BY_TABLE.get(name)
