@@ -15,9 +15,10 @@ eps/√d, so every cell is smaller than the eps-ball:
 * only locations in cells still crossed at the finest level are compared one by one.
 
 So the work per location is bounded by the number of cells along the ball's surface plus
-the points in a thin shell around it, not by the number of its neighbours. All steps are
-equi-joins on cell keys and partial aggregations; hot cells are ordinary skewed join keys
-that adaptive execution splits.
+the points in a thin shell around it, not by the number of its neighbours. Coordinates and
+cell indices are plain columns (``x0``, ``x1``, ... and ``c0``, ``c1``, ...), so every test
+is generated code, and every step is an equi-join on cell keys or a partial aggregation; a
+crowded cell is an ordinary skewed join key that adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -28,194 +29,212 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableprep.operators.components import connected_components
 from tableprep.operators.ranking import with_positions
-from tableprep.session import checkpoint_root
+from tableprep.session import materialize
 
 _TOL = 1e-9
+# Largest target table (distinct locations) shipped whole to every task: a few tens of MB.
+BROADCAST_MAX_ROWS = 500_000
 
 
-def _cells(x: Column, side: float) -> Column:
-    return F.transform(x, lambda v: F.floor(v / side).cast("long"))
-
-
-def _box_dist2(x: Column, cell: Column, side: float, far: bool) -> Column:
-    """Squared distance from point x to the nearest (or farthest) point of a cell box."""
-    def per_dim(v, c):
-        lo, hi = c * side, (c + 1) * side
-        if far:
-            d = F.greatest(F.abs(v - lo), F.abs(v - hi))
-        else:
-            d = F.greatest(lo - v, v - hi, F.lit(0.0))
-        return d * d
-    return F.aggregate(F.zip_with(x, cell, per_dim), F.lit(0.0), lambda acc, v: acc + v)
-
-
-def _dist2(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda u, v: (u - v) * (u - v)), F.lit(0.0), lambda acc, v: acc + v)
-
-
-def _offsets(d: int, reach: int, side: float, eps: float) -> list[list[int]]:
-    """Cell offsets whose cells can hold a point within eps of some point of cell 0."""
-    keep = []
-    for o in itertools.product(range(-reach, reach + 1), repeat=d):
-        gap = side * math.sqrt(sum(max(abs(k) - 1, 0) ** 2 for k in o))
-        if gap <= eps * (1 + _TOL):
-            keep.append(list(o))
-    return keep
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise as a table in the session's checkpoint folder and cut the lineage."""
+    return materialize(df, "density")
 
 
 class Grid:
     """Cell geometry for one dimension and radius."""
 
-    def __init__(self, dims: int, eps: float, levels: int = 3):
+    def __init__(self, dims: int, eps: float, levels: int | None = None):
+        # Each level halves the cells; deeper pays off less in more dimensions, where a
+        # crossing cell has more children.
+        if levels is None:
+            levels = 3 if dims <= 2 else 2
         self.dims, self.eps, self.levels = dims, eps, levels
         self.side0 = eps / math.sqrt(dims) * (1 - 1e-6)
         reach = math.ceil(eps / self.side0)
-        self.offsets = _offsets(dims, reach, self.side0, eps)
+        self.offsets = [
+            o for o in itertools.product(range(-reach, reach + 1), repeat=dims)
+            if self.side0 * math.sqrt(sum(max(abs(k) - 1, 0) ** 2 for k in o)) <= eps * (1 + _TOL)
+        ]
+        self.x = [f"x{i}" for i in range(dims)]
+        self.c = [f"c{i}" for i in range(dims)]
 
     def side(self, level: int) -> float:
         return self.side0 / (2 ** level)
 
+    def cells(self, level: int, prefix: str = "c") -> list[Column]:
+        s = self.side(level)
+        return [F.floor(F.col(x) / s).cast("long").alias(f"{prefix}{i}") for i, x in enumerate(self.x)]
+
+    def box_dist2(self, level: int, far: bool) -> Column:
+        """Squared distance from (x*) to the nearest / farthest point of cell (c*)."""
+        s = self.side(level)
+        total = None
+        for x, c in zip(self.x, self.c):
+            lo, hi = F.col(c) * s, (F.col(c) + 1) * s
+            v = F.col(x)
+            d = F.greatest(F.abs(v - lo), F.abs(v - hi)) if far else F.greatest(lo - v, v - hi, F.lit(0.0))
+            total = d * d if total is None else total + d * d
+        return total
+
+    def dist2(self, other_prefix: str) -> Column:
+        total = None
+        for i, x in enumerate(self.x):
+            d = F.col(x) - F.col(f"{other_prefix}{i}")
+            total = d * d if total is None else total + d * d
+        return total
 
-def _target_levels(targets: DataFrame, grid: Grid) -> list[DataFrame]:
-    """Per level: (combo, cell, parent, w, lab) summed / minimised over the targets."""
-    out = []
-    for lvl in range(grid.levels + 1):
-        cell = _cells(F.col("x"), grid.side(lvl))
-        parent = _cells(F.col("x"), grid.side(lvl - 1)) if lvl > 0 else F.lit(None)
-        agg = targets.groupBy("combo", cell.alias("cell")).agg(
-            F.sum("w").alias("w"), F.min("lab").alias("lab"),
-            F.first(parent).alias("parent") if lvl > 0 else F.lit(None).alias("parent"),
-        )
-        out.append(agg)
-    return out
+
+def _with_axes(df: DataFrame, dims: int) -> DataFrame:
+    """Split the coordinate array ``x`` into columns x0..x{d-1}."""
+    return df.withColumns({f"x{i}": F.col("x")[i] for i in range(dims)})
+
+
+def _level_stats(targets: DataFrame, grid: Grid) -> DataFrame:
+    """(combo, level, c*, w, lab) for every level in one aggregation: summed weights and the
+    smallest label of the targets in each cell."""
+    per_level = F.explode(F.array(*[
+        F.struct(F.lit(lvl).alias("level"), *grid.cells(lvl)) for lvl in range(grid.levels + 1)
+    ])).alias("_l")
+    exploded = targets.select("combo", "w", "lab", per_level).select("combo", "w", "lab", "_l.*")
+    return exploded.groupBy("combo", "level", *grid.c).agg(F.sum("w").alias("w"), F.min("lab").alias("lab"))
 
 
 def within_eps_hits(probes: DataFrame, targets: DataFrame, grid: Grid) -> DataFrame:
     """All targets within eps of each probe, summarised by cell where possible.
 
-    ``probes``: (combo, pid, x). ``targets``: (combo, x, w, lab). Returns hit rows
-    (combo, pid, root, w, lab): a hit is a whole cell inside the ball (its summed weight and
-    smallest label) or a single target location within eps; ``root`` is the hit's
-    coarsest-level cell, which identifies the cell graph node it belongs to.
+    ``probes``: (combo, pid, x0..). ``targets``: (combo, x0.., w, lab). Returns hit rows
+    (combo, pid, r0.., w, lab): a hit is a whole cell inside the ball (its summed weight and
+    smallest label) or one target location within eps; ``r*`` is the hit's coarsest-level
+    cell, the node of the cell graph it belongs to.
     """
     eps2_in = (grid.eps * (1 - _TOL)) ** 2
     eps2_out = (grid.eps * (1 + _TOL)) ** 2
     targets = _checkpointed(targets)
-    levels = [_checkpointed(t) for t in _target_levels(targets, grid)]
+    stats = _checkpointed(_level_stats(targets, grid))
+    # Crowded cells make the cell-keyed joins skewed in work, not in bytes. When the target
+    # side is proven small (counted here, after materialising), ship it to every task
+    # instead; beyond the bound the joins stay shuffle joins.
+    small = targets.count() <= BROADCAST_MAX_ROWS
+    side = F.broadcast if small else (lambda df: df)
+    # The probes are few bytes but much work each: spread them over every core explicitly
+    # (an explicit partition count is not coalesced away by adaptive execution).
+    sc = probes.sparkSession.sparkContext
+    probes = probes.repartition(max(sc.defaultParallelism * 4, 8), "combo", "pid")
+    roots = [f"r{i}" for i in range(grid.dims)]
     offs = F.array(*[F.array(*[F.lit(k) for k in o]) for o in grid.offsets])
-    own = probes.select("combo", "pid", "x", _cells(F.col("x"), grid.side0).alias("_c"))
-    cand = own.select("combo", "pid", "x", F.explode(offs).alias("_o"), "_c").select(
-        "combo", "pid", "x", F.zip_with("_c", "_o", lambda c, o: c + o).alias("cell")
+    cand = probes.select("combo", "pid", *grid.x, *grid.cells(0, "_o"), F.explode(offs).alias("_off")).select(
+        "combo", "pid", *grid.x, *[(F.col(f"_o{i}") + F.col("_off")[i]).alias(c) for i, c in enumerate(grid.c)]
     )
-    cand = cand.join(levels[0].select("combo", "cell", "w", "lab"), ["combo", "cell"]).withColumn("root", F.col("cell"))
+    level0 = stats.where(F.col("level") == 0).drop("level")
+    cand = cand.join(side(level0), ["combo", *grid.c]).withColumns({r: F.col(c) for r, c in zip(roots, grid.c)})
     hits = []
     for lvl in range(grid.levels + 1):
-        side = grid.side(lvl)
-        near = _box_dist2(F.col("x"), F.col("cell"), side, far=False)
-        far = _box_dist2(F.col("x"), F.col("cell"), side, far=True)
-        cand = cand.withColumns({"_near": near, "_far": far})
-        cand = _checkpointed(cand)
-        hits.append(cand.where(F.col("_far") <= eps2_in).select("combo", "pid", "root", "w", "lab"))
-        crossing = cand.where((F.col("_far") > eps2_in) & (F.col("_near") <= eps2_out)).select("combo", "pid", "x", "root", "cell")
+        cand = _checkpointed(cand.withColumns({
+            "_near": grid.box_dist2(lvl, far=False), "_far": grid.box_dist2(lvl, far=True),
+        }))
+        hits.append(cand.where(F.col("_far") <= eps2_in).select("combo", "pid", *roots, "w", "lab"))
+        crossing = cand.where((F.col("_far") > eps2_in) & (F.col("_near") <= eps2_out)).select(
+            "combo", "pid", *grid.x, *roots, *grid.c
+        )
         if lvl < grid.levels:
-            children = levels[lvl + 1].select("combo", F.col("parent").alias("cell"), F.col("cell").alias("_child"), "w", "lab")
-            cand = crossing.join(children, ["combo", "cell"]).select(
-                "combo", "pid", "x", "root", F.col("_child").alias("cell"), "w", "lab"
+            children = stats.where(F.col("level") == lvl + 1).select(
+                "combo", *[F.floor(F.col(c) / 2).cast("long").alias(f"_p{i}") for i, c in enumerate(grid.c)],
+                *[F.col(c).alias(f"_k{i}") for i, c in enumerate(grid.c)], "w", "lab",
+            )
+            children = side(children)
+            joined = crossing.join(
+                children,
+                [crossing["combo"] == children["combo"]] + [crossing[c] == children[f"_p{i}"] for i, c in enumerate(grid.c)],
+            )
+            cand = joined.select(
+                crossing["combo"], "pid", *grid.x, *roots, *[F.col(f"_k{i}").alias(c) for i, c in enumerate(grid.c)], "w", "lab"
             )
         else:
-            finest = _cells(F.col("x"), side)
-            tgt = targets.select("combo", finest.alias("cell"), F.col("x").alias("_tx"), "w", "lab")
-            pairs = crossing.join(tgt, ["combo", "cell"]).where(_dist2(F.col("x"), F.col("_tx")) <= grid.eps ** 2)
-            hits.append(pairs.select("combo", "pid", "root", "w", "lab"))
+            tgt = targets.select("combo", *grid.cells(lvl), *[F.col(x).alias(f"t{i}") for i, x in enumerate(grid.x)], "w", "lab")
+            pairs = crossing.join(side(tgt), ["combo", *grid.c]).where(grid.dist2("t") <= grid.eps ** 2)
+            hits.append(pairs.select("combo", "pid", *roots, "w", "lab"))
     out = hits[0]
     for h in hits[1:]:
         out = out.unionByName(h)
     return out
 
 
-def locations(points: DataFrame) -> DataFrame:
-    """Distinct coordinates per combo with their multiplicity and smallest id."""
-    return points.groupBy("combo", "x").agg(F.count(F.lit(1)).alias("w"), F.min("id").alias("lab"))
+def _locations(points: DataFrame, grid: Grid) -> DataFrame:
+    """Distinct coordinates per combo with multiplicity ``w`` and smallest id ``lab``; the
+    location id ``pid`` is that smallest id."""
+    loc = points.groupBy("combo", *grid.x).agg(F.count(F.lit(1)).alias("w"), F.min("id").alias("lab"))
+    return loc.withColumn("pid", F.col("lab"))
 
 
-def neighbour_counts(points: DataFrame, eps: float, min_samples: int, dims: int, levels: int = 3) -> DataFrame:
+def neighbour_counts(points: DataFrame, eps: float, min_samples: int, dims: int, levels: int | None = None) -> DataFrame:
     """Per point (combo, id, x): neighbours within eps (itself and copies included) and core.
 
     The points are materialised once: coordinates derived from floating aggregates (means,
-    deviations) can differ in the last bit between two evaluations, and every later step
-    matches points by their coordinates.
+    deviations) can differ in the last bit between two evaluations, and later steps match
+    points by their coordinates.
     """
     grid = Grid(dims, eps, levels)
-    points = _checkpointed(points)
-    loc = locations(points)
-    probes = loc.select("combo", F.col("x").alias("pid"), "x")
-    counts = within_eps_hits(probes, loc, grid).groupBy("combo", "pid").agg(F.sum("w").alias("neighbours"))
-    per_loc = counts.select("combo", F.col("pid").alias("x"), "neighbours")
-    return points.join(per_loc, ["combo", "x"]).withColumn("core", F.col("neighbours") >= min_samples)
+    points = _checkpointed(_with_axes(points, dims))
+    loc = _checkpointed(_locations(points, grid))
+    counts = within_eps_hits(loc.select("combo", "pid", *grid.x), loc, grid).groupBy("combo", "pid").agg(
+        F.sum("w").alias("neighbours")
+    )
+    per_loc = loc.select("combo", "pid", *grid.x).join(counts, ["combo", "pid"]).drop("pid")
+    return points.join(per_loc, ["combo", *grid.x]).withColumn("core", F.col("neighbours") >= min_samples)
 
 
-def noise_points(counted: DataFrame, eps: float, dims: int, levels: int = 3) -> DataFrame:
+def noise_points(counted: DataFrame, eps: float, dims: int, levels: int | None = None) -> DataFrame:
     """Points that are not core and have no core point within eps.
 
     Non-core points have fewer than ``min_samples`` neighbours, so their probes are cheap.
     """
     grid = Grid(dims, eps, levels)
-    core_loc = counted.where("core").groupBy("combo", "x").agg(F.count(F.lit(1)).alias("w"), F.min("id").alias("lab"))
-    lonely = counted.where(~F.col("core")).select("combo", "x").distinct().select("combo", F.col("x").alias("pid"), "x")
-    reached = within_eps_hits(lonely, core_loc, grid).select("combo", F.col("pid").alias("x")).distinct()
-    return counted.where(~F.col("core")).join(reached, ["combo", "x"], "left_anti")
-
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    core_loc = _locations(counted.where("core"), grid)
+    lonely = _locations(counted.where(~F.col("core")), grid).select("combo", "pid", *grid.x)
+    reached = within_eps_hits(lonely, core_loc, grid).select("combo", "pid").distinct()
+    lonely_reached = lonely.join(reached, ["combo", "pid"]).drop("pid")
+    return counted.where(~F.col("core")).join(lonely_reached, ["combo", *grid.x], "left_anti")
 
 
-def cluster_labels(counted: DataFrame, eps: float, dims: int, levels: int = 3, max_rounds: int = 10_000) -> DataFrame:
+def cluster_labels(counted: DataFrame, eps: float, dims: int, levels: int | None = None) -> DataFrame:
     """Full DBSCAN labels: (combo, id, label), clusters numbered 0, 1, ... per combo by their
     smallest core id, border points taking the lowest adjacent cluster, noise -1.
 
     Core points sharing a coarsest-level cell are always within eps of each other, so cells
-    holding core points are the nodes of a graph; two are linked when a core point of one
-    lies within eps of a core point of the other. Components come from repeated min-label
-    propagation over that (much smaller) cell graph, cutting lineage every round.
+    holding core points are the nodes of a graph (named by their smallest core id); two
+    are linked when a core point of one lies within eps of a core point of the other. The
+    components of that much smaller graph are the clusters, and each component's smallest
+    node id is its smallest core id.
     """
     grid = Grid(dims, eps, levels)
-    core = counted.where("core").withColumn("root", _cells(F.col("x"), grid.side0))
-    core_loc = core.groupBy("combo", "x").agg(F.count(F.lit(1)).alias("w"), F.min("id").alias("lab"))
-    probes = core_loc.select("combo", F.col("x").alias("pid"), "x")
+    roots = [f"r{i}" for i in range(grid.dims)]
+    core = counted.where("core").select("combo", "id", *grid.x, *[c.alias(r) for c, r in zip(grid.cells(0), roots)])
+    cell_node = _checkpointed(core.groupBy("combo", *roots).agg(F.min("id").alias("node")))
+    core_loc = _locations(core, grid)
+    probes = core_loc.select("combo", "pid", *grid.x)
     hits = within_eps_hits(probes, core_loc, grid)
-    own_cell = _cells(F.col("pid"), grid.side0)
-    edges = hits.select("combo", own_cell.alias("a"), F.col("root").alias("b")).where(F.col("a") != F.col("b")).distinct()
-    edges = _checkpointed(edges)
-    labels = _checkpointed(core.groupBy("combo", F.col("root").alias("node")).agg(F.min("id").alias("label")))
-    for _ in range(max_rounds):
-        incoming = edges.join(labels.withColumnRenamed("node", "a"), ["combo", "a"]).groupBy(
-            "combo", F.col("b").alias("node")
-        ).agg(F.min("label").alias("_in"))
-        updated = labels.join(incoming, ["combo", "node"], "left").select(
-            "combo", "node", F.least("label", F.coalesce("_in", "label")).alias("label"),
-            (F.col("_in") < F.col("label")).alias("_changed"),
-        )
-        updated = _checkpointed(updated)
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    numbered = with_positions(labels.select("combo", "label").distinct(), ["combo"], ["label"], name="cluster", tie_breaker="label")
-    node_cluster = labels.join(numbered, ["combo", "label"]).select("combo", "node", "label", "cluster")
-    core_rows = core.join(node_cluster.withColumnRenamed("node", "root"), ["combo", "root"]).select(
-        "combo", "id", F.col("cluster").cast("int").alias("label")
+    own = core.groupBy("combo", *grid.x).agg(F.min("id").alias("pid"), *[F.first(r).alias(f"a{i}") for i, r in enumerate(roots)])
+    linked = hits.join(own.drop(*grid.x), ["combo", "pid"]).select("combo", *roots, *[f"a{i}" for i in range(dims)]).distinct()
+    b_node = cell_node.withColumnRenamed("node", "v")
+    a_node = cell_node.select("combo", *[F.col(r).alias(f"a{i}") for i, r in enumerate(roots)], F.col("node").alias("u"))
+    edges = linked.join(b_node, ["combo", *roots]).join(a_node, ["combo", *[f"a{i}" for i in range(dims)]]).select("combo", "u", "v")
+    comps = connected_components(cell_node.select("combo", "node"), edges, ["combo"])
+    numbered = with_positions(
+        comps.select("combo", "component").distinct(), ["combo"], ["component"], name="cluster", tie_breaker="component"
     )
+    node_cluster = cell_node.join(comps, ["combo", "node"]).join(numbered, ["combo", "component"]).select("combo", *roots, "cluster")
+    core_rows = core.join(node_cluster, ["combo", *roots])
+    out_core = core_rows.select("combo", "id", F.col("cluster").cast("int").alias("label"))
     # Border points: the lowest cluster among core points within eps.
-    core_targets = core.join(node_cluster.withColumnRenamed("node", "root"), ["combo", "root"]).groupBy("combo", "x").agg(
-        F.count(F.lit(1)).alias("w"), F.min("cluster").alias("lab")
-    )
+    core_targets = core_rows.groupBy("combo", *grid.x).agg(F.count(F.lit(1)).alias("w"), F.min("cluster").alias("lab"))
     others = counted.where(~F.col("core"))
-    lonely = others.select("combo", "x").distinct().select("combo", F.col("x").alias("pid"), "x")
-    border = within_eps_hits(lonely, core_targets, grid).groupBy("combo", "pid").agg(F.min("lab").alias("lab"))
-    rest = others.join(border.withColumnRenamed("pid", "x"), ["combo", "x"], "left").select(
-        "combo", "id", F.coalesce(F.col("lab"), F.lit(-1)).cast("int").alias("label")
+    lonely = _locations(others, grid).select("combo", "pid", *grid.x)
+    border = within_eps_hits(lonely, core_targets, grid).groupBy("combo", "pid").agg(F.min("lab").alias("_lab"))
+    lonely_lab = lonely.join(border, ["combo", "pid"]).drop("pid")
+    out_rest = others.join(lonely_lab, ["combo", *grid.x], "left").select(
+        "combo", "id", F.coalesce(F.col("_lab"), F.lit(-1)).cast("int").alias("label")
     )
-    return core_rows.unionByName(rest)
+    return out_core.unionByName(out_rest)

@@ -165,8 +165,8 @@ def _counted(spark: SparkSession, data_dir: str, size: int) -> DataFrame:
 
 def book_neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbours within the clustering radius for every clean listing and combination."""
-    both = _counted(spark, data_dir, 2).unionByName(_counted(spark, data_dir, 3))
-    return both.select("combo", "id", "neighbours", "core")
+    cols = ["combo", "id", "neighbours", "core"]
+    return _counted(spark, data_dir, 2).select(*cols).unionByName(_counted(spark, data_dir, 3).select(*cols))
 
 
 def _noise(spark: SparkSession, data_dir: str, size: int) -> DataFrame:
