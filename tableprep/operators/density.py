@@ -186,6 +186,26 @@ def neighbour_counts(points: DataFrame, eps: float, min_samples: int, dims: int,
     return points.join(per_loc, ["combo", *grid.x]).withColumn("core", F.col("neighbours") >= min_samples)
 
 
+def core_flags(points: DataFrame, eps: float, min_samples: int, dims: int, levels: int | None = None) -> DataFrame:
+    """Per point (combo, id, x): ``core`` without counting every neighbourhood.
+
+    A coarsest-level cell is smaller than the eps-ball, so every point in a cell holding at
+    least ``min_samples`` points is core at once. Only points in sparser cells probe their
+    surroundings, and in dense data those are few.
+    """
+    grid = Grid(dims, eps, levels)
+    points = _checkpointed(_with_axes(points, dims))
+    loc = _checkpointed(_locations(points, grid))
+    cell_w = loc.groupBy("combo", *grid.cells(0)).agg(F.sum("w").alias("_cell_w"))
+    loc_cell = loc.select("combo", "pid", *grid.x, *grid.cells(0)).join(cell_w, ["combo", *grid.c])
+    sparse = loc_cell.where(F.col("_cell_w") < min_samples).select("combo", "pid", *grid.x)
+    counts = within_eps_hits(sparse, loc, grid).groupBy("combo", "pid").agg(F.sum("w").alias("_n"))
+    flags = loc_cell.join(counts, ["combo", "pid"], "left").select(
+        "combo", *grid.x, ((F.col("_cell_w") >= min_samples) | (F.coalesce("_n", F.lit(0)) >= min_samples)).alias("core")
+    )
+    return points.join(flags, ["combo", *grid.x])
+
+
 def noise_points(counted: DataFrame, eps: float, dims: int, levels: int | None = None) -> DataFrame:
     """Points that are not core and have no core point within eps.
 

@@ -169,9 +169,15 @@ def book_neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counted(spark, data_dir, 2).select(*cols).unionByName(_counted(spark, data_dir, 3).select(*cols))
 
 
+def _flagged(spark: SparkSession, data_dir: str, size: int) -> DataFrame:
+    """Points with their core flag only (no full neighbour counts)."""
+    eps = PAIR_EPS if size == 2 else TRIPLE_EPS
+    return density.core_flags(combo_points(spark, data_dir, size), eps, MIN_SAMPLES, size)
+
+
 def _noise(spark: SparkSession, data_dir: str, size: int) -> DataFrame:
     eps = PAIR_EPS if size == 2 else TRIPLE_EPS
-    return density.noise_points(_counted(spark, data_dir, size), eps, size)
+    return density.noise_points(_flagged(spark, data_dir, size), eps, size)
 
 
 def book_density_noise_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +194,7 @@ def book_dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full cluster labels of every clean listing for all pairs and triples."""
     out = []
     for size, eps in ((2, PAIR_EPS), (3, TRIPLE_EPS)):
-        out.append(density.cluster_labels(_counted(spark, data_dir, size), eps, size))
+        out.append(density.cluster_labels(_flagged(spark, data_dir, size), eps, size))
     return out[0].unionByName(out[1])
 
 

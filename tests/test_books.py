@@ -77,6 +77,8 @@ def test_density_matches_brute_force(spark, sf001, size, eps):
     assert noise == {k for k, v in want.items() if v[2] == -1}
     labels = {(r["combo"], r["id"]): r["label"] for r in density.cluster_labels(counted, eps, size).collect()}
     assert labels == {k: v[2] for k, v in want.items()}
+    flags = {(r["combo"], r["id"]): r["core"] for r in density.core_flags(pts, eps, books.MIN_SAMPLES, size).collect()}
+    assert flags == {k: v[1] for k, v in want.items()}
 
 
 def test_dbscan_small_case(spark):
