@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 from tableprep.functions.distributions import chi_square_upper_p, t_two_sided_p
 
 
+def pooled_t_test(stats: DataFrame) -> DataFrame:
+    """Two-sided pooled-variance Student t test from each row's two samples' moments.
+
+    ``stats`` has n1, mean1, sd1, n2, mean2, sd2 (sample sd); adds ``t``, ``dof`` = n1+n2-2
+    and ``p``. t and p are NULL when either side has fewer than 2 values.
+    """
+    n1, n2 = F.col("n1").cast("double"), F.col("n2").cast("double")
+    sp2 = ((n1 - 1) * F.col("sd1") * F.col("sd1") + (n2 - 1) * F.col("sd2") * F.col("sd2")) / (n1 + n2 - 2)
+    t = (F.col("mean1") - F.col("mean2")) / F.sqrt(sp2 * (1.0 / n1 + 1.0 / n2))
+    t = F.when((F.col("n1") >= 2) & (F.col("n2") >= 2), t)
+    dof = (F.col("n1") + F.col("n2") - 2).cast("long")
+    return stats.withColumn("t", t).withColumn("dof", dof).withColumn("p", t_two_sided_p(F.col("t"), F.col("dof")))
+
+
 def pooled_t_test_vs_moments(
     stats: DataFrame, ref_mean: float, ref_sd: float, ref_n: int,
     n: str = "n", mean: str = "mean", sd: str = "sd",

@@ -187,6 +187,24 @@ def screen_time_vs_published_t_test(spark: SparkSession, data_dir: str) -> DataF
     return out.select("column", "n", "mean", "sd", "t", "dof", "p")
 
 
+def screen_time_by_phone_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do iPhone and Android users differ in mean screen time? A pooled two-sample t test
+    per column over observed values (participants without a phone system are left out).
+
+    Columns: column, n1/mean1/sd1 (iPhone), n2/mean2/sd2 (android), t, dof, p.
+    """
+    long = describe.melt(participants(spark, data_dir), ["id", "phone_system"], COLUMNS)
+    obs = long.where(F.col("value").isNotNull() & F.col("phone_system").isin("iPhone", "android"))
+
+    def side(system: str, k: int) -> DataFrame:
+        return obs.where(F.col("phone_system") == system).groupBy("column").agg(
+            F.count(F.lit(1)).alias(f"n{k}"), F.avg("value").alias(f"mean{k}"), F.stddev_samp("value").alias(f"sd{k}")
+        )
+    both = side("iPhone", 1).join(side("android", 2), "column")
+    out = inference.pooled_t_test(both)
+    return out.select("column", "n1", "mean1", "sd1", "n2", "mean2", "sd2", "t", "dof", "p")
+
+
 def intense_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Participants whose actual screen time is at least mean + 1 sample sd."""
     flagged = outliers.sigma_flags(_actual(spark, data_dir).withColumnRenamed("actual", "value"), [], 1.0, inclusive=True)

@@ -129,3 +129,21 @@ def test_approx_quartiles_rank_error(spark, sf001):
         for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
             ranks = np.nonzero(vals == r[name])[0] + 1
             assert np.min(np.abs(ranks - p * n)) <= 0.01 * n + 1
+
+
+def test_two_sample_t_test_against_formula(spark, sf001):
+    import pandas as pd
+
+    rows = st.screen_time_by_phone_t_test(spark, sf001).collect()
+    assert {r["column"] for r in rows} == {"actual", "perceived"}
+    pdf = st.long_values(st.participants(spark, sf001)).toPandas()
+    sys_ = st.participants(spark, sf001).select("id", "phone_system").toPandas()
+    pdf = pd.merge(pdf, sys_, on="id")
+    for r in rows:
+        g = pdf[(pdf["column"] == r["column"]) & pdf["value"].notna()]
+        a = g[g["phone_system"] == "iPhone"]["value"].to_numpy()
+        b = g[g["phone_system"] == "android"]["value"].to_numpy()
+        sp2 = ((len(a) - 1) * a.var(ddof=1) + (len(b) - 1) * b.var(ddof=1)) / (len(a) + len(b) - 2)
+        t = (a.mean() - b.mean()) / math.sqrt(sp2 * (1 / len(a) + 1 / len(b)))
+        assert r["t"] == pytest.approx(t) and r["dof"] == len(a) + len(b) - 2
+        assert 0 <= r["p"] <= 1
