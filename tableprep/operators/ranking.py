@@ -7,6 +7,11 @@ and cuts the data into ranges of similar size, so a large group spans many parti
 partition is sorted locally, a tiny table of per-(partition, group) counts gives every
 partition's starting rank, and a row's position is that offset plus its index within the
 partition. One range shuffle, no single-task window over raw rows.
+
+The range-partitioned rows are written out once (under the session's checkpoint folder)
+and both the per-partition counts and the rows are read from that one copy: two separate
+evaluations of a range exchange need not cut the same ranges, and the counts must describe
+exactly the partitions the rows are in.
 """
 
 from __future__ import annotations
@@ -14,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tableprep.session import materialize
+
 _PART = "_part"
 _TIE = "_tie"
 
@@ -51,12 +58,13 @@ def with_positions(
         tie = _TIE
         src = df.withColumn(_TIE, F.monotonically_increasing_id())
     sort_keys = [*by, *order, tie]
-    ranged = (
+    ranged = materialize(
         src.repartitionByRange(_partitions(df, partitions), *sort_keys)
         .sortWithinPartitions(*sort_keys)
         .withColumn(_PART, F.spark_partition_id())
         # Row index within the partition: the generated id counts rows in partition order.
-        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33)),
+        "positions",
     )
     segments = ranged.groupBy(_PART, *by).agg(
         F.count(F.lit(1)).alias("_seg_n"), F.min("_local").alias("_seg_first")
@@ -80,11 +88,12 @@ def _ranged(df: DataFrame, by: list[str], order: list[str], partitions: int | No
     """Range-partition on (by, order, tie), sort each partition, number rows within it."""
     src = df.withColumn(_TIE, F.monotonically_increasing_id())
     sort_keys = [*by, *order, _TIE]
-    return (
+    return materialize(
         src.repartitionByRange(_partitions(df, partitions), *sort_keys)
         .sortWithinPartitions(*sort_keys)
         .withColumn(_PART, F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33)),
+        "ranks",
     )
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableprep.operators.ranking import _partitions
+from tableprep.session import materialize
 
 _PART = "_part"
 
@@ -50,10 +51,13 @@ def fill_frame(df: DataFrame, key: str, order: str, value: str, partitions: int
     treated as copies of one another and kept once.
     """
     seg = [key, _PART]
-    ranged = (
+    # Written out once: the per-row windows and the per-segment counts below must see the
+    # same segments, which two evaluations of a range exchange do not guarantee.
+    ranged = materialize(
         df.repartitionByRange(_partitions(df, partitions), key, order)
         .dropDuplicates([key, order])
-        .withColumn(_PART, F.spark_partition_id())
+        .withColumn(_PART, F.spark_partition_id()),
+        "series",
     )
     up = Window.partitionBy(*seg).orderBy(order)
     down = Window.partitionBy(*seg).orderBy(F.col(order).desc())
@@ -125,7 +129,8 @@ def gap_runs(frame: DataFrame, key: str, value: str, order: str) -> DataFrame:
         F.first("next.t", True).alias("_t1"),
         F.max(F.col("next").isNull().cast("int")).alias("_trail"),
     )
-    seconds = F.unix_timestamp(F.col("_t1").cast("timestamp")) - F.unix_timestamp(F.col("_t0").cast("timestamp"))
+    # Whole minutes between the wall-clock times, with no time zone involved.
+    seconds = F.timestamp_diff("SECOND", F.col("_t0"), F.col("_t1"))
     return runs.select(
         key, "start_seq", "length",
         (F.col("_run") == -1).alias("leading"),

@@ -339,3 +339,13 @@ LEFT JOIN c ON c.perceived_missing = x.perceived_missing AND c.intense = y.inten
 T_TEST_STATS_SQL = _SQL_LONG + """
 SELECT "column", count(*) AS n, avg(value) AS mean, stddev_samp(value) AS sd FROM l GROUP BY 1
 """
+
+PARTICIPANT_INGEST_SQL = """
+SELECT id,
+       CASE WHEN lower(CAST(actual_average_screen_time AS VARCHAR)) = 'nan' OR actual_average_screen_time = -1
+            THEN NULL ELSE actual_average_screen_time END AS actual_average_screen_time,
+       CASE WHEN lower(CAST(perceived_average_screen_time AS VARCHAR)) = 'nan' OR perceived_average_screen_time = -1
+            THEN NULL ELSE perceived_average_screen_time END AS perceived_average_screen_time,
+       phone_system
+FROM participants
+"""

@@ -290,3 +290,18 @@ FROM r JOIN m USING (uuid)
 LEFT JOIN s b ON b.uuid = r.uuid AND b.seq = r.start_seq - 1
 LEFT JOIN s a ON a.uuid = r.uuid AND a.seq = r.end_seq + 1
 """
+
+SENSOR_INGEST_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (uuid, ts) uuid, ts,
+         CASE WHEN lower(CAST(battery_level AS VARCHAR)) = 'nan' THEN NULL ELSE battery_level END AS battery_level,
+         battery_state,
+         CASE WHEN lower(CAST(raw_latitude AS VARCHAR)) = 'nan' THEN NULL ELSE raw_latitude END AS raw_latitude,
+         CASE WHEN lower(CAST(raw_longitude AS VARCHAR)) = 'nan' THEN NULL ELSE raw_longitude END AS raw_longitude,
+         CASE WHEN lower(CAST(location_accuracy AS VARCHAR)) = 'nan' THEN NULL ELSE location_accuracy END AS location_accuracy
+  FROM sensor_minutes
+)
+SELECT uuid, row_number() OVER (PARTITION BY uuid ORDER BY ts) - 1 AS seq, ts,
+       battery_level, battery_state, raw_latitude, raw_longitude, location_accuracy
+FROM d
+"""

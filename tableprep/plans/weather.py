@@ -310,3 +310,26 @@ SELECT station, CAST(count(*) AS INTEGER) AS points, regr_intercept(mean_f, deca
        regr_slope(mean_f, decade) AS slope
 FROM d GROUP BY 1 HAVING count(*) >= 2
 """
+
+WEATHER_INGEST_SQL = """
+SELECT station, ts, ktemp, (ktemp - 273.15) * 9 / 5 + 32 AS temp_f,
+       CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month,
+       CAST(year(ts) // 10 * 10 AS INTEGER) AS decade
+FROM (SELECT station, CAST(strptime(replace(time, 'T', ' '), '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS ts,
+             CASE WHEN lower(CAST(Ktemp AS VARCHAR)) = 'nan' THEN NULL ELSE Ktemp END AS ktemp
+      FROM weather_readings)
+"""
+
+MONTHLY_MEAN_FOR_YEAR_SQL = _SQL_READINGS + """
+SELECT station, month, ['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'][month] AS month_name,
+       count(*) AS n, avg(f) AS mean_f
+FROM r WHERE year = (SELECT min(year) FROM r) GROUP BY 1, 2
+"""
+
+CHANGE_SUMMARY_SQL = _SQL_READINGS + """
+, d AS (SELECT station, decade, avg(f) AS mean_f FROM r GROUP BY 1, 2),
+c AS (SELECT *, mean_f - lag(mean_f) OVER (PARTITION BY station ORDER BY decade) AS change FROM d)
+SELECT station, arg_max(mean_f, decade) - arg_min(mean_f, decade) AS total,
+       avg(change) AS mean_change, max(change) AS max_change, min(change) AS min_change
+FROM c GROUP BY 1
+"""
