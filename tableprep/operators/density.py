@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tableprep.operators.components import connected_components
 from tableprep.operators.ranking import with_positions
-from tableprep.session import materialize
+from tableprep.session import materialize, staged
 
 _TOL = 1e-9
 # Largest target table (distinct locations) shipped whole to every task: a few tens of MB.
@@ -169,6 +169,7 @@ def _locations(points: DataFrame, grid: Grid) -> DataFrame:
     return loc.withColumn("pid", F.col("lab"))
 
 
+@staged
 def neighbour_counts(points: DataFrame, eps: float, min_samples: int, dims: int, levels: int | None = None) -> DataFrame:
     """Per point (combo, id, x): neighbours within eps (itself and copies included) and core.
 
@@ -186,6 +187,7 @@ def neighbour_counts(points: DataFrame, eps: float, min_samples: int, dims: int,
     return points.join(per_loc, ["combo", *grid.x]).withColumn("core", F.col("neighbours") >= min_samples)
 
 
+@staged
 def core_flags(points: DataFrame, eps: float, min_samples: int, dims: int, levels: int | None = None) -> DataFrame:
     """Per point (combo, id, x): ``core`` without counting every neighbourhood.
 
@@ -206,6 +208,7 @@ def core_flags(points: DataFrame, eps: float, min_samples: int, dims: int, level
     return points.join(flags, ["combo", *grid.x])
 
 
+@staged
 def noise_points(counted: DataFrame, eps: float, dims: int, levels: int | None = None) -> DataFrame:
     """Points that are not core and have no core point within eps.
 
@@ -219,6 +222,7 @@ def noise_points(counted: DataFrame, eps: float, dims: int, levels: int | None =
     return counted.where(~F.col("core")).join(lonely_reached, ["combo", *grid.x], "left_anti")
 
 
+@staged
 def cluster_labels(counted: DataFrame, eps: float, dims: int, levels: int | None = None) -> DataFrame:
     """Full DBSCAN labels: (combo, id, label), clusters numbered 0, 1, ... per combo by their
     smallest core id, border points taking the lowest adjacent cluster, noise -1.

@@ -33,14 +33,56 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tableprep/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_SCOPES: list[list[str]] = []
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table under the checkpoint root and read it back.
 
     Cuts the lineage like ``checkpoint()`` (a lost executor re-reads the table instead of
     recomputing it), but in columnar form, which is far cheaper for wide intermediate
-    results, and the stored values are exactly those later steps will see.
+    results, and the stored values are exactly those later steps will see. Inside a
+    :func:`staged` job the table is removed when the job has written its result.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
+    if _SCOPES:
+        _SCOPES[-1].append(path)
     return spark.read.parquet(path)
+
+
+def _remove(spark: SparkSession, paths: list[str]) -> None:
+    """Delete folders this process wrote itself (through the cluster's file system)."""
+    sc = spark.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    for p in paths:
+        hp = sc._jvm.org.apache.hadoop.fs.Path(p)
+        hp.getFileSystem(conf).delete(hp, True)
+
+
+def staged(fn):
+    """Run a multi-stage job, keep its result as a table, drop its intermediate tables.
+
+    The job's stages are written by :func:`materialize`; once the result itself is written
+    nothing refers to them any more, so they are deleted. Only folders created by this
+    call are removed, and the result table belongs to an enclosing staged job, if any.
+    """
+    import functools
+
+    @functools.wraps(fn)
+    def run(*args, **kwargs):
+        _SCOPES.append([])
+        try:
+            out = fn(*args, **kwargs)
+            spark = out.sparkSession
+            path = scratch_path(spark, "result")
+            out.write.parquet(path)
+        finally:
+            created = _SCOPES.pop()
+        if _SCOPES:
+            _SCOPES[-1].append(path)
+        _remove(spark, created)
+        return spark.read.parquet(path)
+
+    return run
