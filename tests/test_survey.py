@@ -79,7 +79,7 @@ def test_percent_rounding_and_text(spark):
 
 
 def test_golden_rows_round_trip_through_files(spark):
-    # The three matched rows known from the original study, split back into the two surveys.
+    # Three made-up respondents per survey that match one to one: a golden export to compare.
     tmp = tempfile.mkdtemp(prefix="survey-")
     brfss_rows = [
         '{"SEQNO": 1, "_STATE": 1, "IDATE": "01012019", "_AGEG5YR": 6.0, "SEX": 1.0, "_IMPRACE": 1.0, "_LLCPWT": 2}',
