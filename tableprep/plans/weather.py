@@ -255,6 +255,23 @@ def temperature_trend_study(spark: SparkSession, data_dir: str, side_outputs: st
     )
 
 
+def weather_monthly_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station-month's mean minus that calendar month's mean over all years.
+
+    Removes the seasonal cycle so warming shows month by month. One pass aggregates
+    (station, year, month) sums and counts; the climatology is re-aggregated from those
+    (a mean over readings, not over monthly means) and joined back.
+    """
+    months = readings(spark, data_dir).groupBy("station", "year", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("temp_f").alias("_sum")
+    )
+    climate = months.groupBy("station", "month").agg((F.sum("_sum") / F.sum("n")).alias("climate_f"))
+    out = months.join(climate, ["station", "month"]).withColumn("mean_f", F.col("_sum") / F.col("n"))
+    return out.select(
+        "station", "year", "month", "n", "mean_f", "climate_f", (F.col("mean_f") - F.col("climate_f")).alias("anomaly")
+    )
+
+
 def weather_approx_decade_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th percentile per station and decade from one-pass sketches."""
     r = readings(spark, data_dir)
@@ -333,3 +350,9 @@ SELECT station, arg_max(mean_f, decade) - arg_min(mean_f, decade) AS total,
        avg(change) AS mean_change, max(change) AS max_change, min(change) AS min_change
 FROM c GROUP BY 1
 """
+
+MONTHLY_ANOMALY_SQL = _SQL_READINGS + """
+, m AS (SELECT station, year, month, count(*) AS n, avg(f) AS mean_f FROM r GROUP BY 1, 2, 3),
+c AS (SELECT station, month, avg(f) AS climate_f FROM r GROUP BY 1, 2)
+SELECT station, year, month, n, mean_f, climate_f, mean_f - climate_f AS anomaly FROM m JOIN c USING (station, month)
+"""

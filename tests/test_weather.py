@@ -76,3 +76,7 @@ def test_strict_time_parse_fails_on_junk(spark):
         f.write("A,01/02/2001 00:00,283.0\n")
     with pytest.raises(Exception):
         weather.read_weather_file(spark, path).collect()
+
+
+def test_monthly_anomaly_matches_duckdb(spark, sf001):
+    assert_same_rows(weather.weather_monthly_anomaly(spark, sf001), duck(sf001), weather.MONTHLY_ANOMALY_SQL)
