@@ -4,7 +4,7 @@ Alternating *large-star* and *small-star* steps (Kiveris, Lattanzi, Mirrokni, Ra
 Vassilvitskii, "Connected Components in MapReduce and Beyond", SoCC 2014) turn every
 component into a star around its smallest node in O(log² n) rounds, where plain min-label
 propagation needs as many rounds as the component's diameter. Each step is one grouping
-and one join; the edge table is written out after every step so lineage stays short.
+and one join; the edge table is written out after every round so lineage stays short.
 """
 
 from __future__ import annotations
@@ -36,28 +36,35 @@ def _small_star(edges: DataFrame, by: list[str]) -> DataFrame:
     return moved.unionByName(anchored).where(F.col("u") != F.col("v")).distinct()
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("h")).collect()[0]
-    return (row["n"], row["h"])
+def _unsettled(edges: DataFrame, by: list[str]) -> int:
+    """How many nodes still keep the edges from being stars: two parents, or a parent's parent.
+
+    Every edge points from ``u`` to a smaller ``v``.
+    """
+    ends = edges.select(*by, F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionAll(
+        edges.select(*by, F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    degrees = ends.groupBy(*by, "node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return degrees.where((F.col("up") > 1) | ((F.col("up") == 1) & (F.col("down") == 1))).count()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, by: list[str] | None = None, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, by: list[str] | None = None, max_rounds: int = 100) -> DataFrame:
     """(by..., node, component): component is the smallest node id of the node's component.
 
     ``nodes`` has (by..., node) with long ids; ``edges`` has (by..., u, v), either
-    direction. Nodes without edges are components of their own.
+    direction. Nodes without edges are components of their own. Raises if the stars have
+    not settled after ``max_rounds``, which O(log² n) rounds never need.
     """
     by = list(by or [])
-    current = materialize(edges.select(*by, "u", "v").where(F.col("u") != F.col("v")).distinct(), "components")
-    seen = _fingerprint(current)
-    for _ in range(max_rounds):
-        current = materialize(_large_star(current, by), "components")
-        current = materialize(_small_star(current, by), "components")
-        now = _fingerprint(current)
-        if now == seen:
-            break
-        seen = now
-    star = _both_ways(current, by).groupBy(*by, "u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
-    return nodes.select(*by, "node").join(
-        star.withColumnRenamed("u", "node"), [*by, "node"], "left"
-    ).select(*by, "node", F.coalesce("component", "node").alias("component"))
+    down = edges.select(*by, F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+    current = materialize(down.where(F.col("u") != F.col("v")).distinct(), "components")
+    rounds = 0
+    while _unsettled(current, by):
+        if rounds == max_rounds:
+            raise RuntimeError(f"components have not settled after {max_rounds} rounds")
+        current = materialize(_small_star(_large_star(current, by), by), "components")
+        rounds += 1
+    star = current.select(*by, F.col("u").alias("node"), F.col("v").alias("component"))
+    return nodes.select(*by, "node").join(star, [*by, "node"], "left").select(
+        *by, "node", F.coalesce("component", "node").alias("component")
+    )

@@ -9,7 +9,10 @@ to a fresh temporary folder.
 
 from __future__ import annotations
 
+import atexit
+import functools
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +36,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tableprep/{name}-{uuid.uuid4().hex[:12]}"
 
 
-_SCOPES: list[list[str]] = []
+_scopes = threading.local()
+_kept: list[tuple[SparkSession, str]] = []
+
+
+def _scope_stack() -> list[list[str]]:
+    """The open :func:`staged` jobs of this thread, outermost first."""
+    if not hasattr(_scopes, "stack"):
+        _scopes.stack = []
+    return _scopes.stack
+
+
+def _own(spark: SparkSession, path: str) -> None:
+    """Note who removes ``path``: the enclosing staged job, or else the end of the process."""
+    stack = _scope_stack()
+    if stack:
+        stack[-1].append(path)
+    else:
+        _kept.append((spark, path))
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -42,17 +62,17 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     Cuts the lineage like ``checkpoint()`` (a lost executor re-reads the table instead of
     recomputing it), but in columnar form, which is far cheaper for wide intermediate
     results, and the stored values are exactly those later steps will see. Inside a
-    :func:`staged` job the table is removed when the job has written its result.
+    :func:`staged` job the table is removed when the job has written its result, elsewhere
+    when the process ends.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    _own(spark, path)
     df.write.parquet(path)
-    if _SCOPES:
-        _SCOPES[-1].append(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def _remove(spark: SparkSession, paths: list[str]) -> None:
+def remove_tables(spark: SparkSession, paths: list[str]) -> None:
     """Delete folders this process wrote itself (through the cluster's file system)."""
     sc = spark.sparkContext
     conf = sc._jsc.hadoopConfiguration()
@@ -61,28 +81,39 @@ def _remove(spark: SparkSession, paths: list[str]) -> None:
         hp.getFileSystem(conf).delete(hp, True)
 
 
+@atexit.register
+def _remove_kept() -> None:
+    """Drop what lazy results still read from, once no more results can be asked for."""
+    for spark, path in _kept:
+        if spark.sparkContext._jsc is not None:
+            remove_tables(spark, [path])
+
+
 def staged(fn):
     """Run a multi-stage job, keep its result as a table, drop its intermediate tables.
 
     The job's stages are written by :func:`materialize`; once the result itself is written
     nothing refers to them any more, so they are deleted. Only folders created by this
-    call are removed, and the result table belongs to an enclosing staged job, if any.
+    call are removed, and the result table belongs to an enclosing staged job, if any, or
+    else lasts until the process ends. Jobs in other threads have scopes of their own.
     """
-    import functools
 
     @functools.wraps(fn)
     def run(*args, **kwargs):
-        _SCOPES.append([])
+        stack = _scope_stack()
+        stack.append([])
+        spark = path = None
         try:
             out = fn(*args, **kwargs)
             spark = out.sparkSession
             path = scratch_path(spark, "result")
             out.write.parquet(path)
         finally:
-            created = _SCOPES.pop()
-        if _SCOPES:
-            _SCOPES[-1].append(path)
-        _remove(spark, created)
-        return spark.read.parquet(path)
+            created = stack.pop()
+            if path is not None:
+                _own(spark, path)
+            if created:
+                remove_tables(spark or SparkSession.active(), created)
+        return spark.read.schema(out.schema).parquet(path)
 
     return run
