@@ -24,7 +24,8 @@ BATCH = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
-HASHES = "hash long, row long, position long, known boolean"
+#: ``place`` is the position, or -1 - position if the hash is known to repeat.
+HASHES = "hash long, row long, place long"
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
@@ -65,7 +66,11 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 
 def packed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(row, id, packed): a numbered copy of the texts, compressed once for all later steps."""
+    """(row, id, packed): a numbered copy of the texts, compressed once for all later steps.
+
+    The filter drops nothing. With it, an inner and an outer join on ``row`` read the table
+    alike, so that they share one shuffle of it.
+    """
 
     @F.pandas_udf("binary")
     def pack(texts: pd.Series) -> pd.Series:
@@ -74,7 +79,7 @@ def packed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         squeeze = zstandard.ZstdCompressor(level=3).compress
         return pd.Series([squeeze((t or "").encode()) for t in texts], dtype=object)
 
-    return numbered(docs.select(F.col(id_col).alias("id"), pack(text_col).alias("packed")), "row").select("row", "id", "packed")
+    return numbered(docs.select(F.col(id_col).alias("id"), pack(text_col).alias("packed")), "row").where("row is not null").select("row", "id", "packed")
 
 
 def unpack(packed: bytes) -> bytes:
@@ -103,7 +108,8 @@ def hash_batches(found: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> Iterato
         known[order[:-1]] |= later[order[1:]]
         own = scramble(scramble(row.view(np.uint64)) + position.astype(np.uint64))
         key = np.where(later, own, key).view(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (key, row, position, known)], ["hash", "row", "position", "known"])
+        place = np.where(known, -1 - position, position)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (key, row, place)], ["hash", "row", "place"])
 
     held, size = [], 0
     for one in found:
@@ -118,5 +124,6 @@ def hash_batches(found: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> Iterato
 def repeated_positions(hashes: DataFrame) -> DataFrame:
     """(row, positions): the places of each text whose hash occurs anywhere else."""
     often = F.count("*").over(Window.partitionBy("hash")) > 1
-    flagged = hashes.withColumn("often", often).where("known or often")
-    return flagged.groupBy("row").agg(F.collect_list("position").alias("positions"))
+    flagged = hashes.withColumn("often", often).where("place < 0 or often")
+    position = F.when(F.col("place") < 0, -1 - F.col("place")).otherwise(F.col("place"))
+    return flagged.groupBy("row").agg(F.collect_list(position).alias("positions"))
