@@ -1,7 +1,7 @@
 """Find text that occurs more than once by hashes taken at chosen places (anchors).
 
 Shared by the substring deduplicators. Each chooses its own anchors; here are the hashing,
-the packed table of texts that their steps read, and the search for repeated hashes.
+the keyed and packed texts that their steps read, and the search for repeated hashes.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableprep.llm.tables import numbered
-
 #: Bytes hashed at a time, which bounds memory for very long texts.
 BLOCK = 1 << 20
 #: Hashes gathered before they are handed to Spark.
@@ -24,8 +22,9 @@ BATCH = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
-#: ``place`` is the position, or -1 - position if the hash is known to repeat.
-HASHES = "hash long, row long, place long"
+#: ``place`` is the position, or -1 - position if the hash is known to repeat. It stands beside
+#: the hash because shuffled rows compress best if what differs from row to row is together.
+HASHES = "hash long, place long, row long"
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
@@ -65,21 +64,27 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return scramble(out)
 
 
-def packed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(row, id, packed): a numbered copy of the texts, compressed once for all later steps.
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(row, id, text) with a key that depends on nothing but id and text.
 
-    The filter drops nothing. With it, an inner and an outer join on ``row`` read the table
-    alike, so that they share one shuffle of it.
+    So tasks that run again, or scan the table a second time, find the same keys. Rows that
+    repeat exactly share one; of different rows, two share one with probability 2^-64.
     """
+    text = F.coalesce(text_col, F.lit(""))
+    return docs.select(F.xxhash64(id_col, text).alias("row"), F.col(id_col).alias("id"), text.alias("text"))
+
+
+def packed_texts(texts: DataFrame) -> DataFrame:
+    """(row, id, packed): the texts compressed, as they are shuffled. Joins on ``row`` share one shuffle."""
 
     @F.pandas_udf("binary")
     def pack(texts: pd.Series) -> pd.Series:
         import zstandard
 
         squeeze = zstandard.ZstdCompressor(level=3).compress
-        return pd.Series([squeeze((t or "").encode()) for t in texts], dtype=object)
+        return pd.Series([squeeze(t.encode()) for t in texts], dtype=object)
 
-    return numbered(docs.select(F.col(id_col).alias("id"), pack(text_col).alias("packed")), "row").where("row is not null").select("row", "id", "packed")
+    return texts.select("row", "id", pack("text").alias("packed"))
 
 
 def unpack(packed: bytes) -> bytes:
@@ -109,7 +114,7 @@ def hash_batches(found: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> Iterato
         own = scramble(scramble(row.view(np.uint64)) + position.astype(np.uint64))
         key = np.where(later, own, key).view(np.int64)
         place = np.where(known, -1 - position, position)
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (key, row, place)], ["hash", "row", "place"])
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (key, place, row)], ["hash", "place", "row"])
 
     held, size = [], 0
     for one in found:
@@ -126,4 +131,4 @@ def repeated_positions(hashes: DataFrame) -> DataFrame:
     often = F.count("*").over(Window.partitionBy("hash")) > 1
     flagged = hashes.withColumn("often", often).where("place < 0 or often")
     position = F.when(F.col("place") < 0, -1 - F.col("place")).otherwise(F.col("place"))
-    return flagged.groupBy("row").agg(F.collect_list(position).alias("positions"))
+    return flagged.groupBy("row").agg(F.collect_list(position.cast("int")).alias("positions"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableprep.llm.anchors import HASHES, hash_batches, packed_texts, range_hashes, repeated_positions, unpack
+from tableprep.llm.anchors import HASHES, hash_batches, keyed_texts, packed_texts, range_hashes, repeated_positions, unpack
 
 #: Difference covers by period: every difference modulo the period lies between two members.
 COVERS = {
@@ -72,13 +72,14 @@ def remove_repeated_passages(
     if anchor < 1:
         raise ValueError("the period can't exceed the window")
     cover = np.array(COVERS[period])
-    texts = packed_texts(docs, id_col, text_col)
+    texts = keyed_texts(docs, id_col, text_col)
+    packed = packed_texts(texts)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found():
             for batch in batches:
-                for row, packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                    words = Words(unpack(packed))
+                for row, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                    words = Words(text.as_py().encode())
                     if words.n >= window:
                         at = (np.arange(0, words.n, period)[:, None] + cover).ravel()
                         at = at[at + anchor <= words.n]
@@ -89,8 +90,8 @@ def remove_repeated_passages(
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found():
             for batch in batches:
-                for row, packed, positions in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), batch.column(3), strict=True):
-                    words = Words(unpack(packed))
+                for row, text, positions in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), batch.column(3), strict=True):
+                    words = Words(unpack(text))
                     at = np.flatnonzero(covered(positions.values.to_numpy(), period - 1, 1, words.n - window + 1))
                     yield row, at, words.hashes(at, window)
 
@@ -101,8 +102,8 @@ def remove_repeated_passages(
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_words, n_removed, kept = [], [], []
-            for packed, positions in zip(batch.column(2).to_pylist(), batch.column(3), strict=True):
-                words = Words(unpack(packed))
+            for text, positions in zip(batch.column(2).to_pylist(), batch.column(3), strict=True):
+                words = Words(unpack(text))
                 at = positions.values.to_numpy() if positions.is_valid else np.empty(0, np.int64)
                 gone = covered(at, 0, window, words.n)
                 n_words.append(words.n)
@@ -111,6 +112,6 @@ def remove_repeated_passages(
             columns = [batch.column(1), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, [id_col, "n_words", "n_removed", "kept"])
 
-    likely = repeated_positions(texts.select("row", "packed").mapInArrow(anchors, HASHES))
-    repeated = repeated_positions(texts.join(likely, "row").mapInArrow(windows, HASHES))
-    return texts.join(repeated, "row", "left").mapInArrow(remove, f"`{id_col}` {id_type}, n_words long, n_removed long, kept string")
+    likely = repeated_positions(texts.select("row", "text").mapInArrow(anchors, HASHES))
+    repeated = repeated_positions(packed.join(likely, "row").mapInArrow(windows, HASHES))
+    return packed.join(repeated, "row", "left").mapInArrow(remove, f"`{id_col}` {id_type}, n_words long, n_removed long, kept string")

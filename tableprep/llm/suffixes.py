@@ -18,14 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableprep.llm.anchors import BLOCK, HASHES, hash_batches, packed_texts, range_hashes, repeated_positions, scramble, unpack
+from tableprep.llm.anchors import BLOCK, HASHES, hash_batches, keyed_texts, packed_texts, range_hashes, repeated_positions, scramble, unpack
 
 #: Bytes of text whose suffixes are sorted together.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 #: Low bits of a hash that give way to a position, so that the leftmost of equal hashes is least.
 PLACE_BITS = 24
 #: Segments gathered before they are handed to Spark.
-SEGMENT_BATCH = 32 << 20
+SEGMENT_BATCH = 24 << 20
 
 SEGMENTS = "anchor long, segment binary, id long, row long, start long, length long"
 SPANS = "row long, start long, stop long"
@@ -173,6 +173,20 @@ def anchor_segments(text: bytes, length: int, anchor: int) -> Iterator[tuple[np.
         yield chosen[first] + base, hashes[chosen[first]], first + base, last + base
 
 
+def joined(spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """(row, start, stop) of spans in order, with those that touch or overlap made one."""
+    last = None
+    for row, start, stop in sorted(spans):
+        if last and last[0] == row and start <= last[2]:
+            last = (row, last[1], max(last[2], stop))
+        else:
+            if last:
+                yield last
+            last = (row, start, stop)
+    if last:
+        yield last
+
+
 def _deal(batches: Iterator[pa.RecordBatch], length: int, anchor: int) -> Iterator[pa.RecordBatch]:
     """The text around repeated anchors; of equal segments in a batch, later ones only as spans."""
     seen: dict[bytes, tuple] = {}
@@ -181,8 +195,9 @@ def _deal(batches: Iterator[pa.RecordBatch], length: int, anchor: int) -> Iterat
 
     def table() -> pa.RecordBatch:
         rows = [(h, s, i, r, a, len(s)) for s, (i, r, a, h) in seen.items()]
-        keys = scramble(np.arange(len(gone), dtype=np.uint64)).view(np.int64).tolist()
-        rows += [(k, None, i, r, a, size) for k, (i, r, a, size) in zip(keys, gone, strict=True)]
+        spans = list(joined(gone))
+        keys = scramble(np.arange(len(spans), dtype=np.uint64)).view(np.int64).tolist()
+        rows += [(k, None, None, r, a, b - a) for k, (r, a, b) in zip(keys, spans, strict=True)]
         columns = list(zip(*rows, strict=True)) or [()] * 6
         types = [pa.int64(), pa.binary(), *[pa.int64()] * 4]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["anchor", "segment", "id", "row", "start", "length"])
@@ -196,12 +211,12 @@ def _deal(batches: Iterator[pa.RecordBatch], length: int, anchor: int) -> Iterat
                 for h, a, b in zip(hashes[hit].view(np.int64).tolist(), first[hit].tolist(), last[hit].tolist(), strict=True):
                     segment, place = text[a : b + length], (id_, row, a, h)
                     other = seen.setdefault(segment, place)
-                    if other is not place:
+                    if other is place:
+                        held += len(segment)
+                    elif other != place:  # else the row is repeated
                         if place < other:
                             seen[segment], place = place, other
-                        gone.append((*place[:3], len(segment)))
-                    else:
-                        held += len(segment)
+                        gone.append((place[1], place[2], place[2] + len(segment)))
                     held += 32
                 if held >= SEGMENT_BATCH:
                     yield table()
@@ -261,7 +276,7 @@ def _judge(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
                 if group_size >= SHARD_BYTES:
                     full.append(Shard([(s, *p) for s, p in group.items()], length))
                     group, group_size = {}, 0
-            else:
+            elif other != place:  # else the row is repeated
                 if place < other:
                     group[segment], place = place, other
                 spans.append((place[1], place[2], place[2] + n))
@@ -282,46 +297,44 @@ def remove_repeated_bytes(
     removed stretches (start, stop) in order; ``kept`` has the other bytes, which may no
     longer be whole characters.
 
-    ``id_col`` holds integers; nulls count as the largest. Rows with one id are told apart by
-    their order in the table, so of repeated rows one stays whole. Null texts are empty; empty
+    ``id_col`` holds integers; nulls count as the largest. Rows that repeat exactly are one
+    document and get one result; different texts with one id come in an order that depends on
+    the texts alone. Null texts are empty; empty
     and short ones stay as they are. Other columns are left out. ``anchor`` is the length of
     the strings that decide where text is compared.
     """
-    texts = packed_texts(docs, id_col, text_col)
+    texts = keyed_texts(docs, id_col, text_col)
+    packed = packed_texts(texts)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found():
             for batch in batches:
-                for row, packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                    for at, hashes, _, _ in anchor_segments(unpack(packed), length, anchor):
+                for row, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                    for at, hashes, _, _ in anchor_segments(text.as_py().encode(), length, anchor):
                         yield row, at, hashes
 
         return hash_batches(found())
 
-    likely = repeated_positions(texts.select("row", "packed").mapInArrow(anchors, HASHES))
-    dealt = texts.join(likely, "row").mapInArrow(lambda b: _deal(b, length, anchor), SEGMENTS)
+    likely = repeated_positions(texts.select("row", "text").mapInArrow(anchors, HASHES))
+    dealt = packed.join(likely, "row").mapInArrow(lambda b: _deal(b, length, anchor), SEGMENTS)
     sorted_ = dealt.repartition("anchor").sortWithinPartitions("anchor")
     spans = sorted_.mapInArrow(lambda b: _judge(b, length), SPANS).groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n_bytes, joined, kept = [], [], []
+            n_bytes, removed, kept = [], [], []
             for packed, spans in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                text, runs = unpack(packed), []
-                for span in sorted((s["start"], s["stop"]) for s in spans or []):
-                    if runs and span[0] <= runs[-1][1]:
-                        runs[-1][1] = max(runs[-1][1], span[1])
-                    else:
-                        runs.append(list(span))
+                text = unpack(packed)
+                runs = [span[1:] for span in joined([(0, s["start"], s["stop"]) for s in spans or []])]
                 edges = [0, *(x for run in runs for x in run), len(text)]
                 n_bytes.append(len(text))
-                joined.append([{"start": a, "stop": b} for a, b in runs])
+                removed.append([{"start": a, "stop": b} for a, b in runs])
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
             span_type = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-            columns = [batch.column(1), pa.array(n_bytes, pa.int64()), pa.array(joined, span_type), pa.array(kept, pa.binary())]
+            columns = [batch.column(1), pa.array(n_bytes, pa.int64()), pa.array(removed, span_type), pa.array(kept, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, [id_col, "n_bytes", "spans", "kept"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return texts.join(spans, "row", "left").mapInArrow(
+    return packed.join(spans, "row", "left").mapInArrow(
         remove, f"`{id_col}` {id_type}, n_bytes long, spans array<struct<start:long,stop:long>>, kept binary"
     )

@@ -55,7 +55,9 @@ def test_suffix_order_and_common_prefixes():
 
 
 def test_repeated_rows_and_empty_table(spark):
-    # The text repeats itself after ten bytes, so only those are new.
+    # The text repeats itself after ten bytes, so only those are new. Equal rows are one document.
     twice = spark.createDataFrame([(1, "abcdefghij" * 12, "", 0, 0)] * 3, SCHEMA)
-    assert sorted(len(r.kept) for r in remove_repeated_bytes(twice).collect()) == [0, 0, 10]
+    assert sorted(len(r.kept) for r in remove_repeated_bytes(twice).collect()) == [10, 10, 10]
+    copies = spark.createDataFrame([(i, "abcdefghij" * 12, "", 0, 0) for i in (3, 1, 2)], SCHEMA)
+    assert {r.doc_id: len(r.kept) for r in remove_repeated_bytes(copies).collect()} == {1: 10, 2: 0, 3: 0}
     assert remove_repeated_bytes(twice.limit(0)).count() == 0
