@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tableprep.functions.util import as_col
 
 # Reading times arrive as 'YYYY-MM-DD HH:MM:SS' or 'YYYY-MM-DDTHH:MM:SS', with no zone.
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
 
 # Month labels for calendar reports, January first.
@@ -16,10 +15,19 @@ MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "O
 
 
 def try_parse_time(c: Column | str) -> Column:
-    """Text -> timestamp_ntz; NULL for NULL or any text in neither accepted layout."""
+    """Text -> timestamp_ntz; NULL for NULL or any text in neither accepted layout.
+
+    No step goes through the session's time zone, whose clock changes would move readings.
+    """
+    c = as_col(c)
+    return F.when(c.rlike(TIME_PATTERN), c.try_cast("timestamp_ntz"))
+
+
+def start_of_hour(c: Column | str) -> Column:
+    """A timestamp_ntz without its minutes and seconds, in any session time zone."""
     c = as_col(c)
-    text = F.regexp_replace(c, "T", " ")
-    return F.when(c.rlike(TIME_PATTERN), F.try_to_timestamp(text, F.lit(TIME_FORMAT)).cast("timestamp_ntz"))
+    zero = F.lit(0)
+    return c - F.make_dt_interval(zero, zero, F.minute(c), F.date_part(F.lit("SECOND"), c))
 
 
 def parse_time_strict(c: Column | str) -> Column:

@@ -55,10 +55,11 @@ def percent_half_up(numerator: Column | str, denominator: Column | str, digits:
     Works in integer arithmetic so a value sitting on a tie never depends on the
     binary representation of the quotient. NULL when the denominator is zero.
     """
-    a = as_col(numerator).cast("decimal(38,0)")
-    b = as_col(denominator).cast("decimal(38,0)")
-    scale = 10 ** (digits + 2)
-    scaled = F.floor((a * (2 * scale) + b) / (b * 2))
+    # Whole quotients are exact, so the remainder is taken off before dividing.
+    a = as_col(numerator).cast("decimal(20,0)")
+    b = as_col(denominator).cast("decimal(20,0)")
+    top, bottom = a * F.lit(2 * 10 ** (digits + 2)) + b, b * F.lit(2)
+    scaled = F.round((top - top % bottom) / bottom)
     return F.when(as_col(denominator) != 0, scaled.cast("double") / float(10**digits))
 
 

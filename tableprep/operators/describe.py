@@ -26,10 +26,13 @@ def melt(df: DataFrame, keep: list[str], values: dict[str, Column | str], name:
 
 
 def join_by(left: DataFrame, right: DataFrame, by: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``by``; with no keys, attach a one-row (or tiny) right side to every left row."""
+    """Join on ``by``; with no keys, attach a one-row (or tiny) right side to every left row.
+
+    An outer join keeps left rows also if that right side is empty.
+    """
     if by:
         return left.join(right, by, how)
-    return left.crossJoin(F.broadcast(right))
+    return left.join(F.broadcast(right), F.lit(True), how)
 
 
 def moments(long: DataFrame, by: list[str], value: str = "value") -> DataFrame:
@@ -96,7 +99,7 @@ def kernel_density(long: DataFrame, by: list[str], points: int = 200, value: str
     """Gaussian kernel density on a grid per group (Scott's factor, as seaborn draws it).
 
     h = s·n^(-1/5) with s the sample sd; ``points`` grid points evenly from min-3h to max+3h;
-    density_k = Σ exp(-((g_k-x)/h)²/2) / (n·h·√(2π)). Groups with n < 2 or s = 0 give no rows.
+    density_k = Σ exp(-((g_k-x)/h)²/2) / (n·h·√(2π)). Groups with n < 2 or one value give no rows.
     Values are first reduced to (value, count), then each distinct value contributes to
     every grid point; partial aggregation keeps the expansion inside the map stage.
     Returns (by..., k, x, density).
@@ -105,7 +108,7 @@ def kernel_density(long: DataFrame, by: list[str], points: int = 200, value: str
     obs = long.where(v.isNotNull())
     stats = obs.groupBy(*by).agg(
         F.count(v).alias("_n"), F.stddev_samp(v).alias("_s"), F.min(v).alias("_min"), F.max(v).alias("_max")
-    ).where((F.col("_n") >= 2) & (F.col("_s") > 0))
+    ).where(F.col("_min") < F.col("_max"))  # rounding can leave equal values a tiny deviation
     stats = stats.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), -0.2))
     stats = stats.withColumns({
         "_g0": F.col("_min") - 3 * F.col("_h"),

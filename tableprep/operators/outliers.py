@@ -65,7 +65,9 @@ def standardize(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """
     aggs = []
     for out, src in columns.items():
-        aggs += [F.avg(src).alias(f"_m_{out}"), F.stddev_pop(src).alias(f"_s_{out}")]
+        # Rounding can leave equal values a tiny deviation, so constancy is read off the range.
+        spread = F.when(F.min(src) < F.max(src), F.stddev_pop(src)).when(F.min(src).isNotNull(), F.lit(0.0))
+        aggs += [F.avg(src).alias(f"_m_{out}"), spread.alias(f"_s_{out}")]
     stats = df.agg(*aggs)
     joined = df.crossJoin(F.broadcast(stats))
     z = {

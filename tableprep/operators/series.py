@@ -5,10 +5,9 @@ linear interpolation only need, for every row, the nearest observed value at or
 and at or after it. A window over the whole key would put one user's series in one task,
 which fails when one user holds a large share of the data. Instead:
 
-1. Rows are range-partitioned on (key, order). Spark samples the keys to cut ranges of
-   similar size, so a long series is split into several contiguous *segments*, each one
-   partition's share of the key. Exact copies (same key and order value) land together and
-   are dropped in the same step.
+1. Rows are dealt out by key and calendar day, so a long series is split into contiguous
+   *segments*. Exact copies (same key and order value) land together and are dropped in the
+   same step.
 2. Windows over (key, segment) give each row its index in the segment and the nearest
    observed neighbours inside the segment.
 3. A small table with one row per segment carries row counts (giving global positions) and
@@ -22,10 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableprep.operators.ranking import _partitions
-from tableprep.session import materialize
-
-_PART = "_part"
+_PART = "_segment"
 
 
 def _obs(value: str, index: str, order: str) -> Column:
@@ -41,7 +37,7 @@ def _shift(s: Column, offset: Column) -> Column:
     return F.when(s.isNotNull(), F.struct((s["p"] + offset).alias("p"), s["v"].alias("v"), s["t"].alias("t")))
 
 
-def fill_frame(df: DataFrame, key: str, order: str, value: str, partitions: int | None = None) -> DataFrame:
+def fill_frame(df: DataFrame, key: str, order: str, value: str, segment: Column | None = None) -> DataFrame:
     """Number each key's distinct (key, order) rows and find the nearest observations.
 
     Returns the input columns plus ``seq`` (0-based position in the key's series) and four
@@ -49,16 +45,15 @@ def fill_frame(df: DataFrame, key: str, order: str, value: str, partitions: int
     nearest observed rows at-or-before / at-or-after, ``prev_strict`` / ``next_strict``
     exclude the row itself. A NULL ``value`` is missing. Rows equal in (key, order) are
     treated as copies of one another and kept once.
+
+    Windows run within a key's calendar days, so a key with a third of all rows is spread
+    over many tasks. ``segment`` replaces the day by any expression whose text never falls as
+    ``order`` rises. It depends on nothing but the row, so one shuffle serves both the rows
+    and their summaries.
     """
     seg = [key, _PART]
-    # Written out once: the per-row windows and the per-segment counts below must see the
-    # same segments, which two evaluations of a range exchange do not guarantee.
-    ranged = materialize(
-        df.repartitionByRange(_partitions(df, partitions), key, order)
-        .dropDuplicates([key, order])
-        .withColumn(_PART, F.spark_partition_id()),
-        "series",
-    )
+    part = F.to_date(order) if segment is None else segment
+    ranged = df.withColumn(_PART, F.coalesce(part.cast("string"), F.lit(""))).repartition(*seg).dropDuplicates([*seg, order])
     up = Window.partitionBy(*seg).orderBy(order)
     down = Window.partitionBy(*seg).orderBy(F.col(order).desc())
     before = Window.unboundedPreceding

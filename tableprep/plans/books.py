@@ -60,7 +60,7 @@ def books_ingest(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def read_books_file(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     """The scraped CSV (with a header) as delivered, cleaned; optionally written out."""
-    df = clean_listings(read_table(spark, path, "csv", schemas.PROG_BOOKS, allowed=("csv",)))
+    df = clean_listings(read_table(spark, path, "csv", schemas.PROG_BOOKS_FILE, allowed=("csv",)))
     if output is not None:
         write_table(df, output)
     return df

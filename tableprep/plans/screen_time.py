@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tableprep.functions.missing import sentinel_to_null
 from tableprep.operators import describe, impute, inference, outliers
 from tableprep.operators.ranking import approx_quantiles
+from tableprep.operators.reconcile import table_diff
 from tableprep.sources import schemas
 from tableprep.sources.readers import load, read_table
 from tableprep.sources.writers import write_table
@@ -117,6 +118,11 @@ def screen_time_impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute.impute_mean(_actual(spark, data_dir), "actual")
 
 
+def screen_time_imputed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell that filling with the mean changes, before and after: (id, column, left, right)."""
+    return table_diff(_actual(spark, data_dir), screen_time_impute_mean(spark, data_dir), ["id"])
+
+
 def screen_time_impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing actual screen times filled with the exact observed median."""
     return impute.impute_median(_actual(spark, data_dir), "actual")
@@ -232,16 +238,19 @@ def perceived_missingness_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missingness_mechanism(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
-    """Call the missingness of perceived screen time from the chi-square test.
+    """What the chi-square test says about why perceived screen time is missing.
 
-    If missing answers are not associated with intense actual use (p >= alpha) the missing
-    values are taken as missing at random ('MAR'); an association means the chance of a
-    missing answer depends on how much the person uses the phone ('MNAR').
+    Actual use is observed. If missing answers go with intense use (p < alpha), they are
+    'missing at random given observed use': analyses should adjust for it. Otherwise there is
+    'no evidence of dependence'. Whether answers are missing because of the perceived time
+    itself can't be tested from these data, so ``mnar_excluded`` is always false.
     """
     test = perceived_missingness_test(spark, data_dir)
     return test.select(
         "statistic", "dof", "p", "n", F.lit(alpha).alias("alpha"),
-        F.when(F.col("p") < alpha, F.lit("MNAR")).otherwise(F.lit("MAR")).alias("mechanism"),
+        F.when(F.col("p") < alpha, F.lit("missing at random given observed use"))
+        .otherwise(F.lit("no evidence of dependence")).alias("mechanism"),
+        F.lit(False).alias("mnar_excluded"),
     )
 
 

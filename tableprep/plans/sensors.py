@@ -35,9 +35,13 @@ def sensor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalise(load(spark, data_dir, "sensor_minutes"))
 
 
-def latitude_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series row with ``seq`` and its nearest observed latitudes on each side."""
-    return series.fill_frame(sensor_rows(spark, data_dir), "uuid", "ts", "raw_latitude")
+def latitude_frame(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
+    """Every series row with ``seq`` and its nearest observed latitudes on each side.
+
+    Only the columns that the fills need are read, and ``others``.
+    """
+    rows = sensor_rows(spark, data_dir).select("uuid", "ts", "raw_latitude", *others)
+    return series.fill_frame(rows, "uuid", "ts", "raw_latitude")
 
 
 def sensor_ingest(spark: SparkSession, data_dir: str, output: str | None = None, partition_by: str = "uuid") -> DataFrame:
@@ -47,7 +51,8 @@ def sensor_ingest(spark: SparkSession, data_dir: str, output: str | None = None,
     as a whole and the content depends only on the input, so a stopped run can simply be
     started again and yields the same table.
     """
-    frame = latitude_frame(spark, data_dir).select(
+    others = ("battery_level", "battery_state", "raw_longitude", "location_accuracy")
+    frame = latitude_frame(spark, data_dir, *others).select(
         "uuid", "seq", "ts", "battery_level", "battery_state", "raw_latitude", "raw_longitude", "location_accuracy"
     )
     if output is None:
@@ -111,30 +116,35 @@ def latitude_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latitude_fill_choice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each user's most realistic gap filler by leave-one-out accuracy.
+    """Pick each user's most realistic gap filler by how well it fills made gaps.
 
-    Every observed latitude that has observations on both sides is hidden in turn and
-    predicted from its neighbours by each method (forward fill: the previous observation;
-    backward fill: the next one; interpolation: the straight line between them). The method
-    with the smallest mean absolute error over the user's series is chosen; ties go to
-    interpolation, then forward, then backward fill. Users with no such point give no row.
+    Real gaps are runs, so runs are hidden: every other stretch of each series, as long as
+    the user's gaps are on average. Each method then predicts the latitudes hidden there. The
+    one with the smallest mean absolute error is chosen; ties go to interpolation, then
+    forward, then backward fill. A user for whom nothing can be compared gets interpolation,
+    with ``held_out`` 0 and missing errors.
     """
     frame = latitude_frame(spark, data_dir)
-    held = frame.where(
-        F.col("raw_latitude").isNotNull() & F.col("prev_strict").isNotNull() & F.col("next_strict").isNotNull()
-    )
-    p0, v0, p1, v1 = F.col("prev_strict.p"), F.col("prev_strict.v"), F.col("next_strict.p"), F.col("next_strict.v")
-    truth = F.col("raw_latitude")
-    line = v0 + (v1 - v0) * (F.col("seq") - p0) / (p1 - p0)
-    errors = held.groupBy("uuid").agg(
-        F.count(F.lit(1)).alias("held_out"),
-        F.avg(F.abs(v0 - truth)).alias("mae_forward"),
-        F.avg(F.abs(v1 - truth)).alias("mae_backward"),
-        F.avg(F.abs(line - truth)).alias("mae_interpolated"),
+    gaps = series.gap_runs(frame, "uuid", "raw_latitude", "ts").groupBy("uuid").agg(F.round(F.avg("length")).cast("long").alias("_gap"))
+    rows = frame.select("uuid", "ts", "seq", F.col("raw_latitude").alias("truth")).join(gaps, "uuid", "left")
+    gap = F.greatest(F.coalesce("_gap", F.lit(1)), F.lit(1))
+    hidden = F.floor(F.col("seq") / gap) % 2 == 1
+    masked = rows.select("uuid", "ts", "truth", hidden.alias("hidden"), F.when(~hidden, F.col("truth")).alias("shown"))
+    filled = series.fill_frame(masked, "uuid", "ts", "shown")
+    judged = F.col("hidden") & F.col("truth").isNotNull() & F.col("prev").isNotNull() & F.col("next").isNotNull()
+
+    def error(prediction):
+        return F.avg(F.when(judged, F.abs(prediction - F.col("truth"))))
+
+    errors = filled.groupBy("uuid").agg(
+        F.count_if(judged).alias("held_out"),
+        error(series.forward_filled(filled, "shown")).alias("mae_forward"),
+        error(series.backward_filled(filled, "shown")).alias("mae_backward"),
+        error(series.interpolated(filled, "shown")).alias("mae_interpolated"),
     )
     best = F.least("mae_interpolated", "mae_forward", "mae_backward")
     method = (
-        F.when(F.col("mae_interpolated") == best, F.lit("interpolated"))
+        F.when(best.isNull() | (F.col("mae_interpolated") == best), F.lit("interpolated"))
         .when(F.col("mae_forward") == best, F.lit("forward"))
         .otherwise(F.lit("backward"))
     )

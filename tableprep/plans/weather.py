@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tableprep.functions.calendar import decade, month_name, parse_time_strict, try_parse_time
+from tableprep.functions.calendar import decade, month_name, parse_time_strict
 from tableprep.functions.missing import nan_to_null
 from tableprep.functions.numeric import kelvin_to_fahrenheit
 from tableprep.operators import describe, trend
@@ -24,10 +24,12 @@ THRESHOLD_F = 55.0
 FORECAST_END = 2100  # forecasts run up to, not including, this decade
 
 
-def typed_readings(raw: DataFrame, strict: bool) -> DataFrame:
-    """(station, ts, ktemp, temp_f, year, month, decade) for every raw reading."""
-    ts = parse_time_strict("time") if strict else try_parse_time("time")
-    typed = raw.select("station", ts.alias("ts"), nan_to_null("Ktemp").alias("ktemp"))
+def typed_readings(raw: DataFrame) -> DataFrame:
+    """(station, ts, ktemp, temp_f, year, month, decade) for every raw reading.
+
+    A time in neither accepted layout fails the job; a missing one stays missing.
+    """
+    typed = raw.select("station", parse_time_strict("time").alias("ts"), nan_to_null("Ktemp").alias("ktemp"))
     return typed.withColumns({
         "temp_f": kelvin_to_fahrenheit("ktemp"),
         "year": F.year("ts").cast("int"),
@@ -38,7 +40,7 @@ def typed_readings(raw: DataFrame, strict: bool) -> DataFrame:
 
 def weather_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parsed readings; a time in neither accepted layout fails the job."""
-    df = typed_readings(load(spark, data_dir, "weather_readings"), strict=True)
+    df = typed_readings(load(spark, data_dir, "weather_readings"))
     if output is None:
         return df
     write_table(df, output)
@@ -47,15 +49,15 @@ def weather_ingest(spark: SparkSession, data_dir: str, output: str | None = None
 
 def read_weather_file(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     """The readings as delivered (CSV with a header), parsed strictly."""
-    df = typed_readings(read_table(spark, path, "csv", schemas.WEATHER_READINGS, allowed=("csv",)), strict=True)
+    df = typed_readings(read_table(spark, path, "csv", schemas.WEATHER_READINGS, allowed=("csv",)))
     if output is not None:
         write_table(df, output)
     return df
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable readings: parsed time and a temperature; repeats kept."""
-    typed = typed_readings(load(spark, data_dir, "weather_readings"), strict=False)
+    """Readings with a time and a temperature; repeats kept. An unreadable time fails the job."""
+    typed = typed_readings(load(spark, data_dir, "weather_readings"))
     return typed.where(F.col("ts").isNotNull() & F.col("temp_f").isNotNull())
 
 
@@ -221,7 +223,9 @@ def trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_r2_of(points: DataFrame, fits: DataFrame) -> DataFrame:
     r_lin = trend.r_squared(points, fits, ["station"], trend.predict_linear, name="r2_linear")
     r_quad = trend.r_squared(points, fits, ["station"], trend.predict_quadratic, name="r2_quadratic")
-    return fits.select("station", "points").join(r_lin, "station").join(r_quad, "station")
+    both = fits.select("station", "points").join(r_lin, "station").join(r_quad, "station")
+    # The quadratic family holds every line, so its best fit is never worse but for rounding.
+    return both.withColumn("r2_quadratic", F.greatest("r2_quadratic", "r2_linear"))
 
 
 def trend_r2(spark: SparkSession, data_dir: str) -> DataFrame:

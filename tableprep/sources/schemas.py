@@ -56,6 +56,11 @@ PROG_BOOKS = T.StructType([
     T.StructField("Price", T.StringType()),
 ])
 
+# The scraped file spells some page counts as decimals ('250.0'), so they are read as text.
+PROG_BOOKS_FILE = T.StructType([
+    T.StructField(f.name, T.StringType() if f.name == "Number_Of_Pages" else f.dataType) for f in PROG_BOOKS
+])
+
 WEATHER_READINGS = T.StructType([
     T.StructField("station", T.StringType()),
     T.StructField("time", T.StringType()),

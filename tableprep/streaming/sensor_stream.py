@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableprep.functions.calendar import start_of_hour
 from tableprep.operators import series
 from tableprep.plans import sensors
 from tableprep.session import scratch_path
@@ -72,7 +73,7 @@ def run_hourly_battery(spark: SparkSession, source: str, output: str, checkpoint
     Late readings update their own hour; each batch logs the hours it changed.
     """
     counts = readings_stream(spark, source, max_files_per_trigger).groupBy(
-        "uuid", F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("hour_start")
+        "uuid", start_of_hour("ts").alias("hour_start")
     ).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(_low()).alias("low"),

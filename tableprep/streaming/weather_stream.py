@@ -16,12 +16,13 @@ def run_monthly_means(spark: SparkSession, source: str, output: str, checkpoint:
     """Per station, year and month: reading count and mean °F over every reading so far.
 
     Repeated readings count each time. The running state is (count, sum) per month, so a
-    late reading simply updates its month; each batch logs the months it changed.
+    late reading simply updates its month; each batch logs the months it changed. A time
+    that can't be read stops the stream before its batch is logged.
     """
     reader = spark.readStream.schema(schemas.WEATHER_READINGS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    typed = weather.typed_readings(reader.parquet(source), strict=False)
+    typed = weather.typed_readings(reader.parquet(source))
     usable = typed.where(F.col("ts").isNotNull() & F.col("temp_f").isNotNull())
     sums = usable.groupBy("station", "year", "month").agg(
         F.count(F.lit(1)).alias("n"), F.sum("temp_f").alias("_sum")

@@ -31,18 +31,22 @@ def test_aggregates_match_duckdb(spark, data):
     assert_same_rows(sensors.location_dropout_users(spark, d), con, sensors.DROPOUT_SQL)
 
 
-def _series(spark, lats, partitions):
+#: Ways to cut a series into segments, from one segment to one for each minute.
+SEGMENTS = {"all": "'x'", "hour": "date_format(ts, 'yyyyMMddHH')", "minute": "date_format(ts, 'yyyyMMddHHmm')", "day": "to_date(ts)"}
+
+
+def _series(spark, lats, segment):
     base = dt.datetime(2016, 1, 1)
     rows = [("u", base + dt.timedelta(minutes=i), v) for i, v in enumerate(lats)]
     rows += [("u", base + dt.timedelta(minutes=1), lats[1])]  # an exact copy of one reading
     df = spark.createDataFrame(rows, "uuid string, ts timestamp_ntz, lat double")
-    return series.fill_frame(df, "uuid", "ts", "lat", partitions=partitions)
+    return series.fill_frame(df, "uuid", "ts", "lat", F.expr(SEGMENTS[segment]))
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 7])
-def test_interpolation_small_case_across_segments(spark, partitions):
+@pytest.mark.parametrize("segment", ["all", "hour", "minute", "day"])
+def test_interpolation_small_case_across_segments(spark, segment):
     lats = [None, 1.0, None, None, 4.0, None]
-    frame = _series(spark, lats, partitions)
+    frame = _series(spark, lats, segment)
     got = frame.select("seq", series.interpolated(frame, "lat").alias("i"),
                        series.forward_filled(frame, "lat").alias("f"),
                        series.backward_filled(frame, "lat").alias("b")).orderBy("seq").collect()
@@ -52,10 +56,10 @@ def test_interpolation_small_case_across_segments(spark, partitions):
     assert [r["b"] for r in got] == [1.0, 1.0, 4.0, 4.0, 4.0, None]
 
 
-def test_results_do_not_depend_on_partitioning(spark, sf001):
+def test_results_do_not_depend_on_segments(spark, sf001):
     rows = sensors.sensor_rows(spark, sf001)
-    a = series.fill_frame(rows, "uuid", "ts", "raw_latitude", partitions=3)
-    b = series.fill_frame(rows, "uuid", "ts", "raw_latitude", partitions=17)
+    a = series.fill_frame(rows, "uuid", "ts", "raw_latitude", F.expr(SEGMENTS["all"]))
+    b = series.fill_frame(rows, "uuid", "ts", "raw_latitude", F.expr(SEGMENTS["hour"]))
     cols = ["uuid", "seq", "prev", "next", "prev_strict", "next_strict"]
     assert a.select(*cols).exceptAll(b.select(*cols)).count() == 0
 
@@ -68,6 +72,24 @@ def test_comparison_windows_and_choice(spark, sf001):
     assert bad.count() == 0
     choice = sensors.latitude_fill_choice(spark, sf001)
     assert choice.where(~F.col("method").isin("forward", "backward", "interpolated")).count() == 0
+    assert choice.count() == sensors.sensor_rows(spark, sf001).select("uuid").distinct().count()
+
+
+def test_fill_choice_follows_the_series(spark, tmp_path):
+    # Readings made up for the test: a steady walk, a user who stands still and then jumps, one never located.
+    start = dt.datetime(2016, 1, 1)
+    rows = []
+    for i in range(120):
+        gap = i % 12 in (5, 6, 7)
+        rows.append(("walk", start + dt.timedelta(minutes=i), None if gap else 0.1 * i))
+        rows.append(("lost", start + dt.timedelta(minutes=i), None))
+    raw = spark.createDataFrame(rows, "uuid string, ts timestamp_ntz, raw_latitude double")
+    for c in ("battery_level", "raw_longitude", "location_accuracy"):
+        raw = raw.withColumn(c, F.lit(None).cast("double"))
+    raw.withColumn("battery_state", F.lit("full")).write.parquet(str(tmp_path / "sensor_minutes.parquet"))
+    got = {r["uuid"]: r for r in sensors.latitude_fill_choice(spark, str(tmp_path)).collect()}
+    assert got["walk"]["method"] == "interpolated" and got["walk"]["mae_interpolated"] < 1e-9 < got["walk"]["mae_forward"]
+    assert got["lost"]["method"] == "interpolated" and got["lost"]["held_out"] == 0
 
 
 def test_approx_jobs_are_close(spark, sf001):

@@ -79,27 +79,36 @@ def test_percent_rounding_and_text(spark):
 
 
 def test_golden_rows_round_trip_through_files(spark):
-    # Three made-up respondents per survey that match one to one: a golden export to compare.
+    # Respondents made up for the test, one for each race code, who match one to one:
+    # (age band, sex, race code, weight) as one survey codes them, (age, race, origin, answer) as the other.
+    people = [
+        (13, 1, 1, 3, 83, 1, 12, 2),
+        (4, 2, 2, 5, 37, 2, 12, 1),
+        (8, 1, 3, 1, 56, 7, 12, 2),
+        (2, 1, 4, 4, 29, 3, 12, 1),
+        (9, 2, 5, 7, 60, 2, 3, 1),
+        (12, 2, 6, 6, 78, 16, 12, 2),
+    ]
     tmp = tempfile.mkdtemp(prefix="survey-")
     brfss_rows = [
-        '{"SEQNO": 1, "_STATE": 1, "IDATE": "01012019", "_AGEG5YR": 6.0, "SEX": 1.0, "_IMPRACE": 1.0, "_LLCPWT": 2}',
-        '{"SEQNO": 2, "_STATE": 1, "IDATE": "01012019", "_AGEG5YR": 10.0, "SEX": 2.0, "_IMPRACE": 5.0, "_LLCPWT": 2}',
-        '{"SEQNO": 3, "_STATE": 1, "IDATE": "01012019", "_AGEG5YR": 1.0, "SEX": 2.0, "_IMPRACE": 1.0, "_LLCPWT": 1}',
+        f'{{"SEQNO": {i}, "_STATE": 8, "IDATE": "05202019", "_AGEG5YR": {a}.0, "SEX": {s}.0, "_IMPRACE": {r}.0, "_LLCPWT": {w}}}'
+        for i, (a, s, r, w, *_) in enumerate(people)
     ]
     with open(os.path.join(tmp, "brfss.json"), "w") as f:
         f.write("\n".join(brfss_rows) + "\n")
     with open(os.path.join(tmp, "nhis.csv"), "w") as f:
         f.write("PERSON_ID,HHX,AGE_P,SEX,MRACBPI2,HISPAN_I,DIBEV1\n")
-        f.write("1,000001,45,1,1,12,1\n2,000002,67,2,1,0,1\n3,000003,19,2,1,12,2\n")
+        for i, (_, sex, _, _, age, race, origin, answer) in enumerate(people):
+            f.write(f"{i},{i:06d},{age},{sex},{race},{origin},{answer}\n")
     report = os.path.join(tmp, "report")
     lines = survey.prevalence_report_from_files(
         spark, os.path.join(tmp, "brfss.json"), os.path.join(tmp, "nhis.csv"), report)
     text = open([os.path.join(report, p) for p in os.listdir(report) if p.startswith("part-")][0]).read()
     assert text.splitlines()[0] == "DIBEV1 Prevalence by Race (_IMPRACE):"
-    assert "   - White, Non-Hispanic: 50.0% (1 out of 2)" in text
+    assert "   - Hispanic: 100.0% (1 out of 1)" in text
     assert "\n\n DIBEV1 Prevalence by Gender (SEX):\n" in text
-    assert "   - Age 65–69: 100.0% (1 out of 1)" in text
-    assert lines.count() == 3 + 2 + 2 + 3
+    assert "   - Age 80-99: 0.0% (0 out of 1)" in text
+    assert lines.count() == 3 + 6 + 2 + 6
 
     brfss = survey.read_brfss_file(spark, os.path.join(tmp, "brfss.json"))
     nhis = spark.read.schema(survey.schemas.NHIS).option("header", True).csv(os.path.join(tmp, "nhis.csv"))
@@ -108,7 +117,7 @@ def test_golden_rows_round_trip_through_files(spark):
     survey.write_csv(pairs, out)
     back = spark.read.option("header", True).schema(
         "_AGEG5YR double, SEX double, _LLCPWT double, DIBEV1 int, _IMPRACE double").csv(out)
-    want = [(6.0, 1.0, 2.0, 1, 1.0), (10.0, 2.0, 2.0, 1, 5.0), (1.0, 2.0, 1.0, 2, 1.0)]
+    want = [(age, sex, weight, answer, race) for age, sex, race, weight, *_, answer in people]
     assert sorted(tuple(r) for r in back.collect()) == sorted(want)
 
 
