@@ -48,29 +48,29 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def pick(start: Column) -> Column:
         places = F.transform(F.sequence(start, start + window - 1), lambda k: F.struct(F.get("lines", k).alias("line"), k.alias("at")))
-        return F.array_min(places)
+        return F.array_min(places)["at"]
 
-    starts = F.sequence(F.lit(0), F.size("lines") - window)
-    picks = hashed.select("row", F.explode(F.array_distinct(F.transform(starts, pick))).alias("pick")).select("row", "pick.*")
+    # Distinct numbers are found by hashing, distinct structs by comparing each with all others.
+    last = F.size("lines") - window
+    ats = F.array_distinct(F.transform(F.sequence(F.lit(0), last), pick))
+    picks = hashed.select("row", F.explode(F.transform(ats, lambda at: F.struct(F.get("lines", at).alias("line"), at.alias("at")))).alias("pick")).select("row", "pick.*")
     matched = _repeats(picks, "line").groupBy("row").agg(F.collect_set("at").alias("ats"))
 
-    last = F.size("lines") - window
     around = F.flatten(F.transform("ats", lambda at: F.sequence(F.greatest(at - window + 1, F.lit(0)), F.least(at, last))))
-    runs = hashed.join(matched, "row").select("row", "id", "lines", F.explode(F.array_distinct(around)).alias("start"))
-    runs = runs.select(F.xxhash64(F.slice("lines", F.col("start") + 1, F.lit(window))).alias("run"), F.struct("id", "row", "start").alias("place"))
+    run = F.transform(F.array_distinct(around), lambda start: F.struct(F.xxhash64(F.slice("lines", start + 1, F.lit(window))).alias("run"), start.alias("start")))
+    runs = hashed.join(matched, "row").select("row", "id", F.explode(run).alias("run")).select("run.run", F.struct("id", "row", "run.start").alias("place"))
     first = runs.groupBy("run").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = runs.join(first, "run").where(F.col("place") > F.col("first"))
     covered = F.array_distinct(F.flatten(F.collect_list(F.sequence("place.start", F.col("place.start") + window - 1))))
     cut = later.groupBy(F.col("place.row").alias(row)).agg(covered.alias(gone))
 
-    # The n-th line with a word is looked up by n, so lines are numbered as above.
-    numbers = F.aggregate(
-        F.split(text, "\n"),
-        F.struct(F.lit(0).alias("n"), F.array().cast("array<string>").alias("kept")),
-        lambda acc, line: F.struct(
-            (acc["n"] + line.rlike(HAS_WORD).cast("int")).alias("n"),
-            F.when(line.rlike(HAS_WORD) & F.array_contains(gone, acc["n"]), acc["kept"]).otherwise(F.concat(acc["kept"], F.array(line))).alias("kept"),
-        ),
-    )
-    cleaned = F.when(F.col(gone).isNull(), text).otherwise(F.array_join(numbers["kept"], "\n"))
+    def without(lines: Column) -> Column:
+        """``lines`` but for those gone, which are numbered among the lines with a word."""
+        at = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda k: F.get(lines, k).rlike(HAS_WORD))
+        cut_at = F.transform(F.array(at), lambda at: F.transform(gone, lambda n: F.get(at, n)))[0]
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut_at)
+        return F.array_join(F.transform(kept, lambda k: F.get(lines, k)), "\n")
+
+    # A one-element array gives the split text a name, so that it is split once.
+    cleaned = F.when(F.col(gone).isNull(), text).otherwise(F.transform(F.array(F.split(text, "\n")), without)[0])
     return rows.join(cut, row, "left").withColumn(text_col, cleaned).select(docs.columns)
