@@ -134,6 +134,34 @@ def book_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.box_summary(_numeric_long(clean_books(spark, data_dir)), ["feature"])
 
 
+def book_type_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact price quartiles of each binding type, and its prices beyond the type's own fences."""
+    prices = _type_text(clean_books(spark, data_dir)).select(F.col("Type").alias("type"), F.col("Price").alias("value"))
+    fences = outliers.iqr_fences(prices, ["type"])
+    beyond = prices.join(fences.select("type", "lower", "upper"), "type").groupBy("type").agg(
+        F.count_if(F.col("value") < F.col("lower")).alias("low_outliers"),
+        F.count_if(F.col("value") > F.col("upper")).alias("high_outliers"),
+    )
+    return fences.join(beyond, "type").select("type", "n", "q1", "median", "q3", "low_outliers", "high_outliers")
+
+
+def book_repeated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles listed more than once, whatever their case and spacing, with their price range.
+
+    Listings with an unreadable price count as listings but not for the range.
+    """
+    raw = load(spark, data_dir, "prog_books")
+    title = F.trim(F.regexp_replace(F.lower("Book_title"), r"(?U)\s+", " "))
+    listings = raw.select(title.alias("title"), "id", "Type", coerce_number("Price", dict(raw.dtypes)["Price"]).alias("price"))
+    return listings.where(F.col("title") != "").groupBy("title").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.sort_array(F.collect_list("id")).alias("ids"),
+        F.size(F.collect_set("Type")).alias("types"),
+        F.min("price").alias("low_price"),
+        F.max("price").alias("high_price"),
+    ).where(F.col("listings") > 1)
+
+
 # ---------------------------------------------------------------------------------------
 # Density clustering over feature combinations
 # ---------------------------------------------------------------------------------------
@@ -276,6 +304,28 @@ SELECT feature, any_value(n) AS n, any_value(q1) AS q1, any_value(median) AS med
 FROM l JOIN f USING (feature) GROUP BY feature
 """
 
+BOOK_TYPE_PRICE_PROFILE_SQL = _SQL_CLEAN + """
+, t AS (SELECT coalesce(Type, 'nan') AS type, Price FROM clean), f AS (
+  SELECT type, count(*) AS n, quantile_cont(Price, 0.25) AS q1, quantile_cont(Price, 0.5) AS median,
+         quantile_cont(Price, 0.75) AS q3 FROM t GROUP BY 1
+)
+SELECT type, any_value(n) AS n, any_value(q1) AS q1, any_value(median) AS median, any_value(q3) AS q3,
+       count(*) FILTER (WHERE Price < q1 - 1.5 * (q3 - q1)) AS low_outliers,
+       count(*) FILTER (WHERE Price > q3 + 1.5 * (q3 - q1)) AS high_outliers
+FROM t JOIN f USING (type) GROUP BY type
+"""
+
+BOOK_REPEATED_TITLES_SQL = """
+WITH l AS (
+  SELECT trim(regexp_replace(lower(Book_title), '\\s+', ' ', 'g')) AS title, id, Type,
+         CASE WHEN regexp_full_match(Price, '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)\\s*') THEN CAST(trim(Price) AS DOUBLE) END AS price
+  FROM prog_books
+)
+SELECT title, count(*) AS listings, list(id ORDER BY id) AS ids, CAST(count(DISTINCT Type) AS INTEGER) AS types,
+       min(price) AS low_price, max(price) AS high_price
+FROM l WHERE title <> '' GROUP BY title HAVING count(*) > 1
+"""
+
 BOOK_PREVIEW_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY id) - 1 AS INTEGER) AS position, *
 FROM (SELECT * FROM prog_books ORDER BY id LIMIT 5)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableprep.functions.distributions import t_two_sided_p
 from tableprep.functions.missing import sentinel_to_null
 from tableprep.operators import describe, impute, inference, outliers
 from tableprep.operators.ranking import approx_quantiles
@@ -217,6 +218,38 @@ def intense_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.where("flagged").select("id", F.col("value").alias("actual"), "threshold")
 
 
+def screen_time_perception_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far people misjudge their own screen time: everyone, intense users and the others.
+
+    The gap is perceived minus actual use, tested against zero with a paired t test. Who is
+    an intense user depends on all observed actual times, also where the perceived one is
+    missing.
+    """
+    flagged = outliers.sigma_flags(participants(spark, data_dir).withColumnRenamed(ACTUAL, "value"), [], 1.0, inclusive=True)
+    both = flagged.where(F.col("value").isNotNull() & F.col(PERCEIVED).isNotNull())
+    groups = F.array(F.lit("all"), F.when(F.col("flagged"), F.lit("intense")).otherwise(F.lit("other")))
+    gaps = both.select(
+        F.explode(groups).alias("group"), F.col("value").alias("actual"), F.col(PERCEIVED).alias("perceived"), (F.col(PERCEIVED) - F.col("value")).alias("gap")
+    )
+
+    def varies(c: str):
+        return F.min(c) < F.max(c)
+
+    stats = gaps.groupBy("group").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("actual").alias("mean_actual"),
+        F.avg("perceived").alias("mean_perceived"),
+        F.avg("gap").alias("mean_gap"),
+        # Rounding can leave equal gaps a tiny deviation, so constancy is read off the range.
+        F.when(varies("gap"), F.stddev_samp("gap")).when(F.count(F.lit(1)) > 1, F.lit(0.0)).alias("sd_gap"),
+        F.avg((F.col("gap") < 0).cast("double")).alias("under_share"),
+        F.when(varies("actual") & varies("perceived"), F.corr("actual", "perceived")).alias("correlation"),
+    )
+    t = F.when(F.col("sd_gap") > 0, F.col("mean_gap") / (F.col("sd_gap") / F.sqrt("n")))
+    tested = stats.withColumn("t", t).withColumn("p", t_two_sided_p("t", F.col("n") - 1))
+    return tested.select("group", "n", "mean_actual", "mean_perceived", "mean_gap", "sd_gap", "under_share", "t", "p", "correlation")
+
+
 def _missingness_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Participants with an observed actual time: perceived missing? intense (strictly above)?"""
     df = participants(spark, data_dir).where(F.col(ACTUAL).isNotNull())

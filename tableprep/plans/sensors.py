@@ -168,6 +168,23 @@ def _is_low(c: str = "battery_level"):
     return F.coalesce(F.col(c) < LOW_BATTERY, F.lit(False))
 
 
+def sensor_location_gap_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, hours without a location, by the battery's state at the time.
+
+    A clock minute is lost if it has readings and none of them has a location. Minutes
+    without readings don't count, as the phone was off.
+    """
+    rows = sensor_rows(spark, data_dir).select("uuid", "ts", "battery_state", F.col("raw_latitude").isNotNull().alias("located"))
+    # These parts of a zone-free time don't depend on the session's time zone.
+    minute = [F.to_date("ts").alias("day"), F.hour("ts").alias("hour"), F.minute("ts").alias("minute")]
+    minutes = rows.groupBy("uuid", *minute).agg(
+        (~F.bool_or("located")).alias("lost"), F.max(F.struct("ts", "battery_state"))["battery_state"].alias("state")
+    )
+    state = F.when(F.col("state").isin("charging", "discharging", "full"), F.col("state")).otherwise(F.lit("other"))
+    hours = {f"{s}_hours": F.count_if(F.col("lost") & (state == s)) / 60 for s in ("charging", "discharging", "full", "other")}
+    return minutes.groupBy("uuid").agg(*[h.alias(name) for name, h in hours.items()], (F.count_if("lost") / 60).alias("total_hours"))
+
+
 def sensor_missing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: series rows, repeats, missing latitudes and battery levels, low-battery rows, time span."""
     d = _distinct_readings(sensor_rows(spark, data_dir))
@@ -315,3 +332,17 @@ SELECT uuid, row_number() OVER (PARTITION BY uuid ORDER BY ts) - 1 AS seq, ts,
        battery_level, battery_state, raw_latitude, raw_longitude, location_accuracy
 FROM d
 """
+
+LOCATION_GAP_HOURS_SQL = """
+WITH m AS (
+  SELECT uuid, date_trunc('minute', ts) AS minute, arg_max(coalesce(battery_state, 'none'), ts) AS state,
+         bool_and(raw_latitude IS NULL OR CAST(raw_latitude AS VARCHAR) = 'nan') AS lost
+  FROM sensor_minutes GROUP BY 1, 2
+)
+SELECT uuid, count(*) FILTER (WHERE lost AND state = 'charging') / 60 AS charging_hours,
+       count(*) FILTER (WHERE lost AND state = 'discharging') / 60 AS discharging_hours,
+       count(*) FILTER (WHERE lost AND state = 'full') / 60 AS full_hours,
+       count(*) FILTER (WHERE lost AND state NOT IN ('charging', 'discharging', 'full')) / 60 AS other_hours,
+       count(*) FILTER (WHERE lost) / 60 AS total_hours
+FROM m GROUP BY uuid
+"""

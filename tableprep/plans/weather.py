@@ -16,6 +16,7 @@ from tableprep.functions.missing import nan_to_null
 from tableprep.functions.numeric import kelvin_to_fahrenheit
 from tableprep.operators import describe, trend
 from tableprep.operators.ranking import approx_quantiles, with_positions
+from tableprep.session import materialize
 from tableprep.sources import schemas
 from tableprep.sources.readers import load, read_table
 from tableprep.sources.writers import write_table
@@ -234,6 +235,35 @@ def trend_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_r2_of(points, _both_fits(points))
 
 
+def trend_backtest(spark: SparkSession, data_dir: str, side_output: str | None = None, min_earlier: int = 4) -> DataFrame:
+    """Whether a line or a parabola forecasts unseen decades better, per station.
+
+    Every decade with at least ``min_earlier`` earlier ones is forecast from those alone. With
+    ``side_output`` each single forecast is written there with its decade and error.
+    """
+    points = materialize(decade_points(spark, data_dir), "decades")
+    target = points.select("station", F.col("x").alias("decade"), F.col("y").alias("truth"))
+    by = ["station", "decade"]
+    earlier = target.join(points, "station").where(F.col("x") < F.col("decade")).select(*by, "x", "y")
+    fits = trend.linear_fit(earlier, by, min_points=min_earlier).join(trend.quadratic_fit(earlier, by, min_points=min_earlier).drop("points"), by)
+    x = F.col("decade")
+    forecasts = fits.join(target, by).select(
+        "station", x.cast("int").alias("decade"), "truth",
+        trend.predict_linear(x).alias("linear"), trend.predict_quadratic(x).alias("quadratic"),
+    ).withColumns({"error_linear": F.col("linear") - F.col("truth"), "error_quadratic": F.col("quadratic") - F.col("truth")})
+    if side_output is not None:
+        write_table(forecasts, side_output)
+
+    def rmse(error: str):
+        return F.sqrt(F.avg(F.col(error) * F.col(error)))
+
+    scores = forecasts.groupBy("station").agg(
+        F.count(F.lit(1)).cast("int").alias("forecasts"), rmse("error_linear").alias("rmse_linear"), rmse("error_quadratic").alias("rmse_quadratic")
+    )
+    better = F.when(F.col("rmse_quadratic") < F.col("rmse_linear"), F.lit("quadratic")).otherwise(F.lit("linear"))
+    return scores.withColumn("better", better)
+
+
 def temperature_trend_study(spark: SparkSession, data_dir: str, side_outputs: str | None = None) -> DataFrame:
     """The whole study per station with three or more decades: first year above 55 °F,
     warming, fit quality and 2090 forecasts. With ``side_outputs`` the decade table and the

@@ -25,6 +25,8 @@ def test_cleaning_and_fences_match_duckdb(spark, data):
     assert_same_rows(books.book_iqr_outliers(spark, d), con, books.BOOK_IQR_OUTLIERS_SQL)
     assert_same_rows(books.book_box_summary(spark, d), con, books.BOOK_BOX_SUMMARY_SQL)
     assert_same_rows(books.book_preview(spark, d), con, books.BOOK_PREVIEW_SQL)
+    assert_same_rows(books.book_type_price_profile(spark, d), con, books.BOOK_TYPE_PRICE_PROFILE_SQL)
+    assert_same_rows(books.book_repeated_titles(spark, d), con, books.BOOK_REPEATED_TITLES_SQL)
 
 
 def _brute(points: pd.DataFrame, eps: float, min_samples: int):
