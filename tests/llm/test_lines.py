@@ -39,6 +39,12 @@ def test_equals_a_walk_in_order(spark, window, seed):
     assert "Python" not in out._jdf.queryExecution().executedPlan().toString()
 
 
+def test_long_text(spark):
+    body = "\n".join(f"line {i}" for i in range(50_000))
+    out = remove_repeated_lines(spark.createDataFrame([(1, f"{body}\n\n{body}", "", 0)], SCHEMA)).first()
+    assert out.text == f"{body}\n"
+
+
 def test_repeated_rows_and_empty_table(spark):
     twice = spark.createDataFrame([(1, "a\nb\nc", "", 0)] * 3, SCHEMA)
     assert sorted(r.text for r in remove_repeated_lines(twice).collect()) == ["", "", "a\nb\nc"]
