@@ -4,27 +4,26 @@ A point is *core* when at least ``min_samples`` points (itself and its copies in
 within distance ``eps``. Core points within ``eps`` of each other share a cluster; a
 non-core point within ``eps`` of a core point is a border point; everything else is noise.
 
-Counting neighbours pair by pair is quadratic. Here space is cut into cells of side
-eps/√d, so every cell is smaller than the eps-ball:
+Comparing points pair by pair is quadratic, so occupied cells of a grid are compared instead:
 
 * identical points are first collapsed into one weighted *location*;
-* each location probes the cells around it. A cell wholly inside its ball adds the cell's
-  total weight without looking at its points; a cell wholly outside is dropped; a cell that
-  the ball's surface crosses is split into its 2^d half-size children, and the children are
-  classified again, for a few levels;
-* only locations in cells still crossed at the finest level are compared one by one.
-
-So the work per location is bounded by the number of cells along the ball's surface plus
-the points in a thin shell around it, not by the number of its neighbours. Coordinates and
-cell indices are plain columns (``x0``, ``x1``, ... and ``c0``, ``c1``, ...), so every test
-is generated code, and every step is an equi-join on cell keys or a partial aggregation; a
-crowded cell is an ordinary skewed join key that adaptive execution splits.
+* each cell meets the occupied cells around it. The extents of their locations show whether
+  all of one lie within ``eps`` of all of the other, or none do;
+* of the cells left undecided, small ones are compared location by location. If a pair of
+  cells would take more than ``PAIR_WORK`` comparisons, both are halved along every axis,
+  and their parts meet in the next pass.
+
+So no join key carries more than a bounded number of comparisons for each neighbouring cell,
+however crowded a place is, and one plan serves tables of every size. Coordinates and cell
+indices are plain columns (``x0``, ``x1``, ...), so every test is generated code.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,231 +33,220 @@ from tableprep.operators.ranking import with_positions
 from tableprep.session import materialize, staged
 
 _TOL = 1e-9
-# Largest target table (distinct locations) shipped whole to every task: a few tens of MB.
-BROADCAST_MAX_ROWS = 500_000
-
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise as a table in the session's checkpoint folder and cut the lineage."""
-    return materialize(df, "density")
+#: Comparisons between the locations of two cells beyond which both cells are split.
+PAIR_WORK = 4096
+#: Comparisons that one task should make.
+TASK_WORK = 20_000_000
+#: Cells are halved at most this often. What is left then lies within a billionth of eps.
+MAX_LEVEL = 30
 
 
 class Grid:
-    """Cell geometry for one dimension and radius."""
-
-    def __init__(self, dims: int, eps: float, levels: int | None = None):
-        # Each level halves the cells; deeper pays off less in more dimensions, where a
-        # crossing cell has more children.
-        if levels is None:
-            levels = 3 if dims <= 2 else 2
-        self.dims, self.eps, self.levels = dims, eps, levels
-        self.side0 = eps / math.sqrt(dims) * (1 - 1e-6)
-        reach = math.ceil(eps / self.side0)
+    """Cells for one dimension and radius; two points of one cell are always within eps."""
+
+    def __init__(self, dims: int, eps: float):
+        self.dims, self.eps = dims, eps
+        self.side = eps / math.sqrt(dims) * (1 - 1e-6)
+        reach = math.ceil(eps / self.side)
         self.offsets = [
             o for o in itertools.product(range(-reach, reach + 1), repeat=dims)
-            if self.side0 * math.sqrt(sum(max(abs(k) - 1, 0) ** 2 for k in o)) <= eps * (1 + _TOL)
+            if self.side * math.sqrt(sum(max(abs(k) - 1, 0) ** 2 for k in o)) <= eps * (1 + _TOL)
         ]
-        self.x = [f"x{i}" for i in range(dims)]
-        self.c = [f"c{i}" for i in range(dims)]
-
-    def side(self, level: int) -> float:
-        return self.side0 / (2 ** level)
-
-    def cells(self, level: int, prefix: str = "c") -> list[Column]:
-        s = self.side(level)
-        return [F.floor(F.col(x) / s).cast("long").alias(f"{prefix}{i}") for i, x in enumerate(self.x)]
-
-    def box_dist2(self, level: int, far: bool) -> Column:
-        """Squared distance from (x*) to the nearest / farthest point of cell (c*)."""
-        s = self.side(level)
-        total = None
-        for x, c in zip(self.x, self.c):
-            lo, hi = F.col(c) * s, (F.col(c) + 1) * s
-            v = F.col(x)
-            d = F.greatest(F.abs(v - lo), F.abs(v - hi)) if far else F.greatest(lo - v, v - hi, F.lit(0.0))
-            total = d * d if total is None else total + d * d
-        return total
+        self.x = self.names("x")
+
+    def names(self, prefix: str) -> list[str]:
+        return [f"{prefix}{i}" for i in range(self.dims)]
 
-    def dist2(self, other_prefix: str) -> Column:
-        total = None
-        for i, x in enumerate(self.x):
-            d = F.col(x) - F.col(f"{other_prefix}{i}")
-            total = d * d if total is None else total + d * d
+    def cells(self, prefix: str, level: int = 0) -> list[Column]:
+        """The cell of (x*); each level halves the cells of the one before."""
+        return [F.floor(F.col(x) / (self.side / 2**level)).cast("long").alias(c) for x, c in zip(self.x, self.names(prefix))]
+
+    def extents(self, locations: DataFrame, prefix: str, level: int) -> DataFrame:
+        """Occupied cells with their locations' number, extent, summed weight and smallest label."""
+        edges = [f(x).alias(f"{prefix}_{n}{i}") for i, x in enumerate(self.x) for n, f in (("lo", F.min), ("hi", F.max))]
+        return locations.groupBy("combo", *self.cells(prefix, level)).agg(
+            *edges, F.count(F.lit(1)).alias(f"{prefix}_n"), F.sum("w").alias(f"{prefix}_w"), F.min("lab").alias(f"{prefix}_lab")
+        )
+
+    def apart(self, far: bool) -> Column:
+        """Squared distance of the nearest / farthest places in the extents of cells a and b."""
+        total = F.lit(0.0)
+        for i in range(self.dims):
+            ahead, behind = F.col(f"b_lo{i}") - F.col(f"a_hi{i}"), F.col(f"a_lo{i}") - F.col(f"b_hi{i}")
+            d = F.greatest(-ahead, -behind) if far else F.greatest(ahead, behind, F.lit(0.0))
+            total = total + d * d
         return total
 
 
-def _with_axes(df: DataFrame, dims: int) -> DataFrame:
-    """Split the coordinate array ``x`` into columns x0..x{d-1}."""
-    return df.withColumns({f"x{i}": F.col("x")[i] for i in range(dims)})
+class Pass(NamedTuple):
+    """Pairs of cells (a*, b*) of one level: wholly within eps, and to be compared by location."""
 
+    level: int
+    within: DataFrame
+    undecided: DataFrame
+    tasks: int
 
-def _level_stats(targets: DataFrame, grid: Grid) -> DataFrame:
-    """(combo, level, c*, w, lab) for every level in one aggregation: summed weights and the
-    smallest label of the targets in each cell."""
-    per_level = F.explode(F.array(*[
-        F.struct(F.lit(lvl).alias("level"), *grid.cells(lvl)) for lvl in range(grid.levels + 1)
-    ])).alias("_l")
-    exploded = targets.select("combo", "w", "lab", per_level).select("combo", "w", "lab", "_l.*")
-    return exploded.groupBy("combo", "level", *grid.c).agg(F.sum("w").alias("w"), F.min("lab").alias("lab"))
 
+def _root(cell: str, level: int) -> Column:
+    return F.shiftright(cell, level)
 
-def within_eps_hits(probes: DataFrame, targets: DataFrame, grid: Grid) -> DataFrame:
-    """All targets within eps of each probe, summarised by cell where possible.
 
-    ``probes``: (combo, pid, x0..). ``targets``: (combo, x0.., w, lab). Returns hit rows
-    (combo, pid, r0.., w, lab): a hit is a whole cell inside the ball (its summed weight and
-    smallest label) or one target location within eps; ``r*`` is the hit's coarsest-level
-    cell, the node of the cell graph it belongs to.
+def _passes(probes: DataFrame, targets: DataFrame, grid: Grid, one_witness: bool = False) -> Iterator[Pass]:
+    """Compare the cells of ``probes`` with those of ``targets``, from coarse to fine.
+
+    With ``one_witness``, different coarsest cells meet once, not in both orders, and are
+    not followed further when some of their parts are known to be within eps.
     """
-    eps2_in = (grid.eps * (1 - _TOL)) ** 2
-    eps2_out = (grid.eps * (1 + _TOL)) ** 2
-    targets = _checkpointed(targets)
-    stats = _checkpointed(_level_stats(targets, grid))
-    # Crowded cells make the cell-keyed joins skewed in work, not in bytes. When the target
-    # side is proven small (counted here, after materialising), ship it to every task
-    # instead; beyond the bound the joins stay shuffle joins.
-    small = targets.count() <= BROADCAST_MAX_ROWS
-    side = F.broadcast if small else (lambda df: df)
-    # The probes are few bytes but much work each: spread them over every core explicitly
-    # (an explicit partition count is not coalesced away by adaptive execution).
-    sc = probes.sparkSession.sparkContext
-    probes = probes.repartition(max(sc.defaultParallelism * 4, 8), "combo", "pid")
-    roots = [f"r{i}" for i in range(grid.dims)]
-    offs = F.array(*[F.array(*[F.lit(k) for k in o]) for o in grid.offsets])
-    cand = probes.select("combo", "pid", *grid.x, *grid.cells(0, "_o"), F.explode(offs).alias("_off")).select(
-        "combo", "pid", *grid.x, *[(F.col(f"_o{i}") + F.col("_off")[i]).alias(c) for i, c in enumerate(grid.c)]
+    a, b = grid.names("a"), grid.names("b")
+    offsets = [o for o in grid.offsets if not one_witness or o > (0,) * grid.dims]
+    around = F.explode(F.array(*[F.array(*[F.lit(k) for k in o]) for o in offsets]))
+    pairs = grid.extents(probes, "a", 0).withColumn("offset", around)
+    pairs = pairs.withColumns({t: F.col(c) + F.col("offset")[i] for i, (c, t) in enumerate(zip(a, b))}).drop("offset")
+    pairs = pairs.join(grid.extents(targets, "b", 0), ["combo", *b])
+    for level in itertools.count():
+        work = F.col("a_n") * F.col("b_n")
+        split = (work > PAIR_WORK) & F.lit(level < MAX_LEVEL)
+        fate = F.when(grid.apart(far=True) <= (grid.eps * (1 - _TOL)) ** 2, "within").when(split, "split").otherwise("compare")
+        near = pairs.where(grid.apart(far=False) <= (grid.eps * (1 + _TOL)) ** 2)
+        near = materialize(near.select("combo", *a, *b, "b_w", "b_lab", work.alias("work"), fate.alias("fate")), "density")
+        todo = dict(near.groupBy("fate").agg(F.sum("work")).collect())  # three rows at most
+        within, rest = near.where("fate = 'within'"), near.where("fate != 'within'")
+        if one_witness and level and "within" in todo:
+            roots = [_root(c, level).alias(f"r_{c}") for c in (*a, *b)]
+            known = within.select("combo", *roots).distinct()
+            same = [rest["combo"] == known["combo"], *[_root(c, level) == known[f"r_{c}"] for c in (*a, *b)]]
+            rest = rest.join(known, same, "left_anti")
+        yield Pass(level, within, rest.where("fate = 'compare'"), 1 + todo.get("compare", 0) // TASK_WORK)
+        if "split" not in todo:
+            return
+        pairs = rest.where("fate = 'split'").select("combo", *a, *b)
+        for prefix, locations in (("a", probes), ("b", targets)):
+            cells = grid.names(prefix)
+            parts = grid.extents(locations, prefix, level + 1).withColumns({f"up_{c}": _root(c, 1) for c in cells})
+            pairs = pairs.withColumnsRenamed({c: f"up_{c}" for c in cells}).join(parts, ["combo", *[f"up_{c}" for c in cells]])
+            pairs = pairs.drop(*[f"up_{c}" for c in cells])
+
+
+def _close_locations(found: Pass, probes: DataFrame, targets: DataFrame, grid: Grid) -> DataFrame:
+    """(combo, x*, t*, w, lab): probes (x*) and targets (t*) of undecided cells within eps."""
+    a, b = grid.names("a"), grid.names("b")
+    ours = probes.select("combo", *grid.x, *grid.cells("a", found.level))
+    theirs = targets.select(
+        "combo", *grid.cells("b", found.level), *[F.col(x).alias(t) for x, t in zip(grid.x, grid.names("t"))], "w", "lab"
     )
-    level0 = stats.where(F.col("level") == 0).drop("level")
-    cand = cand.join(side(level0), ["combo", *grid.c]).withColumns({r: F.col(c) for r, c in zip(roots, grid.c)})
-    hits = []
-    for lvl in range(grid.levels + 1):
-        cand = _checkpointed(cand.withColumns({
-            "_near": grid.box_dist2(lvl, far=False), "_far": grid.box_dist2(lvl, far=True),
-        }))
-        hits.append(cand.where(F.col("_far") <= eps2_in).select("combo", "pid", *roots, "w", "lab"))
-        crossing = cand.where((F.col("_far") > eps2_in) & (F.col("_near") <= eps2_out)).select(
-            "combo", "pid", *grid.x, *roots, *grid.c
-        )
-        if lvl < grid.levels:
-            children = stats.where(F.col("level") == lvl + 1).select(
-                "combo", *[F.floor(F.col(c) / 2).cast("long").alias(f"_p{i}") for i, c in enumerate(grid.c)],
-                *[F.col(c).alias(f"_k{i}") for i, c in enumerate(grid.c)], "w", "lab",
-            )
-            children = side(children)
-            joined = crossing.join(
-                children,
-                [crossing["combo"] == children["combo"]] + [crossing[c] == children[f"_p{i}"] for i, c in enumerate(grid.c)],
-            )
-            cand = joined.select(
-                crossing["combo"], "pid", *grid.x, *roots, *[F.col(f"_k{i}").alias(c) for i, c in enumerate(grid.c)], "w", "lab"
-            )
-        else:
-            tgt = targets.select("combo", *grid.cells(lvl), *[F.col(x).alias(f"t{i}") for i, x in enumerate(grid.x)], "w", "lab")
-            pairs = crossing.join(side(tgt), ["combo", *grid.c]).where(grid.dist2("t") <= grid.eps ** 2)
-            hits.append(pairs.select("combo", "pid", *roots, "w", "lab"))
-    out = hits[0]
-    for h in hits[1:]:
-        out = out.unionByName(h)
-    return out
+    gap = sum(((F.col(x) - F.col(t)) ** 2 for x, t in zip(grid.x, grid.names("t"))), F.lit(0.0))
+    # Few bytes but much work: the number of tasks follows the comparisons to be made.
+    met = found.undecided.select("combo", *a, *b).join(ours, ["combo", *a]).repartition(found.tasks, "combo", *b)
+    return met.join(theirs, ["combo", *b]).where(gap <= grid.eps**2).select("combo", *grid.x, *grid.names("t"), "w", "lab")
+
+
+def within_reach(probes: DataFrame, targets: DataFrame, grid: Grid) -> DataFrame:
+    """(combo, x*, w, lab): for each probe with targets within eps, their summed weight and
+    smallest label. Both tables hold distinct locations (combo, x*, w, lab)."""
+    a, found = grid.names("a"), []
+    for step in _passes(probes, targets, grid):
+        whole = step.within.groupBy("combo", *a).agg(F.sum("b_w").alias("w"), F.min("b_lab").alias("lab"))
+        found.append(probes.select("combo", *grid.x, *grid.cells("a", step.level)).join(whole, ["combo", *a]).drop(*a))
+        found.append(_close_locations(step, probes, targets, grid).select("combo", *grid.x, "w", "lab"))
+    rows = found[0]
+    for more in found[1:]:
+        rows = rows.unionByName(more)
+    return rows.groupBy("combo", *grid.x).agg(F.sum("w").alias("w"), F.min("lab").alias("lab"))
+
+
+def _linked_cells(core: DataFrame, grid: Grid) -> DataFrame:
+    """(combo, a*, b*): different cells with locations of ``core`` within eps of each other."""
+    a, b = grid.names("a"), grid.names("b")
+    rows = None
+    for step in _passes(core, core, grid, one_witness=True):
+        whole = step.within.select("combo", *[_root(c, step.level).alias(c) for c in (*a, *b)])
+        close = _close_locations(step, core, core, grid)
+        other = close.select("combo", *grid.cells("a"), *[F.col(t).alias(x) for t, x in zip(grid.names("t"), grid.x)])
+        found = whole.unionByName(other.select("combo", *a, *grid.cells("b")))
+        rows = found if rows is None else rows.unionByName(found)
+    return rows.distinct()
 
 
 def _locations(points: DataFrame, grid: Grid) -> DataFrame:
-    """Distinct coordinates per combo with multiplicity ``w`` and smallest id ``lab``; the
-    location id ``pid`` is that smallest id."""
-    loc = points.groupBy("combo", *grid.x).agg(F.count(F.lit(1)).alias("w"), F.min("id").alias("lab"))
-    return loc.withColumn("pid", F.col("lab"))
+    """Distinct coordinates per combo with multiplicity ``w`` and smallest id ``lab``."""
+    places = points.groupBy("combo", *grid.x).agg(F.count(F.lit(1)).alias("w"), F.min("id").alias("lab"))
+    return materialize(places, "density")
 
 
-@staged
-def neighbour_counts(points: DataFrame, eps: float, min_samples: int, dims: int, levels: int | None = None) -> DataFrame:
-    """Per point (combo, id, x): neighbours within eps (itself and copies included) and core.
+def _placed(points: DataFrame, grid: Grid) -> DataFrame:
+    """``points`` with the coordinate array ``x`` as columns x*, written out once.
 
-    The points are materialised once: coordinates derived from floating aggregates (means,
-    deviations) can differ in the last bit between two evaluations, and later steps match
-    points by their coordinates.
+    Coordinates derived from floating aggregates (means, deviations) can differ in the last
+    bit between two evaluations, and later steps match points by their coordinates.
     """
-    grid = Grid(dims, eps, levels)
-    points = _checkpointed(_with_axes(points, dims))
-    loc = _checkpointed(_locations(points, grid))
-    counts = within_eps_hits(loc.select("combo", "pid", *grid.x), loc, grid).groupBy("combo", "pid").agg(
-        F.sum("w").alias("neighbours")
-    )
-    per_loc = loc.select("combo", "pid", *grid.x).join(counts, ["combo", "pid"]).drop("pid")
-    return points.join(per_loc, ["combo", *grid.x]).withColumn("core", F.col("neighbours") >= min_samples)
+    return materialize(points.withColumns({x: F.col("x")[i] for i, x in enumerate(grid.x)}), "density")
+
+
+@staged
+def neighbour_counts(points: DataFrame, eps: float, min_samples: int, dims: int) -> DataFrame:
+    """Per point (combo, id, x): neighbours within eps (itself and copies included) and core."""
+    grid = Grid(dims, eps)
+    points = _placed(points, grid)
+    places = _locations(points, grid)
+    counts = within_reach(places, places, grid).select("combo", *grid.x, F.col("w").alias("neighbours"))
+    return points.join(counts, ["combo", *grid.x]).withColumn("core", F.col("neighbours") >= min_samples)
 
 
 @staged
-def core_flags(points: DataFrame, eps: float, min_samples: int, dims: int, levels: int | None = None) -> DataFrame:
+def core_flags(points: DataFrame, eps: float, min_samples: int, dims: int) -> DataFrame:
     """Per point (combo, id, x): ``core`` without counting every neighbourhood.
 
-    A coarsest-level cell is smaller than the eps-ball, so every point in a cell holding at
-    least ``min_samples`` points is core at once. Only points in sparser cells probe their
-    surroundings, and in dense data those are few.
+    A coarsest cell is smaller than the eps-ball, so every point in a cell holding at least
+    ``min_samples`` points is core at once. Only points in sparser cells look around, and in
+    dense data those are few.
     """
-    grid = Grid(dims, eps, levels)
-    points = _checkpointed(_with_axes(points, dims))
-    loc = _checkpointed(_locations(points, grid))
-    cell_w = loc.groupBy("combo", *grid.cells(0)).agg(F.sum("w").alias("_cell_w"))
-    loc_cell = loc.select("combo", "pid", *grid.x, *grid.cells(0)).join(cell_w, ["combo", *grid.c])
-    sparse = loc_cell.where(F.col("_cell_w") < min_samples).select("combo", "pid", *grid.x)
-    counts = within_eps_hits(sparse, loc, grid).groupBy("combo", "pid").agg(F.sum("w").alias("_n"))
-    flags = loc_cell.join(counts, ["combo", "pid"], "left").select(
-        "combo", *grid.x, ((F.col("_cell_w") >= min_samples) | (F.coalesce("_n", F.lit(0)) >= min_samples)).alias("core")
-    )
-    return points.join(flags, ["combo", *grid.x])
+    grid = Grid(dims, eps)
+    cell = grid.names("a")
+    points = _placed(points, grid)
+    places = _locations(points, grid)
+    crowds = places.groupBy("combo", *grid.cells("a")).agg(F.sum("w").alias("crowd"))
+    in_cells = places.select("*", *grid.cells("a")).join(crowds, ["combo", *cell]).drop(*cell)
+    sparse = materialize(in_cells.where(F.col("crowd") < min_samples).drop("crowd"), "density")
+    lonely = within_reach(sparse, places, grid).where(F.col("w") < min_samples).select("combo", *grid.x, F.lit(False).alias("core"))
+    return points.join(lonely, ["combo", *grid.x], "left").withColumn("core", F.coalesce("core", F.lit(True)))
 
 
 @staged
-def noise_points(counted: DataFrame, eps: float, dims: int, levels: int | None = None) -> DataFrame:
-    """Points that are not core and have no core point within eps.
-
-    Non-core points have fewer than ``min_samples`` neighbours, so their probes are cheap.
-    """
-    grid = Grid(dims, eps, levels)
-    core_loc = _locations(counted.where("core"), grid)
-    lonely = _locations(counted.where(~F.col("core")), grid).select("combo", "pid", *grid.x)
-    reached = within_eps_hits(lonely, core_loc, grid).select("combo", "pid").distinct()
-    lonely_reached = lonely.join(reached, ["combo", "pid"]).drop("pid")
-    return counted.where(~F.col("core")).join(lonely_reached, ["combo", *grid.x], "left_anti")
+def noise_points(counted: DataFrame, eps: float, dims: int) -> DataFrame:
+    """Points that are not core and have no core point within eps."""
+    grid = Grid(dims, eps)
+    others = counted.where(~F.col("core"))
+    reached = within_reach(_locations(others, grid), _locations(counted.where("core"), grid), grid)
+    return others.join(reached, ["combo", *grid.x], "left_anti")
 
 
 @staged
-def cluster_labels(counted: DataFrame, eps: float, dims: int, levels: int | None = None) -> DataFrame:
+def cluster_labels(counted: DataFrame, eps: float, dims: int) -> DataFrame:
     """Full DBSCAN labels: (combo, id, label), clusters numbered 0, 1, ... per combo by their
     smallest core id, border points taking the lowest adjacent cluster, noise -1.
 
-    Core points sharing a coarsest-level cell are always within eps of each other, so cells
-    holding core points are the nodes of a graph (named by their smallest core id); two
-    are linked when a core point of one lies within eps of a core point of the other. The
-    components of that much smaller graph are the clusters, and each component's smallest
-    node id is its smallest core id.
+    Core points sharing a coarsest cell are always within eps of each other, so cells holding
+    core points are the nodes of a graph (named by their smallest core id); two are linked
+    when a core point of one lies within eps of a core point of the other. The components of
+    that much smaller graph are the clusters, and each component's smallest node id is its
+    smallest core id.
     """
-    grid = Grid(dims, eps, levels)
-    roots = [f"r{i}" for i in range(grid.dims)]
-    core = counted.where("core").select("combo", "id", *grid.x, *[c.alias(r) for c, r in zip(grid.cells(0), roots)])
-    cell_node = _checkpointed(core.groupBy("combo", *roots).agg(F.min("id").alias("node")))
-    core_loc = _locations(core, grid)
-    probes = core_loc.select("combo", "pid", *grid.x)
-    hits = within_eps_hits(probes, core_loc, grid)
-    own = core.groupBy("combo", *grid.x).agg(F.min("id").alias("pid"), *[F.first(r).alias(f"a{i}") for i, r in enumerate(roots)])
-    linked = hits.join(own.drop(*grid.x), ["combo", "pid"]).select("combo", *roots, *[f"a{i}" for i in range(dims)]).distinct()
-    b_node = cell_node.withColumnRenamed("node", "v")
-    a_node = cell_node.select("combo", *[F.col(r).alias(f"a{i}") for i, r in enumerate(roots)], F.col("node").alias("u"))
-    edges = linked.join(b_node, ["combo", *roots]).join(a_node, ["combo", *[f"a{i}" for i in range(dims)]]).select("combo", "u", "v")
-    comps = connected_components(cell_node.select("combo", "node"), edges, ["combo"])
+    grid = Grid(dims, eps)
+    a, b = grid.names("a"), grid.names("b")
+    core = _locations(counted.where("core"), grid)
+    nodes = materialize(core.groupBy("combo", *grid.cells("a")).agg(F.min("lab").alias("node")), "density")
+    ends = nodes.select("combo", *[F.col(c).alias(t) for c, t in zip(a, b)], F.col("node").alias("v"))
+    links = _linked_cells(core, grid).join(nodes.withColumnRenamed("node", "u"), ["combo", *a]).join(ends, ["combo", *b])
+    found = connected_components(nodes.select("combo", "node"), links.select("combo", "u", "v"), ["combo"])
+    found = materialize(found, "density")
     numbered = with_positions(
-        comps.select("combo", "component").distinct(), ["combo"], ["component"], name="cluster", tie_breaker="component"
+        found.select("combo", "component").distinct(), ["combo"], ["component"], name="cluster", tie_breaker="component"
     )
-    node_cluster = cell_node.join(comps, ["combo", "node"]).join(numbered, ["combo", "component"]).select("combo", *roots, "cluster")
-    core_rows = core.join(node_cluster, ["combo", *roots])
-    out_core = core_rows.select("combo", "id", F.col("cluster").cast("int").alias("label"))
-    # Border points: the lowest cluster among core points within eps.
-    core_targets = core_rows.groupBy("combo", *grid.x).agg(F.count(F.lit(1)).alias("w"), F.min("cluster").alias("lab"))
-    others = counted.where(~F.col("core"))
-    lonely = _locations(others, grid).select("combo", "pid", *grid.x)
-    border = within_eps_hits(lonely, core_targets, grid).groupBy("combo", "pid").agg(F.min("lab").alias("_lab"))
-    lonely_lab = lonely.join(border, ["combo", "pid"]).drop("pid")
-    out_rest = others.join(lonely_lab, ["combo", *grid.x], "left").select(
-        "combo", "id", F.coalesce(F.col("_lab"), F.lit(-1)).cast("int").alias("label")
+    clusters = nodes.join(found, ["combo", "node"]).join(numbered, ["combo", "component"]).select("combo", *a, "cluster")
+    in_cells = core.select("combo", *grid.x, "w", *grid.cells("a"))
+    labelled = materialize(in_cells.join(clusters, ["combo", *a]).select("combo", *grid.x, "w", F.col("cluster").alias("lab")), "density")
+    border = within_reach(_locations(counted.where(~F.col("core")), grid), labelled, grid)
+    labels = labelled.unionByName(border).select("combo", *grid.x, F.col("lab").cast("int").alias("label"))
+    return counted.select("combo", "id", *grid.x).join(labels, ["combo", *grid.x], "left").select(
+        "combo", "id", F.coalesce("label", F.lit(-1)).alias("label")
     )
-    return out_core.unionByName(out_rest)

@@ -94,6 +94,19 @@ def test_dbscan_small_case(spark):
     assert labels == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 5: -1}
 
 
+def test_crowded_cells_are_split(spark, monkeypatch):
+    """Cells far too crowded to compare at once give the same result as all pairs."""
+    monkeypatch.setattr(density, "PAIR_WORK", 6)
+    rng = np.random.default_rng(5)
+    spots = np.concatenate([rng.normal(0, 0.3, (60, 2)), rng.normal(1.6, 0.3, (60, 2)), rng.uniform(-4, 4, (20, 2)), np.zeros((5, 2))])
+    pts = spark.createDataFrame([("a+b", i, [float(v) for v in x]) for i, x in enumerate(spots)], "combo string, id long, x array<double>")
+    want = _brute(pts.toPandas(), 0.8, 4)
+    counted = density.neighbour_counts(pts, 0.8, 4, 2)
+    assert {(r["combo"], r["id"]): (r["neighbours"], r["core"]) for r in counted.collect()} == {k: v[:2] for k, v in want.items()}
+    labels = {(r["combo"], r["id"]): r["label"] for r in density.cluster_labels(counted, 0.8, 2).collect()}
+    assert labels == {k: v[2] for k, v in want.items()}
+
+
 def test_outlier_study_consistent(spark, sf001):
     study = books.book_outlier_study(spark, sf001)
     pairs = books.book_density_noise_pairs(spark, sf001).groupBy("id").count()
