@@ -34,9 +34,9 @@ from tableprep.session import materialize, staged
 
 _TOL = 1e-9
 #: Comparisons between the locations of two cells beyond which both cells are split.
-PAIR_WORK = 4096
+PAIR_WORK = 16_384
 #: Comparisons that one task should make.
-TASK_WORK = 20_000_000
+TASK_WORK = 1_000_000
 #: Cells are halved at most this often. What is left then lies within a billionth of eps.
 MAX_LEVEL = 30
 
@@ -137,7 +137,7 @@ def _close_locations(found: Pass, probes: DataFrame, targets: DataFrame, grid: G
     gap = sum(((F.col(x) - F.col(t)) ** 2 for x, t in zip(grid.x, grid.names("t"))), F.lit(0.0))
     # Few bytes but much work: the number of tasks follows the comparisons to be made.
     met = found.undecided.select("combo", *a, *b).join(ours, ["combo", *a]).repartition(found.tasks, "combo", *b)
-    return met.join(theirs, ["combo", *b]).where(gap <= grid.eps**2).select("combo", *grid.x, *grid.names("t"), "w", "lab")
+    return met.join(theirs.hint("shuffle_hash"), ["combo", *b]).where(gap <= grid.eps**2).select("combo", *grid.x, *grid.names("t"), "w", "lab")
 
 
 def within_reach(probes: DataFrame, targets: DataFrame, grid: Grid) -> DataFrame:
