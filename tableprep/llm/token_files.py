@@ -19,6 +19,7 @@ from tableprep.llm.storage import open_storage
 from tableprep.session import materialize
 
 BLOCK_TOKENS = 4_000_000
+TASK_TOKENS = 16_000_000
 
 
 def _blocks(files: DataFrame, token_bytes: int, block_tokens: int) -> DataFrame:
@@ -65,7 +66,10 @@ def scan_token_files(files: DataFrame, end_id: int, dtype: str = "<u2", block_to
                     ["path", "block", "n_tokens", "ends"],
                 )
 
-    blocks = _blocks(files, width, block_tokens).repartition("path", "block")
+    # A block's row is few bytes but much work, so the number of tasks follows the tokens.
+    blocks = materialize(_blocks(files, width, block_tokens), "blocks")
+    tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
+    blocks = blocks.repartition(1 + tokens // TASK_TOKENS, "path", "block")
     found = materialize(blocks.mapInArrow(search, "path string, block long, n_tokens long, ends array<long>"), "ends")
     # The scan sees a few numbers for each block.
     summary = found.select("path", "block", "n_tokens", F.size("ends").alias("n_ends"), F.element_at(F.when(F.size("ends") > 0, F.col("ends")), -1).alias("last_end"))

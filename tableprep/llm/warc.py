@@ -199,8 +199,8 @@ def read_archives(files: DataFrame) -> DataFrame:
                             rows, held = [], 0
         yield table()
 
-    # Files, not their records, are dealt out: this moves a path for each.
-    return files.select("path").repartition("path").mapInArrow(read, RECORDS)
+    # Paths are few bytes but much work. A stated number of tasks keeps Spark from merging them.
+    return files.select("path").repartition(max(1, files.count()), "path").mapInArrow(read, RECORDS)
 
 
 def _record_row(record: Record) -> tuple:
