@@ -5,8 +5,9 @@ place to live. So the text is dealt into shards by content. In every ``length``
 smallest hash of a shorter string (the anchor) decides where they go; equal strings choose
 equal anchors and meet in one shard. Anchors that occur once are dropped before any text
 moves. Each shard sorts its suffixes (Larsson and Sadakane's refinement), measures common
-prefixes (Kasai), and marks all but the earliest of equal strings. A group of one anchor too
-large for a shard takes several, whose arrays are merged by binary search.
+prefixes (Kasai), and marks all but the earliest of equal strings. An anchor with more text
+than a shard holds, such as a common phrase, has its strings dealt out once more, by hashes of
+their own, and Spark finds the earliest of each.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ SEGMENT_BATCH = 24 << 20
 
 SEGMENTS = "anchor long, segment binary, id long, row long, start long, length long"
 SPANS = "row long, start long, stop long"
+#: Spans of repeated strings, and segments (with ``id`` and ``segment``) still to be compared.
+JUDGED = f"{SPANS}, id long, segment binary"
+STRINGS = "hash long, check long, id long, row long, start long"
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -110,34 +114,8 @@ class Shard:
         # Strings that cross from one segment into the next are in no one's list.
         self.group = np.unique(group_at[at], return_inverse=True)[1]
         earliest = np.lexsort((self.start, self.row, self.id, self.group))
-        self.head = earliest[np.diff(self.group[earliest], prepend=-1) > 0]  # in the order of the strings
-        self.head_at = at[self.head]
         self.repeated = np.ones(len(at), dtype=bool)
-        self.repeated[self.head] = False
-
-    def _strings(self, at: np.ndarray) -> np.ndarray:
-        rows = np.lib.stride_tricks.sliding_window_view(self.text, self.length)[at]
-        return np.ascontiguousarray(rows).view(f"S{self.length}").ravel()
-
-    def merge(self, other: Shard, step: int = 1 << 15) -> None:
-        """Mark the later of each string that both shards hold, by binary search for ``other``'s."""
-        for a in range(0, len(other.head_at), step):
-            wanted = other._strings(other.head_at[a : a + step])
-            low, high = np.zeros(len(wanted), dtype=np.int64), np.full(len(wanted), len(self.head_at))
-            while (low < high).any():
-                middle = np.minimum((low + high) // 2, len(self.head_at) - 1)
-                less = self._strings(self.head_at[middle]) < wanted
-                low, high = np.where(less & (low < high), middle + 1, low), np.where(less, high, np.minimum(middle, high))
-            at = np.minimum(low, len(self.head_at) - 1)
-            same = np.flatnonzero((low < len(self.head_at)) & (self._strings(self.head_at[at]) == wanted))
-            mine, theirs = self.head[at[same]], other.head[a + same]
-            keys = [(self.id[mine], other.id[theirs]), (self.row[mine], other.row[theirs]), (self.start[mine], other.start[theirs])]
-            first, tie = np.zeros(len(same), dtype=bool), np.ones(len(same), dtype=bool)
-            for x, y in keys:
-                first |= tie & (x < y)
-                tie &= x == y
-            other.repeated[theirs[first]] = True
-            self.repeated[mine[~first]] = True
+        self.repeated[earliest[np.diff(self.group[earliest], prepend=-1) > 0]] = False
 
     def spans(self) -> Iterator[tuple[int, int, int]]:
         """(row, start, stop) of repeated strings, joined where they overlap in a segment."""
@@ -225,30 +203,30 @@ def _deal(batches: Iterator[pa.RecordBatch], length: int, anchor: int) -> Iterat
 
 
 def _judge(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Spans of repeated strings from segments sorted by anchor."""
+    """Spans of repeated strings from segments sorted by anchor; segments of too large a group are passed on."""
     shard: list[tuple] = []  # segments of whole anchor groups
     group: dict[bytes, tuple] = {}
-    full: list[Shard] = []  # earlier shards of a group that needs several
+    large = False  # whether part of the group has been passed on
+    passed: list[tuple] = []
     spans: list[tuple[int, int, int]] = []
     size = group_size = 0
     anchor = None
 
+    def pass_on() -> None:
+        nonlocal group, group_size, large
+        passed.extend((row, start, start + len(s), id_, s) for s, (id_, row, start) in group.items())
+        group, group_size, large = {}, 0, True
+
     def finish_group() -> None:
-        nonlocal shard, group, full, size, group_size
-        if full:
-            if group:
-                full.append(Shard([(s, *p) for s, p in group.items()], length))
-            for n, one in enumerate(full):
-                for other in full[n + 1 :]:
-                    one.merge(other)
-            for one in full:
-                spans.extend(one.spans())
+        nonlocal shard, group, large, size, group_size
+        if large:
+            pass_on()
         elif len(group) > 1:  # equal strings with one anchor lie in different segments
             shard += [(s, *p) for s, p in group.items()]
             size += group_size
         if size >= SHARD_BYTES:
             finish_shard()
-        group, full, group_size = {}, [], 0
+        group, large, group_size = {}, False, 0
 
     def finish_shard() -> None:
         nonlocal shard, size
@@ -257,9 +235,11 @@ def _judge(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
         shard, size = [], 0
 
     def table() -> pa.RecordBatch:
-        out = pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (list(zip(*spans, strict=True)) or [()] * 3)], ["row", "start", "stop"])
+        columns = list(zip(*[(*span, None, None) for span in spans], *passed, strict=True)) or [()] * 5
         spans.clear()
-        return out
+        passed.clear()
+        types = [*[pa.int64()] * 4, pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["row", "start", "stop", "id", "segment"])
 
     for batch in batches:
         for key, segment, id_, row, start, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -274,8 +254,7 @@ def _judge(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
             if other is place:
                 group_size += n
                 if group_size >= SHARD_BYTES:
-                    full.append(Shard([(s, *p) for s, p in group.items()], length))
-                    group, group_size = {}, 0
+                    pass_on()
             elif other != place:  # else the row is repeated
                 if place < other:
                     group[segment], place = place, other
@@ -286,6 +265,31 @@ def _judge(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
     yield table()
 
 
+def _known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The spans among JUDGED rows."""
+    for batch in batches:
+        yield batch.filter(batch.column(4).is_null()).select(["row", "start", "stop"])
+
+
+def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Each string of ``length`` bytes in the segments among JUDGED rows, as two hashes, and its place."""
+    for batch in batches:
+        batch = batch.filter(batch.column(4).is_valid())
+        if not batch.num_rows:
+            continue
+        row, start, stop, id_ = (c.to_numpy() for c in batch.columns[:4])
+        text = np.frombuffer(b"".join(batch.column(4).to_pylist()), dtype=np.uint8)
+        sizes = stop - start
+        strings = sizes - length + 1
+        offset = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
+        at = np.repeat(np.cumsum(sizes) - sizes, strings) + offset
+        back = len(text) - length - at[::-1]  # the same strings read backwards
+        hashes = range_hashes(text, at, at + length), range_hashes(text[::-1], back, back + length)[::-1]
+        places = np.repeat(id_, strings), np.repeat(row, strings), np.repeat(start, strings) + offset
+        columns = [*(np.ascontiguousarray(h).view(np.int64) for h in hashes), *places]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", "check", "id", "row", "start"])
+
+
 def remove_repeated_bytes(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100, anchor: int = 32
 ) -> DataFrame:
@@ -318,7 +322,12 @@ def remove_repeated_bytes(
     likely = repeated_positions(texts.select("row", "text").mapInArrow(anchors, HASHES))
     dealt = packed.join(likely, "row").mapInArrow(lambda b: _deal(b, length, anchor), SEGMENTS)
     sorted_ = dealt.repartition("anchor").sortWithinPartitions("anchor")
-    spans = sorted_.mapInArrow(lambda b: _judge(b, length), SPANS).groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    # All that follows reads one shuffle, as Python steps take every column of it.
+    judged = sorted_.mapInArrow(lambda b: _judge(b, length), JUDGED).repartition("row")
+    strings = judged.mapInArrow(lambda b: _strings(b, length), STRINGS).select("hash", "check", F.struct("id", "row", "start").alias("place"))
+    first = strings.groupBy("hash", "check").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = strings.join(first, ["hash", "check"]).where("place > first").select("place.row", "place.start", (F.col("place.start") + length).alias("stop"))
+    spans = judged.mapInArrow(_known, SPANS).union(later).groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tableprep.llm import suffixes
@@ -41,6 +42,19 @@ def test_equals_a_walk_in_order(spark, monkeypatch, length, anchor, shard):
     assert sorted(got, key=repr) == plain(docs, length)
 
 
+def test_a_common_phrase_is_not_held_in_one_task():
+    rng = random.Random(3)
+    size, n = 150, 40_000
+    names = ["anchor", "segment", "id", "row", "start", "length"]
+    columns = [[7] * n, [rng.randbytes(size) for _ in range(n)], list(range(n)), list(range(n)), [0] * n, [size] * n]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+    passed = 0
+    for k, out in enumerate(suffixes._judge((batch.slice(a, 1000) for a in range(0, n, 1000)), 100), 1):
+        passed += out.num_rows
+        assert passed * size >= min(k * 1000, n) * size - (1 << 22)
+    assert passed == n
+
+
 def test_suffix_order_and_common_prefixes():
     rng = random.Random(2)
     for text in (b"a", b"\x00\x00\x00", b"banana" * 40, bytes(rng.choice(b"ab") for _ in range(900)), b"\x00\xff" * 300 + b"\x00"):
