@@ -33,6 +33,21 @@ def load_encoding(folder: str, name: str = "byte_bpe_50k"):
     return tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+@cache
+def load_tokenizer(folder: str, name: str = "byte_bpe_50k"):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
+
+
+def token_ids(text: str, folder: str) -> np.ndarray:
+    """The ids of one text. Very long runs of white space are beyond ``tiktoken``, so ``tokenizers`` takes such a text."""
+    try:
+        return load_encoding(folder).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(load_tokenizer(folder).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
 def token_pieces(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -52,11 +67,10 @@ def token_pieces(
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(folder)
         for batch in batches:
             rows, held = [], 0
             for n, text in enumerate(batch.column(1)):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(token_ids(text.as_py() or "", folder), end_id).astype("<u4")
                 ends = range(len(ids) % max_tokens or max_tokens, len(ids) + 1, max_tokens)
                 for piece, end in enumerate(ends):
                     start = ends[piece - 1] if piece else 0

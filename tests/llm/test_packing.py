@@ -75,3 +75,13 @@ def test_pieces_hold_the_tokenizers_ids(spark):
         assert all(len(p) == 16 for _, p in pieces[1:]) and len(pieces) == -(-len(ids) // 16)
     assert token_pieces(df.limit(0)).count() == 0
     assert zlib.crc32(np.array([0], "<u4").tobytes()) == 558161692
+
+
+def test_millions_of_spaces(spark):
+    from tokenizers import Tokenizer
+
+    text = "a" + " " * 2_000_000 + "b"
+    rows = token_pieces(spark.createDataFrame([(1, text), (2, "a b")], "doc_id long, text string"), max_tokens=1 << 30).collect()
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    want = {i: [*plain.encode(t, add_special_tokens=False).ids, 0] for i, t in ((1, text), (2, "a b"))}
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows} == want
