@@ -155,9 +155,10 @@ def find_benchmark(
     nothing. The benchmark is handled in blocks of about ``block_bytes`` of text, each one
     a scan of the documents, so what is broadcast does not grow with it.
     """
-    total = benchmark.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
+    # Copies of an item would all fall into one block.
+    items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text")).distinct()
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / block_bytes))
-    items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text"))
     before = free_name(docs, f"{output}_before")
     out = docs.withColumn(before, F.lit(None).cast(StructType.fromDDL(RESULT)))
     for b in range(blocks):

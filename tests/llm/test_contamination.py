@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tableprep.llm import contamination
 from tableprep.llm.contamination import find_benchmark, is_contaminated
 from tests.llm.made_texts import SCHEMA, random_documents
 
@@ -42,3 +43,13 @@ def test_empty_tables(spark):
     assert find_benchmark(docs, none).where("contamination.n_hit > 0").count() == 0
     some = spark.createDataFrame([(1, "a b")], "item_id long, text string")
     assert find_benchmark(docs.limit(0), some).count() == 0
+
+
+def test_copies_of_an_item_are_collected_once(spark, monkeypatch):
+    sizes = []
+    build = contamination.WindowIndex.__init__
+    monkeypatch.setattr(contamination.WindowIndex, "__init__", lambda self, block, window: sizes.append(len(block)) or build(self, block, window))
+    items = spark.createDataFrame([(1, "one two three")] * 50 + [(2, "four five six")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "zero one two three")], "doc_id long, text string")
+    contamination.find_benchmark(docs, items, window=3)
+    assert sizes == [2]
