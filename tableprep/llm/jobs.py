@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.llm.contamination import find_benchmark, is_contaminated
+from tableprep.llm.importance import resample
 from tableprep.llm.lines import remove_repeated_lines
 from tableprep.llm.packing import pack
 from tableprep.llm.passages import remove_repeated_passages
@@ -95,3 +96,8 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     found = near_duplicates(_table(spark, data_dir, "documents"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return found.select("doc_id", digits.alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenth of all documents whose words resemble those of the benchmark, drawn by weight."""
+    return resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
