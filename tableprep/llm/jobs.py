@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tableprep.llm.contamination import find_benchmark, is_contaminated
 from tableprep.llm.importance import resample
+from tableprep.llm.languages import identify_language, learn_languages
 from tableprep.llm.lines import remove_repeated_lines
 from tableprep.llm.packing import pack
 from tableprep.llm.passages import remove_repeated_passages
@@ -101,3 +102,12 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tenth of all documents whose words resemble those of the benchmark, drawn by weight."""
     return resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document; one in four plays no part in training."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = learn_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), identify_language("text", model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.probability").alias("score"))
