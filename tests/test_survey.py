@@ -51,14 +51,28 @@ def test_row_join_equals_plain_join(spark, sf0001):
     assert plain.select(*cols).exceptAll(split.select(*cols)).count() == 0
 
 
-def test_split_join_spreads_hot_key(spark):
+@pytest.mark.parametrize(("n_left", "n_right"), [(20_000, 300), (300, 20_000), (2_500, 2_500), (1, 6_000_000)])
+def test_split_join_spreads_hot_key(spark, n_left, n_right):
     from tableprep.operators.joins import split_skewed_join
 
-    left = spark.range(1000).select(F.lit(1).alias("k"), F.col("id").alias("l"))
-    right = spark.range(50).select(F.lit(1).alias("k"), F.col("id").alias("r"))
-    out = split_skewed_join(left, right, ["k"], pairs_per_task=1000)
-    assert out.count() == 50_000
-    assert out.select("l", "r").distinct().count() == 50_000
+    limit = 1_000_000
+    side = lambda n, name: spark.range(n).select(F.lit(1).alias("k"), F.col("id").alias(name)).union(
+        spark.range(200).select(F.col("id").cast("int"), F.col("id"))  # other keys, one pair each
+    ).union(spark.createDataFrame([(None, -1)], f"k int, {name} long"))
+    out = split_skewed_join(side(n_left, "l"), side(n_right, "r"), ["k"], pairs_per_task=limit)
+    tasks = out.groupBy(F.spark_partition_id().alias("task")).agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("k", "l", "r") % 1000).alias("h")).collect()
+    assert max(t.n for t in tasks) <= 2 * limit
+    assert len(tasks) >= n_left * n_right / limit
+    plain = side(n_left, "l").join(side(n_right, "r"), "k").agg(F.count(F.lit(1)), F.sum(F.xxhash64("k", "l", "r") % 1000)).first()
+    assert (sum(t.n for t in tasks), sum(t.h for t in tasks)) == tuple(plain)
+
+
+def test_split_join_without_common_keys(spark):
+    from tableprep.operators.joins import split_skewed_join
+
+    a, b = spark.range(5).withColumn("a", F.lit(1)), spark.range(9, 12).withColumn("b", F.lit(2))
+    assert split_skewed_join(a, b, ["id"]).collect() == split_skewed_join(a, b.limit(0), ["id"]).collect() == []
+    assert split_skewed_join(a, b, ["id"]).columns == ["id", "a", "b"]
 
 
 def test_age_band_and_race_boundaries(spark):
