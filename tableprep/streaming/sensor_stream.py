@@ -13,18 +13,15 @@ with the same paths picks up the files that arrived since.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions.calendar import start_of_hour
-from tableprep.operators import series
 from tableprep.plans import sensors
 from tableprep.session import scratch_path
 from tableprep.sources import schemas
 from tableprep.sources.readers import table_stream_path
-from tableprep.streaming.sinks import latest_rows, run_available, write_batch_partition, changelog_sink
-
-USER_BUCKETS = 64  # forward-fill output is rewritten per bucket of users
+from tableprep.streaming.sinks import ALL_BATCHES, BATCH, SNAPSHOT_EVERY, changelog_sink, latest_rows, newest, read_log, run_available, write_batch
 
 
 def readings_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -82,7 +79,7 @@ def run_hourly_battery(spark: SparkSession, source: str, output: str, checkpoint
     q = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(changelog_sink(output))
+        .foreachBatch(changelog_sink(output, ["uuid", "hour_start"]))
         .trigger(availableNow=True)
         .start()
     )
@@ -105,7 +102,7 @@ def run_dropout(spark: SparkSession, source: str, output: str, checkpoint: str,
     q = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(changelog_sink(output))
+        .foreachBatch(changelog_sink(output, ["uuid"]))
         .trigger(availableNow=True)
         .start()
     )
@@ -123,45 +120,80 @@ def sensor_stream_dropout(spark: SparkSession, data_dir: str) -> DataFrame:
 # Forward fill kept up to date
 # ---------------------------------------------------------------------------------------
 
-def _bucket():
-    return F.pmod(F.xxhash64("uuid"), F.lit(USER_BUCKETS)).cast("int")
+DAY = ["uuid", "day"]
 
 
-def forward_fill_batch(readings_path: str, output: str):
-    """``foreachBatch`` function: store the batch's new readings, then recompute the fill of
-    every user bucket the batch touched and replace those buckets in ``output``.
+def _current(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Stored rows that no later batch has replaced, with the columns of their day in ``days``.
 
-    A late reading shifts the positions and fills after it, so a touched user is refilled
-    from their whole stored series; users in untouched buckets are left as they are.
+    A batch writes a user's day anew as a whole, and ``days`` tells which batch did so last.
+    """
+    return rows.join(days, DAY).where(F.col(BATCH) >= F.col("written")).drop(BATCH, "written")
+
+
+def _days(log: DataFrame) -> DataFrame:
+    return newest(log, DAY).withColumnRenamed(BATCH, "written")
+
+
+def forward_fill_batch(work: str, snapshot_every: int = SNAPSHOT_EVERY):
+    """``foreachBatch`` function: refill the days of users that the batch has readings for.
+
+    A day is filled on its own: ``place`` counts from its start, and what lies before its
+    first observation stays open. How many readings came before, and which value is carried
+    in, follows from one summary row per user and day. So a late reading rewrites its user's
+    day, and all later days see it through that day's summary.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch_partition(batch, readings_path, batch_id)
-        touched = batch.select(_bucket().alias("bucket")).distinct()
-        stored = spark.read.schema(schemas.SENSOR_MINUTES).parquet(readings_path).withColumn("bucket", _bucket())
-        affected = stored.join(F.broadcast(touched), "bucket", "left_semi").drop("bucket")
-        frame = series.fill_frame(affected, "uuid", "ts", "raw_latitude")
-        filled = frame.select(
-            "uuid", "seq", "ts", F.col("raw_latitude").alias("latitude"),
-            series.forward_filled(frame, "raw_latitude").alias("filled"), _bucket().alias("bucket"),
-        )
-        filled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(output)
+        new = batch.select("uuid", F.to_date("ts").alias("day"), "ts", F.col("raw_latitude").alias("latitude")).persist()
+        try:
+            rows, days = (read_log(spark, f"{work}/{name}", batch_id) for name in ("filled", "days"))
+            readings = new
+            if rows is not None and days is not None:
+                # Snapshots are sorted by day, so the list lets the scan skip most of them.
+                dates = [r.day for r in new.select("day").distinct().collect()]
+                touched = _days(days).where(F.col("day").isin(dates)).join(new.select(*DAY).distinct(), DAY, "left_semi")
+                stored = _current(rows.where(F.col("day").isin(dates)), touched.select(*DAY, "written"))
+                readings = new.unionByName(stored.select(*new.columns))
+            up = Window.partitionBy(*DAY).orderBy("ts")
+            filled = readings.dropDuplicates([*DAY, "ts"]).select(
+                *new.columns,
+                (F.row_number().over(up) - 1).alias("place"),
+                F.last("latitude", True).over(up.rowsBetween(Window.unboundedPreceding, 0)).alias("filled"),
+            )
+
+            def state(log: DataFrame) -> DataFrame:
+                written = newest(log.select(*DAY, BATCH).distinct(), DAY).withColumnRenamed(BATCH, "written")
+                return _current(log, written).repartitionByRange("day", "uuid", "ts").sortWithinPartitions("day", "uuid", "ts")
+
+            write_batch(filled, f"{work}/filled", batch_id, state, snapshot_every)
+        finally:
+            new.unpersist()
+        written = read_log(spark, f"{work}/filled", batch_id + 1).where(F.col(BATCH) == batch_id)
+        summary = written.groupBy(*DAY).agg(F.count(F.lit(1)).alias("readings"), F.max_by("filled", "place").alias("last"))
+        changelog_sink(f"{work}/days", DAY, snapshot_every)(summary, batch_id)
     return step
 
 
-def run_forward_fill(spark: SparkSession, source: str, work: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def run_forward_fill(
+    spark: SparkSession, source: str, work: str, checkpoint: str, max_files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY
+) -> DataFrame:
     """Forward-filled latitude of every user's series, maintained as readings arrive."""
-    readings = f"{work}/readings"
-    output = f"{work}/filled"
     q = (
         readings_stream(spark, source, max_files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(forward_fill_batch(readings, output))
+        .foreachBatch(forward_fill_batch(work, snapshot_every))
         .trigger(availableNow=True)
         .start()
     )
     run_available(q)
-    return spark.read.parquet(output).select("uuid", "seq", "ts", "latitude", "filled")
+    earlier = Window.partitionBy("uuid").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = _days(read_log(spark, f"{work}/days", ALL_BATCHES)).select(
+        *DAY, "written", F.coalesce(F.sum("readings").over(earlier), F.lit(0)).alias("before"), F.last("last", True).over(earlier).alias("carried")
+    )
+    return _current(read_log(spark, f"{work}/filled", ALL_BATCHES), days).select(
+        "uuid", (F.col("before") + F.col("place")).alias("seq"), "ts", "latitude", F.coalesce("filled", "carried").alias("filled")
+    )
 
 
 def sensor_stream_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:

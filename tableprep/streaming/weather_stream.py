@@ -30,7 +30,7 @@ def run_monthly_means(spark: SparkSession, source: str, output: str, checkpoint:
     q = (
         sums.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(changelog_sink(output))
+        .foreachBatch(changelog_sink(output, ["station", "year", "month"]))
         .trigger(availableNow=True)
         .start()
     )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import os
+import re
 import tempfile
 
 import numpy as np
@@ -11,7 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableprep.plans import sensors, weather
+from tableprep.sources import schemas
 from tableprep.streaming import sensor_stream, weather_stream
+from tableprep.streaming.sinks import changelog_sink, latest_rows
 
 
 def _split_into_arrivals(src: str, dest: str, parts: int, seed: int = 3) -> list[list[str]]:
@@ -108,3 +112,40 @@ def test_weather_monthly_means_stream(spark, sf0001):
 def test_registered_stream_jobs_run_on_a_table(spark, sf0001):
     got = sensor_stream.sensor_stream_dropout(spark, sf0001)
     _same(got, sensors.location_dropout_users(spark, sf0001), ["uuid", "lost", "low", "proportion"])
+
+
+def test_a_late_reading_rewrites_its_day_only(spark, tmp_path):
+    # Readings made up for the test: two users, ten days, location known on the first only.
+    source, work = str(tmp_path / "source"), str(tmp_path / "work")
+    minute = lambda d, h: datetime.datetime(2015, 7, d, h)
+    row = lambda u, t, lat: (u, t, 50.0, "full", lat, lat, 1.0)
+    first = [row(u, minute(d, 12), 3.5 if d == 1 else None) for u in "AB" for d in range(1, 11)]
+    frame = lambda rows: spark.createDataFrame(rows, schemas.SENSOR_MINUTES).coalesce(1)
+    frame(first).write.parquet(source)
+    run = lambda: sensor_stream.run_forward_fill(spark, source, work, str(tmp_path / "checkpoint"), snapshot_every=3)
+    before = {(r.uuid, r.seq): r.filled for r in run().collect()}
+    assert before == {(u, i): 3.5 for u in "AB" for i in range(10)}
+    frame([row("A", minute(4, 1), 7.25)]).write.mode("append").parquet(source)
+    after = {(r.uuid, r.seq): (r.ts.day, r.filled) for r in run().collect()}
+    want = {("B", i): (i + 1, 3.5) for i in range(10)} | {("A", i): (i + 1, 3.5) for i in range(3)}
+    assert after == want | {("A", i): (i + (i == 3), 7.25) for i in range(3, 11)}
+    written = spark.read.parquet(f"{work}/filled/changes/2").where("batch_id = 1").collect()
+    assert {(r.uuid, r.ts) for r in written} == {("A", minute(4, 1)), ("A", minute(4, 12))}
+    for hour in (2, 3):  # past a snapshot
+        frame([row("B", minute(10, hour), None)]).write.mode("append").parquet(source)
+        got = run().where("uuid = 'B'").collect()
+        assert {(r.seq, r.filled) for r in got} == {(i, 3.5) for i in range(9 + hour)}
+        assert sorted(r.ts for r in got) == [r.ts for r in sorted(got, key=lambda r: r.seq)]
+
+
+def test_state_is_read_from_the_last_snapshot(spark, tmp_path):
+    path = str(tmp_path / "log")
+    sink = changelog_sink(path, ["k"], snapshot_every=4)
+    batch = lambda b: spark.createDataFrame([(k, b) for k in range(b % 3, 9, 3)], "k int, v int")
+    for b in range(11):
+        sink(batch(b), b)
+    sink(batch(10), 10)  # a batch replayed after a restart changes nothing
+    state = latest_rows(spark, path, ["k"])
+    assert {r.k: r.v for r in state.collect()} == {k: max(b for b in range(11) if b % 3 == k % 3) for k in range(9)}
+    read = {re.search(r"snapshots/\d+|batch_id=\d+", f)[0] for f in state.inputFiles()}  # others aren't even listed
+    assert read == {"snapshots/7", "batch_id=8", "batch_id=9", "batch_id=10"}
