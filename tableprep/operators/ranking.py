@@ -16,6 +16,8 @@ exactly the partitions the rows are in.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,25 +86,39 @@ def with_positions(
     return out.drop(*drop)
 
 
-def _ranged(df: DataFrame, by: list[str], order: list[str], partitions: int | None) -> DataFrame:
-    """Range-partition on (by, order, tie), sort each partition, number rows within it."""
-    src = df.withColumn(_TIE, F.monotonically_increasing_id())
-    sort_keys = [*by, *order, _TIE]
-    return materialize(
-        src.repartitionByRange(_partitions(df, partitions), *sort_keys)
-        .sortWithinPartitions(*sort_keys)
-        .withColumn(_PART, F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33)),
-        "ranks",
-    )
+#: A range of values is cut into this many bins at a time.
+BINS = 1024
+#: Values of one range that are gathered and sorted as an array.
+GATHERED = 20_000
 
 
-def _segment_offsets(ranged: DataFrame, by: list[str]) -> DataFrame:
-    """Per (partition, group): rows, first local index and the group's rows in earlier partitions."""
-    seg = ranged.groupBy(_PART, *by).agg(F.count(F.lit(1)).alias("_seg_n"), F.min("_local").alias("_seg_first"))
-    order = Window.orderBy(_PART)
-    w = (Window.partitionBy(*by).orderBy(_PART) if by else order).rowsBetween(Window.unboundedPreceding, -1)
-    return seg.withColumn("_offset", F.coalesce(F.sum("_seg_n").over(w), F.lit(0)))
+def _within(values: DataFrame, ranges: DataFrame, by: list[str]) -> DataFrame:
+    """Values with the range they lie in; values in none are left out. Ranges never overlap."""
+    inside = F.col("_v").between(F.col("_low"), F.col("_high"))
+    return (values.join(ranges, by) if by else values.join(F.broadcast(ranges))).where(inside)
+
+
+def _narrowed(values: DataFrame, ranges: DataFrame, by: list[str]) -> DataFrame:
+    """Cut ``ranges`` into bins and keep those that hold a wanted rank, fitted to their values.
+
+    Rounding never swaps the order of two results, so bins are ranges of their own. Infinite
+    values and NaN fall into the outer bins; if there is nothing else, the smallest value
+    gets a bin to itself.
+    """
+    finite = lambda x: F.greatest(F.least(x, F.lit(1.7e308)), F.lit(-1.7e308)) / 2
+    low, high = finite(F.col("_low")), finite(F.col("_high"))
+    place = (finite(F.col("_v")) - low) / F.nullif(high - low, F.lit(0.0))
+    cut = F.coalesce(F.floor(place * (BINS - 1)), (F.col("_v") > F.col("_low")).cast("long"))
+    carried = ["n", "_below", "_ranks"]
+    bins = _within(values, ranges, by).groupBy(*by, "_low", cut.alias("_bin")).agg(
+        F.count(F.lit(1)).alias("_inside"), F.min("_v").alias("_from"), F.max("_v").alias("_to"), *[F.first(c).alias(c) for c in carried]
+    )
+    earlier = Window.partitionBy(*by, "_low").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    placed = bins.withColumn("_below", F.col("_below") + F.coalesce(F.sum("_inside").over(earlier), F.lit(0)))
+    held = F.filter("_ranks", lambda r: (r >= F.col("_below")) & (r < F.col("_below") + F.col("_inside")))
+    return placed.select(
+        *by, "n", F.col("_from").alias("_low"), F.col("_to").alias("_high"), "_below", "_inside", held.alias("_ranks")
+    ).where(F.size("_ranks") > 0)
 
 
 def exact_quantiles(
@@ -110,7 +126,7 @@ def exact_quantiles(
     value: str,
     probs: dict[str, float],
     by: list[str] | None = None,
-    partitions: int | None = None,
+    gathered: int = GATHERED,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
@@ -118,40 +134,40 @@ def exact_quantiles(
     (n-1)p, interpolated between its two neighbours (the pandas/NumPy default). Returns one
     row per group with ``n`` and one column per entry of ``probs``.
 
-    The values are range-partitioned and sorted once; per-partition counts locate the
-    partition and local index of every wanted rank, and only those rows are picked out by a
-    join with the (groups × ranks) target table. No task ever holds a whole group.
+    The values are neither sorted nor written. Each group starts with the range of all its
+    values. Counting per bin tells which bins hold the wanted ranks, and only their values
+    are looked at again, until a range has at most ``gathered`` values or a single one. All
+    groups and ranks narrow down together; a pass takes a range to about a thousandth.
     """
     by = list(by or [])
-    vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranged = _ranged(vals, by, ["_v"], partitions)
-    seg = _segment_offsets(ranged, by)
-    counts = seg.groupBy(*by).agg(F.sum("_seg_n").alias("n"))
-    wanted = counts.select(
-        *by, "n",
-        F.explode(F.array(*[
-            F.struct(F.lit(k).alias("q"), F.lit(float(p)).alias("p")) for k, p in probs.items()
-        ])).alias("t"),
-    ).select(*by, "n", "t.q", ((F.col("n") - 1) * F.col("t.p")).alias("_pos"))
-    wanted = wanted.withColumns({"_lo": F.floor("_pos").cast("long"), "_hi": F.ceil("_pos").cast("long")})
-    ranks = wanted.select(*by, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_r")).distinct()
-    # Both sides are small: wanted ranks per group, and segments per (partition, group).
-    located = (ranks.join(seg, by) if by else ranks.crossJoin(seg)).where(
-        (F.col("_r") >= F.col("_offset")) & (F.col("_r") < F.col("_offset") + F.col("_seg_n"))
-    ).select(*by, _PART, (F.col("_seg_first") + F.col("_r") - F.col("_offset")).alias("_local"), "_r")
-    # One target row per group and wanted rank: small whenever the groups are few.
-    if not by:
-        located = F.broadcast(located)
-    picked = ranged.join(located, [_PART, *by, "_local"]).select(*by, "_r", "_v")
-    lo = picked.select(*by, F.col("_r").alias("_lo"), F.col("_v").alias("_v_lo"))
-    hi = picked.select(*by, F.col("_r").alias("_hi"), F.col("_v").alias("_v_hi"))
-    q = (
-        wanted.join(lo, [*by, "_lo"]).join(hi, [*by, "_hi"])
-        .select(*by, "n", "q", (F.col("_v_lo") + (F.col("_v_hi") - F.col("_v_lo")) * (F.col("_pos") - F.col("_lo"))).alias("_q"))
-    )
     names = list(probs)
-    pivot = q.groupBy(*by, "n").pivot("q", names).agg(F.first("_q"))
-    return pivot.select(*by, "n", *names)
+    values = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    target = lambda p: (F.col("n") - 1) * F.lit(float(p))
+    ends = [F.floor(target(p)).cast("long") for p in probs.values()] + [F.ceil(target(p)).cast("long") for p in probs.values()]
+    whole = values.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("_low"), F.max("_v").alias("_high")).where("n > 0")
+    ranges = materialize(
+        whole.select(*by, "n", "_low", "_high", F.lit(0).cast("long").alias("_below"), F.col("n").alias("_inside"), F.array_distinct(F.array(*ends)).alias("_ranks")),
+        "ranges",
+    )
+    found = []
+    single = F.col("_low").eqNullSafe(F.col("_high"))
+    wide = ~single & (F.col("_inside") > gathered)
+    while not ranges.where(wide).isEmpty():
+        found.append(ranges.where(~wide))
+        ranges = materialize(_narrowed(values, ranges.where(wide), by), "ranges")
+    ranges = reduce(DataFrame.unionByName, [*found, ranges])
+
+    at_rank = lambda get: F.transform("_ranks", lambda r: F.struct(r.alias("rank"), get(r).alias("value")))
+    few = _within(values, ranges.where(~single), by).groupBy(*by, "_low").agg(
+        F.array_sort(F.collect_list("_v")).alias("_sorted"), *[F.first(c).alias(c) for c in ("n", "_below", "_ranks")]
+    )
+    few = few.select(*by, "n", at_rank(lambda r: F.get("_sorted", r - F.col("_below"))).alias("_found"))
+    known = ranges.where(single).select(*by, "n", at_rank(lambda r: F.col("_low")).alias("_found"))
+    ranks = few.unionByName(known).groupBy(*by, "n").agg(F.map_from_entries(F.flatten(F.collect_list("_found"))).alias("_at"))
+    below = lambda p: F.element_at("_at", F.floor(target(p)).cast("long"))
+    above = lambda p: F.element_at("_at", F.ceil(target(p)).cast("long"))
+    between = lambda p: below(p) + (above(p) - below(p)) * (target(p) - F.floor(target(p)))
+    return ranks.select(*by, "n", *[between(probs[k]).alias(k) for k in names])
 
 
 def approx_quantiles(
