@@ -87,6 +87,38 @@ class Pass(NamedTuple):
     tasks: int
 
 
+#: Each coarsest cell is searched by one location of each of its parts, halved this often.
+SEARCH_LEVEL = 3
+
+
+def _searched(pairs: DataFrame, locations: DataFrame, grid: Grid) -> DataFrame:
+    """``pairs`` of coarsest cells, marked "within" where a search finds locations within eps.
+
+    Starting from b's extent, the search goes to the nearest location in a, from there to the
+    nearest in b, and once more to the nearest in a. It can stop at any pair within eps, as
+    one is enough to link two cells. It looks at one location for each part of a cell, so its
+    work is bounded for each pair, however crowded the cells are. Where it finds nothing, the
+    cells may still be close.
+    """
+    a, b, eps = grid.names("a"), grid.names("b"), grid.eps
+    place = F.struct(*grid.x)
+    parts = locations.groupBy("combo", *grid.cells("s", SEARCH_LEVEL)).agg(F.min(place).alias("place"))
+    parts = parts.select("combo", *[_root(c, SEARCH_LEVEL).alias(c) for c in grid.names("s")], "place")
+
+    def nearest(found: DataFrame, cell: list[str], gaps: list[Column]) -> DataFrame:
+        """The part of each pair's ``cell`` that has the smallest sum of squared ``gaps``."""
+        met = found.join(parts.withColumnsRenamed(dict(zip(grid.names("s"), cell))), ["combo", *cell])
+        gap = sum((g * g for g in gaps), F.lit(0.0))
+        return met.groupBy("combo", *a, *b).agg(F.min_by("place", gap).alias("from"), F.min(gap).alias("gap"))
+
+    outside = [F.greatest(F.col(f"b_lo{i}") - F.col(f"place.{x}"), F.col(f"place.{x}") - F.col(f"b_hi{i}"), F.lit(0.0)) for i, x in enumerate(grid.x)]
+    onward = [F.col(f"place.{x}") - F.col(f"from.{x}") for x in grid.x]
+    there = nearest(nearest(pairs, a, outside), b, onward)
+    back = nearest(there.drop("gap"), a, onward)
+    close = back.where(F.col("gap") <= eps**2).select("combo", *a, *b, F.lit("within").alias("found"))
+    return pairs.join(close, ["combo", *a, *b], "left").withColumn("fate", F.coalesce("found", "fate")).drop("found")
+
+
 def _root(cell: str, level: int) -> Column:
     return F.shiftright(cell, level)
 
@@ -108,9 +140,14 @@ def _passes(probes: DataFrame, targets: DataFrame, grid: Grid, one_witness: bool
         split = (work > PAIR_WORK) & F.lit(level < MAX_LEVEL)
         fate = F.when(grid.apart(far=True) <= (grid.eps * (1 - _TOL)) ** 2, "within").when(split, "split").otherwise("compare")
         near = pairs.where(grid.apart(far=False) <= (grid.eps * (1 + _TOL)) ** 2)
-        near = materialize(near.select("combo", *a, *b, "b_w", "b_lab", work.alias("work"), fate.alias("fate")), "density")
-        todo = dict(near.groupBy("fate").agg(F.sum("work")).collect())  # three rows at most
+        edges = [f"b_{n}{i}" for i in range(grid.dims) for n in ("lo", "hi")] if one_witness else []
+        near = materialize(near.select("combo", *a, *b, "b_w", "b_lab", *edges, work.alias("work"), fate.alias("fate")), "density")
         within, rest = near.where("fate = 'within'"), near.where("fate != 'within'")
+        if one_witness and not level:
+            near = materialize(_searched(rest, targets, grid), "density")
+            within = within.select("combo", *a, *b).unionByName(near.where("fate = 'within'").select("combo", *a, *b))
+            rest = near.where("fate != 'within'")
+        todo = dict(near.groupBy("fate").agg(F.sum("work")).collect())  # three rows at most
         if one_witness and level and "within" in todo:
             roots = [_root(c, level).alias(f"r_{c}") for c in (*a, *b)]
             known = within.select("combo", *roots).distinct()
