@@ -16,7 +16,7 @@ from tableprep.functions.numeric import percent_half_up
 from tableprep.operators import series
 from tableprep.operators.ranking import approx_quantiles
 from tableprep.sources.readers import load
-from tableprep.sources.writers import write_lines, write_table
+from tableprep.sources.writers import write_by_entity, write_lines, write_table
 
 MEASURES = ["battery_level", "raw_latitude", "raw_longitude", "location_accuracy"]
 LOW_BATTERY = 20.0
@@ -44,12 +44,12 @@ def latitude_frame(spark: SparkSession, data_dir: str, *others: str) -> DataFram
     return series.fill_frame(rows, "uuid", "ts", "raw_latitude")
 
 
-def sensor_ingest(spark: SparkSession, data_dir: str, output: str | None = None, partition_by: str = "uuid") -> DataFrame:
+def sensor_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One row per series row with its position; NaN spelled NULL; late rows placed by time.
 
-    With ``output`` the table is written partitioned by user. The write replaces the folder
-    as a whole and the content depends only on the input, so a stopped run can simply be
-    started again and yields the same table.
+    With ``output`` the table is written partitioned by user, see :func:`write_by_entity`.
+    The write replaces the folder as a whole and the content depends only on the input, so a
+    stopped run can simply be started again and yields the same table.
     """
     others = ("battery_level", "battery_state", "raw_longitude", "location_accuracy")
     frame = latitude_frame(spark, data_dir, *others).select(
@@ -57,7 +57,7 @@ def sensor_ingest(spark: SparkSession, data_dir: str, output: str | None = None,
     )
     if output is None:
         return frame
-    write_table(frame, output, partition_by=[partition_by])
+    write_by_entity(frame, output, "uuid", "seq")
     return spark.read.parquet(output)
 
 

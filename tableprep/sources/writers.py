@@ -6,12 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as a Parquet table; a rerun replaces the folder as a whole."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode("overwrite").parquet(path)
+
+
+def write_by_entity(df: DataFrame, path: str, entity: str, order: str, rows_per_file: int = 10_000_000) -> None:
+    """Write ``df`` as a Parquet table in which the rows of each entity lie together, in order.
+
+    Each file holds one range of entities: small ones share a file, and one with over
+    ``rows_per_file`` rows spans several. So the number of files follows the amount of data,
+    not the number of entities. Files say which range they hold, so a read that filters on
+    ``entity`` skips all others. A rerun replaces the folder as a whole.
+    """
+    keys = [entity, order]
+    (
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .write.mode("overwrite")
+        .option("maxRecordsPerFile", rows_per_file)
+        .parquet(path)
+    )
 
 
 def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, single_file: bool = False) -> None:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tableprep.operators import series
 from tableprep.plans import sensors
+from tableprep.sources.writers import write_by_entity
 from tests.conftest import assert_same_rows, duck
 
 
@@ -99,3 +101,27 @@ def test_approx_jobs_are_close(spark, sf001):
     assert len(days) == len(exact)
     for _, r in days.iterrows():
         assert abs(r["users_approx"] - exact[r["day"]]) <= 0.05 * exact[r["day"]]
+
+
+def test_files_follow_rows_not_users(spark, tmp_path):
+    small = spark.range(3000).select(F.format_string("u%04d", F.col("id") % 1000).alias("user"), "id")
+    rows = small.unionByName(spark.range(9000).select(F.lit("u0500x").alias("user"), "id")).repartition(8)
+    write_by_entity(rows, str(tmp_path / "t"), "user", "id", rows_per_file=2000)
+    ranges = []
+    for file in (tmp_path / "t").glob("*.parquet"):
+        meta = pq.read_metadata(file)
+        user = meta.row_group(0).column(0).statistics
+        ranges.append((meta.num_rows, user.min, user.max))
+    assert sum(n for n, *_ in ranges) == 12_000
+    assert max(n for n, *_ in ranges) <= 2000 and len(ranges) <= 8 + 12_000 // 2000
+    assert sum(low <= "u0007" <= high for _, low, high in ranges) == 1
+    assert sum(low <= "u0500x" <= high for _, low, high in ranges) >= 5
+    assert spark.read.parquet(str(tmp_path / "t")).exceptAll(rows).count() == 0
+
+
+def test_ingest_writes_the_same_table_again(spark, sf0001, tmp_path):
+    plain = sensors.sensor_ingest(spark, sf0001)
+    for _ in range(2):
+        written = sensors.sensor_ingest(spark, sf0001, output=str(tmp_path / "sensors"))
+        assert written.columns == plain.columns and written.count() == plain.count()
+        assert written.exceptAll(plain).count() == 0
