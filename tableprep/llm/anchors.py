@@ -20,10 +20,12 @@ BLOCK = 1 << 20
 #: Hashes gathered before they are handed to Spark.
 BATCH = 1 << 20
 BASE = 0x9E3779B97F4A7C15
-BASE_INVERSE = pow(BASE, -1, 1 << 64)
+SECOND_BASE = 0xC2B2AE3D27D4EB4F
+POSITION_BITS = 32
 
-#: ``place`` is the position, or -1 - position if the hash is known to repeat. It stands beside
-#: the hash because shuffled rows compress best if what differs from row to row is together.
+#: ``place`` is the position, or -1 - position if the hash is known to repeat. Positions take
+#: its low 32 bits, and the others can hold a second hash. It stands beside the hash because
+#: shuffled rows compress best if what differs from row to row is together.
 HASHES = "hash long, place long, row long"
 
 
@@ -34,6 +36,11 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+@cache
+def _inverse(base: int) -> int:
+    return pow(base, -1, 1 << 64)
+
+
 BYTE_VALUES = scramble(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 
@@ -44,22 +51,23 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = BASE) -> np.ndarray:
     """64-bit hashes of ``data[start:end]`` for ranges in ascending order.
 
     A polynomial over byte values modulo 2^64: running sums give every range in one step.
+    Another odd ``base`` gives other hashes.
     """
     out = np.empty(len(starts), dtype=np.uint64)
     a = 0
     while a < len(starts):
-        base = int(starts[a])
-        b = max(a + 1, int(np.searchsorted(ends, base + BLOCK, side="right")))
-        part = data[base : int(ends[b - 1])]
+        first = int(starts[a])
+        b = max(a + 1, int(np.searchsorted(ends, first + BLOCK, side="right")))
+        part = data[first : int(ends[b - 1])]
         size = 1 << max(12, int(len(part)).bit_length())
         sums = np.zeros(len(part) + 1, dtype=np.uint64)
-        np.cumsum(BYTE_VALUES[part] * _powers(BASE, size)[: len(part)], out=sums[1:])
-        at = starts[a:b] - base
-        out[a:b] = (sums[ends[a:b] - base] - sums[at]) * _powers(BASE_INVERSE, size)[at]
+        np.cumsum(BYTE_VALUES[part] * _powers(base, size)[: len(part)], out=sums[1:])
+        at = starts[a:b] - first
+        out[a:b] = (sums[ends[a:b] - first] - sums[at]) * _powers(_inverse(base), size)[at]
         a = b
     return scramble(out)
 
@@ -93,9 +101,15 @@ def unpack(packed: bytes) -> bytes:
     return zstandard.ZstdDecompressor().decompress(packed)
 
 
+def with_second_hash(positions: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """``positions`` with 31 bits of a second hash above them, see HASHES."""
+    return (hashes >> np.uint64(POSITION_BITS + 1) << np.uint64(POSITION_BITS)).astype(np.int64) | positions
+
+
 def hash_batches(found: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """Batches of HASHES from (row, positions, hashes) of each text.
 
+    Hashes repeat if the second hashes beside their positions, if any, are equal as well.
     A hash that a batch holds twice is known to repeat, so one of its rows speaks for the
     batch and the others get keys of their own. However common a passage is, one task
     sends few rows for it.
@@ -106,14 +120,15 @@ def hash_batches(found: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> Iterato
         row = np.repeat(np.array([r for r, _, _ in held], dtype=np.int64), sizes)
         position = np.concatenate([p for _, p, _ in held]) if held else np.empty(0, np.int64)
         key = np.concatenate([h for _, _, h in held]) if held else np.empty(0, np.uint64)
-        order = np.argsort(key, kind="stable")
+        second, position = position >> POSITION_BITS, position & ((1 << POSITION_BITS) - 1)
+        order = np.lexsort((second, key)) if second.any() else np.argsort(key, kind="stable")
         later = np.zeros(len(key), dtype=bool)
-        later[order[1:]] = key[order[1:]] == key[order[:-1]]
+        later[order[1:]] = (key[order[1:]] == key[order[:-1]]) & (second[order[1:]] == second[order[:-1]])
         known = later.copy()
         known[order[:-1]] |= later[order[1:]]
         own = scramble(scramble(row.view(np.uint64)) + position.astype(np.uint64))
         key = np.where(later, own, key).view(np.int64)
-        place = np.where(known, -1 - position, position)
+        place = np.where(known, -1 - position, second << POSITION_BITS | position)
         return pa.RecordBatch.from_arrays([pa.array(x) for x in (key, place, row)], ["hash", "place", "row"])
 
     held, size = [], 0
@@ -128,7 +143,6 @@ def hash_batches(found: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> Iterato
 
 def repeated_positions(hashes: DataFrame) -> DataFrame:
     """(row, positions): the places of each text whose hash occurs anywhere else."""
-    often = F.count("*").over(Window.partitionBy("hash")) > 1
-    flagged = hashes.withColumn("often", often).where("place < 0 or often")
-    position = F.when(F.col("place") < 0, -1 - F.col("place")).otherwise(F.col("place"))
+    place = F.col("place")
+    second = F.when(place >= 0, F.shiftright(place, POSITION_BITS)).otherwise(0)
     return flagged.groupBy("row").agg(F.collect_list(position.cast("int")).alias("positions"))
