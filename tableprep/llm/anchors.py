@@ -23,9 +23,9 @@ BASE = 0x9E3779B97F4A7C15
 SECOND_BASE = 0xC2B2AE3D27D4EB4F
 POSITION_BITS = 32
 
-#: ``place`` is the position, or -1 - position if the hash is known to repeat. Positions take
-#: its low 32 bits, and the others can hold a second hash. It stands beside the hash because
-#: shuffled rows compress best if what differs from row to row is together.
+#: ``place`` holds the position in its low 32 bits and can hold a second hash above them; it is
+#: -1 - place if the hash is known to repeat. It stands beside the hash because shuffled rows
+#: compress best if what differs from row to row is together.
 HASHES = "hash long, place long, row long"
 
 
@@ -73,13 +73,24 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: i
 
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(row, id, text) with a key that depends on nothing but id and text.
+    """(row, id, text) with a key that depends on nothing but the ids and texts.
 
     So tasks that run again, or scan the table a second time, find the same keys. Rows that
-    repeat exactly share one; of different rows, two share one with probability 2^-64.
+    repeat exactly share one; different rows don't, see :func:`settle_keys`.
     """
     text = F.coalesce(text_col, F.lit(""))
-    return docs.select(F.xxhash64(id_col, text).alias("row"), F.col(id_col).alias("id"), text.alias("text"))
+    keys = F.xxhash64(id_col, text).alias("row"), F.xxhash64(text, F.lit(1), id_col).alias("spare")
+    return settle_keys(docs.select(*keys, F.col(id_col).alias("id"), text.alias("text")))
+
+
+def settle_keys(texts: DataFrame) -> DataFrame:
+    """``texts`` without ``spare``, which becomes the key of rows that share their ``row`` with different ones.
+
+    Of n rows, about n * n / 2^64 do: some hundreds among 10^11, so their keys are broadcast.
+    """
+    shared = texts.groupBy("row").agg(F.min("spare").alias("a"), F.max("spare").alias("b")).where("a < b").select("row", F.lit(True).alias("shared"))
+    settled = texts.join(F.broadcast(shared), "row", "left")
+    return settled.select(F.when(F.col("shared"), F.col("spare")).otherwise(F.col("row")).alias("row"), *[c for c in texts.columns if c not in {"row", "spare"}])
 
 
 def packed_texts(texts: DataFrame) -> DataFrame:
@@ -128,7 +139,8 @@ def hash_batches(found: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> Iterato
         known[order[:-1]] |= later[order[1:]]
         own = scramble(scramble(row.view(np.uint64)) + position.astype(np.uint64))
         key = np.where(later, own, key).view(np.int64)
-        place = np.where(known, -1 - position, second << POSITION_BITS | position)
+        place = np.where(later, 0, second) << POSITION_BITS | position
+        place = np.where(known, -1 - place, place)
         return pa.RecordBatch.from_arrays([pa.array(x) for x in (key, place, row)], ["hash", "place", "row"])
 
     held, size = [], 0
@@ -143,6 +155,9 @@ def hash_batches(found: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> Iterato
 
 def repeated_positions(hashes: DataFrame) -> DataFrame:
     """(row, positions): the places of each text whose hash occurs anywhere else."""
-    place = F.col("place")
-    second = F.when(place >= 0, F.shiftright(place, POSITION_BITS)).otherwise(0)
-    return flagged.groupBy("row").agg(F.collect_list(position.cast("int")).alias("positions"))
+    known = F.col("place") < 0
+    place = F.when(known, -1 - F.col("place")).otherwise(F.col("place"))
+    split = hashes.select("hash", "row", known.alias("known"), place.alias("place"), F.shiftright(place, POSITION_BITS).alias("second"))
+    often = F.count("*").over(Window.partitionBy("hash", "second")) > 1
+    position = F.col("place").bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int")
+    return split.withColumn("often", often).where("known or often").groupBy("row").agg(F.collect_list(position).alias("positions"))

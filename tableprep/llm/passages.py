@@ -16,7 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableprep.llm.anchors import HASHES, hash_batches, keyed_texts, packed_texts, range_hashes, repeated_positions, unpack
+from tableprep.llm.anchors import (
+    BASE,
+    HASHES,
+    SECOND_BASE,
+    hash_batches,
+    keyed_texts,
+    packed_texts,
+    range_hashes,
+    repeated_positions,
+    unpack,
+    with_second_hash,
+)
 
 #: Difference covers by period: every difference modulo the period lies between two members.
 COVERS = {
@@ -37,8 +48,8 @@ class Words:
         self.data = np.frombuffer(b" ".join([*words, b""]), dtype=np.uint8)
         self.starts = np.concatenate(([0], np.flatnonzero(self.data == 0x20) + 1))
 
-    def hashes(self, at: np.ndarray, size: int) -> np.ndarray:
-        return range_hashes(self.data, self.starts[at], self.starts[at + size])
+    def hashes(self, at: np.ndarray, size: int, base: int = BASE) -> np.ndarray:
+        return range_hashes(self.data, self.starts[at], self.starts[at + size], base)
 
     def without(self, gone: np.ndarray) -> str:
         """The words left, joined by single spaces."""
@@ -62,7 +73,7 @@ def remove_repeated_passages(
     Every word goes that lies in ``window`` consecutive words which also start at any other
     place, in another document or the same one; so all copies go, not all but one. Windows
     are judged on the input. Words are separated by ASCII white space and compared as they
-    are; ``kept`` joins the words left with single spaces.
+    are, through two hashes of 95 bits together; ``kept`` joins the words left with single spaces.
 
     Each row of ``docs`` is a document, also if it repeats another or its id is null. Null,
     empty and short texts have no windows and stay whole. Other columns are left out.
@@ -93,7 +104,7 @@ def remove_repeated_passages(
                 for row, text, positions in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), batch.column(3), strict=True):
                     words = Words(unpack(text))
                     at = np.flatnonzero(covered(positions.values.to_numpy(), period - 1, 1, words.n - window + 1))
-                    yield row, at, words.hashes(at, window)
+                    yield row, with_second_hash(at, words.hashes(at, window, SECOND_BASE)), words.hashes(at, window)
 
         return hash_batches(found())
 
