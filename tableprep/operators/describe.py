@@ -95,14 +95,25 @@ def histogram(long: DataFrame, by: list[str], bins: int = 20, value: str = "valu
     return out.select(*by, "bin", "lower", "upper", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
 
+#: Boxes of values are an eighth of a bandwidth wide. Values over REACH bandwidths away weigh
+#: less than the smallest number that a double can hold.
+BOX, REACH = 1 / 8, 38.7
+#: Terms of the exponential series. Its argument is at most REACH * BOX / 2, so what is left out
+#: is below 1e-10 of the sum.
+TERMS = 22
+
+
 def kernel_density(long: DataFrame, by: list[str], points: int = 200, value: str = "value") -> DataFrame:
     """Gaussian kernel density on a grid per group (Scott's factor, as seaborn draws it).
 
     h = s·n^(-1/5) with s the sample sd; ``points`` grid points evenly from min-3h to max+3h;
     density_k = Σ exp(-((g_k-x)/h)²/2) / (n·h·√(2π)). Groups with n < 2 or one value give no rows.
-    Values are first reduced to (value, count), then each distinct value contributes to
-    every grid point; partial aggregation keeps the expansion inside the map stage.
-    Returns (by..., k, x, density).
+
+    The sum isn't taken value by value. With u and d the distances of a grid point and of a
+    value from the middle of the value's box, in bandwidths, a kernel is
+    exp(-u²/2)·exp(-d²/2)·exp(u·d), and the last factor is a power series. So a box needs only
+    the sums of exp(-d²/2)·dʲ/j!, whatever the number of its values, and the result differs
+    from the direct sum by less than 1e-9 of it. Returns (by..., k, x, density).
     """
     v = F.col(value)
     obs = long.where(v.isNotNull())
@@ -114,17 +125,30 @@ def kernel_density(long: DataFrame, by: list[str], points: int = 200, value: str
         "_g0": F.col("_min") - 3 * F.col("_h"),
         "_step": (F.col("_max") - F.col("_min") + 6 * F.col("_h")) / (points - 1),
     })
-    distinct = obs.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
-    grid_x = F.col("_g0") + F.col("k") * F.col("_step")
-    u = (grid_x - F.col(value)) / F.col("_h")
-    contrib = join_by(distinct, stats, by).select(
-        *by, "_n", "_h", "_g0", "_step", value, "_c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k")
-    ).select(*by, "k", "_n", "_h", grid_x.alias("x"), (F.col("_c") * F.exp(-0.5 * u * u)).alias("_kern"))
-    dens = contrib.groupBy(*by, "k").agg(
-        F.first("x").alias("x"),
-        (F.sum("_kern") / (F.first("_n") * F.first("_h") * math.sqrt(2 * math.pi))).alias("density"),
+    width = BOX * F.col("_h")
+    place = (v - F.col("_min")) / width
+    boxed = join_by(obs, stats.select(*by, "_min", "_h"), by).select(*by, F.floor(place).alias("_box"), ((place - F.floor(place) - 0.5) * BOX).alias("_d"))
+    terms = [F.exp(-0.5 * F.col("_d") * F.col("_d"))]
+    for j in range(1, TERMS):
+        terms.append(terms[-1] * F.col("_d") / j)
+    boxes = boxed.groupBy(*by, "_box").agg(*[F.sum(t).alias(f"_m{j}") for j, t in enumerate(terms)])
+
+    middle = (F.col("_min") + (F.col("_box") + 0.5) * width - F.col("_g0")) / F.col("_step")
+    reach = REACH * F.col("_h") / F.col("_step")
+    near = join_by(boxes, stats, by).withColumns({
+        "_from": F.greatest(F.ceil(middle - reach), F.lit(0)), "_to": F.least(F.floor(middle + reach), F.lit(points - 1)),
+    }).where("_from <= _to")
+    pairs = near.select(*by, *[f"_m{j}" for j in range(TERMS)], F.explode(F.sequence("_from", "_to")).alias("k"), middle.alias("_middle"), (F.col("_step") / F.col("_h")).alias("_scale"))
+    pairs = pairs.withColumn("_u", (F.col("k") - F.col("_middle")) * F.col("_scale"))
+    series = F.col(f"_m{TERMS - 1}")
+    for j in reversed(range(TERMS - 1)):
+        series = series * F.col("_u") + F.col(f"_m{j}")
+    sums = pairs.groupBy(*by, "k").agg(F.sum(F.exp(-0.5 * F.col("_u") * F.col("_u")) * series).alias("_sum"))
+    grid = stats.select(*by, "_n", "_h", "_g0", "_step", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(points - 1).cast("long"))).alias("k"))
+    density = F.coalesce("_sum", F.lit(0.0)) / (F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi))
+    return grid.join(sums, [*by, "k"], "left").select(
+        *by, F.col("k").cast("int").alias("k"), (F.col("_g0") + F.col("k") * F.col("_step")).alias("x"), density.alias("density")
     )
-    return dens.select(*by, F.col("k").cast("int").alias("k"), "x", "density")
 
 
 def smallest_mode(long: DataFrame, by: list[str], value: str = "value") -> DataFrame:

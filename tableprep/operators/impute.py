@@ -17,27 +17,59 @@ def fill_from(df: DataFrame, column: str, fills: DataFrame, by: list[str] | None
     return out.withColumn(column, F.coalesce(F.col(column), F.col(fill_col))).drop(fill_col)
 
 
+def mean_fill(df: DataFrame, column: str, by: list[str] | None = None) -> DataFrame:
+    """(by..., _fill): the mean of the observed values, outliers included."""
+    return df.groupBy(*(by or [])).agg(F.avg(column).alias("_fill"))
+
+
+def median_fill(df: DataFrame, column: str, by: list[str] | None = None) -> DataFrame:
+    """(by..., _fill): the exact median (mean of the two middle values for an even count)."""
+    return exact_quantiles(df, column, {"_fill": 0.5}, by=by)
+
+
+def rounded_mode_fill(df: DataFrame, column: str, digits: int = 1, by: list[str] | None = None) -> DataFrame:
+    """(by..., _fill): the most frequent value after rounding half to even; the smallest wins ties."""
+    by = list(by or [])
+    rounded = df.select(*by, round_half_even(column, digits).alias("value"))
+    return smallest_mode(rounded, by).withColumnRenamed("mode", "_fill")
+
+
+def moments_when_filled(df: DataFrame, column: str, fills: DataFrame) -> DataFrame:
+    """(fills..., n, mean, sd) of ``column`` with its missing values replaced by each ``_fill``.
+
+    Worked out from the observed moments: m equal values move the mean by their share of the
+    distance to it, and add to the squared deviations accordingly. So no filled copy is made,
+    however many fills are tried. Without a fill, only observed values count.
+    """
+    seen = df.agg(
+        F.count(column).alias("_n"), F.count_if(F.col(column).isNull()).alias("_m"), F.avg(column).alias("_mean"), F.coalesce(F.var_pop(column), F.lit(0.0)).alias("_var")
+    )
+    n, m = F.col("_n"), F.when(F.col("_fill").isNull(), 0).otherwise(F.col("_m"))
+    away = F.coalesce(F.col("_fill") - F.col("_mean"), F.lit(0.0))
+    total = n + m
+    squares = F.col("_var") * n + F.when(m > 0, away * away * n * m / total).otherwise(0.0)
+    return fills.crossJoin(F.broadcast(seen)).select(
+        *[c for c in fills.columns if c != "_fill"],
+        total.alias("n"),
+        F.when(total > 0, F.col("_mean") + F.when(m > 0, away * m / total).otherwise(0.0)).alias("mean"),
+        F.when(total > 1, F.sqrt(squares / (total - 1))).alias("sd"),
+    )
+
+
 def impute_mean(df: DataFrame, column: str, by: list[str] | None = None) -> DataFrame:
     """Fill with the mean of the observed values, outliers included."""
-    by = list(by or [])
-    fills = df.groupBy(*by).agg(F.avg(column).alias("_fill"))
-    return fill_from(df, column, fills, by)
+    return fill_from(df, column, mean_fill(df, column, by), by)
 
 
 def impute_median(df: DataFrame, column: str, by: list[str] | None = None) -> DataFrame:
     """Fill with the exact median (mean of the two middle values for an even count)."""
-    by = list(by or [])
-    fills = exact_quantiles(df, column, {"_fill": 0.5}, by=by)
-    return fill_from(df, column, fills, by)
+    return fill_from(df, column, median_fill(df, column, by), by)
 
 
 def impute_rounded_mode(df: DataFrame, column: str, digits: int = 1, by: list[str] | None = None) -> DataFrame:
     """Fill with the most frequent observed value after rounding half to even to ``digits``;
     the smallest wins ties, and observed values stay unrounded."""
-    by = list(by or [])
-    rounded = df.select(*by, round_half_even(column, digits).alias("value"))
-    fills = smallest_mode(rounded, by).withColumnRenamed("mode", "_fill")
-    return fill_from(df, column, fills, by)
+    return fill_from(df, column, rounded_mode_fill(df, column, digits, by), by)
 
 
 def donor_draw(seed: int, id_col: str):

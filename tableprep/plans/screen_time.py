@@ -8,6 +8,8 @@ table ``(id, column, value)`` so one pass covers both.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,9 +166,19 @@ def screen_time_imputation_comparison(
 
     With ``side_outputs``, the histogram and density of every version are written there.
     """
-    versions = imputed_versions(spark, data_dir, seed)
-    stats = versions.where(F.col("value").isNotNull()).groupBy("method").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd")
+    base = _actual(spark, data_dir)
+    fills = {
+        "original": spark.range(1).select(F.lit(None).cast("double").alias("_fill")),
+        "mean": impute.mean_fill(base, "actual"),
+        "median": impute.median_fill(base, "actual"),
+        "rounded_mode": impute.rounded_mode_fill(base, "actual", digits=1),
+    }
+    named = reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("method"), "_fill") for name, df in fills.items()])
+    drawn = impute.impute_random_donor(base, "actual", "id", seed=seed).where(F.col("actual").isNotNull())
+    stats = impute.moments_when_filled(base, "actual", named).where("n > 0").unionByName(
+        drawn.groupBy(F.lit("random_donor").alias("method")).agg(
+            F.count(F.lit(1)).alias("n"), F.avg("actual").alias("mean"), F.stddev_samp("actual").alias("sd")
+        )
     )
     tested = inference.pooled_t_test_vs_moments(stats, PUBLISHED_MEAN, PUBLISHED_SD, PUBLISHED_N)
     best = tested.where(F.col("p").isNotNull()).agg(
@@ -174,7 +186,7 @@ def screen_time_imputation_comparison(
     )
     out = tested.crossJoin(F.broadcast(best)).withColumn("closest", F.coalesce(F.col("method") == F.col("_best"), F.lit(False)))
     if side_outputs is not None:
-        long = versions.select("method", "value")
+        long = imputed_versions(spark, data_dir, seed).select("method", "value")
         write_table(describe.histogram(long, ["method"], bins=20), f"{side_outputs}/histogram")
         write_table(describe.kernel_density(long, ["method"], points=200), f"{side_outputs}/density")
     return out.select("method", "n", "mean", "sd", "t", "p", "closest")

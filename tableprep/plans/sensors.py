@@ -118,29 +118,45 @@ def latitude_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def latitude_fill_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each user's most realistic gap filler by how well it fills made gaps.
 
-    Real gaps are runs, so runs are hidden: every other stretch of each series, as long as
-    the user's gaps are on average. Each method then predicts the latitudes hidden there. The
-    one with the smallest mean absolute error is chosen; ties go to interpolation, then
-    forward, then backward fill. A user for whom nothing can be compared gets interpolation,
-    with ``held_out`` 0 and missing errors.
+    Real gaps are runs, so runs are hidden. Each series is cut into stretches as long as the
+    user's gaps are on average. First every odd stretch is hidden and then every even one, and
+    each method predicts the latitudes hidden there from those shown. The one with the smallest
+    mean absolute error is chosen; ties go to interpolation, then forward, then backward fill.
+    A user for whom nothing can be compared gets interpolation, with ``held_out`` 0 and missing
+    errors.
+
+    Only a stretch's first and last observation can be a neighbour of a hidden one, so
+    neighbours are looked up among stretches, not among readings.
     """
     frame = latitude_frame(spark, data_dir)
     gaps = series.gap_runs(frame, "uuid", "raw_latitude", "ts").groupBy("uuid").agg(F.round(F.avg("length")).cast("long").alias("_gap"))
-    rows = frame.select("uuid", "ts", "seq", F.col("raw_latitude").alias("truth")).join(gaps, "uuid", "left")
+    rows = frame.select("uuid", "seq", F.col("raw_latitude").alias("truth")).join(gaps, "uuid", "left")
     gap = F.greatest(F.coalesce("_gap", F.lit(1)), F.lit(1))
-    hidden = F.floor(F.col("seq") / gap) % 2 == 1
-    masked = rows.select("uuid", "ts", "truth", hidden.alias("hidden"), F.when(~hidden, F.col("truth")).alias("shown"))
-    filled = series.fill_frame(masked, "uuid", "ts", "shown")
-    judged = F.col("hidden") & F.col("truth").isNotNull() & F.col("prev").isNotNull() & F.col("next").isNotNull()
+    rows = rows.select("uuid", "seq", "truth", F.floor(F.col("seq") / gap).alias("stretch"))
+    place = F.when(F.col("truth").isNotNull(), F.struct("seq", "truth"))
+    ends = rows.groupBy("uuid", "stretch").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    views = ends.select("*", F.explode(F.lit([0, 1])).alias("hidden")).where(F.col("first").isNotNull())
+    views = views.select(
+        "uuid", "stretch", "hidden",
+        F.concat("uuid", F.lit(" "), "hidden").alias("view"),
+        F.when(F.col("stretch") % 2 != F.col("hidden"), F.struct("first", "last")).alias("shown"),
+    )
+    thousands = F.lpad(F.floor(F.col("stretch") / 1000).cast("string"), 19, "0")
+    shown = series.fill_frame(views, "view", "stretch", "shown", thousands).where(F.col("stretch") % 2 == F.col("hidden"))
+    neighbours = shown.select("uuid", "stretch", F.col("prev.v.last").alias("before"), F.col("next.v.first").alias("after"))
+    pairs = rows.join(neighbours, ["uuid", "stretch"], "left")
+    judged = F.col("truth").isNotNull() & F.col("before").isNotNull() & F.col("after").isNotNull()
+    share = (F.col("seq") - F.col("before.seq")) / (F.col("after.seq") - F.col("before.seq"))
+    line = F.col("before.truth") + (F.col("after.truth") - F.col("before.truth")) * share
 
     def error(prediction):
         return F.avg(F.when(judged, F.abs(prediction - F.col("truth"))))
 
-    errors = filled.groupBy("uuid").agg(
+    errors = pairs.groupBy("uuid").agg(
         F.count_if(judged).alias("held_out"),
-        error(series.forward_filled(filled, "shown")).alias("mae_forward"),
-        error(series.backward_filled(filled, "shown")).alias("mae_backward"),
-        error(series.interpolated(filled, "shown")).alias("mae_interpolated"),
+        error(F.col("before.truth")).alias("mae_forward"),
+        error(F.col("after.truth")).alias("mae_backward"),
+        error(line).alias("mae_interpolated"),
     )
     best = F.least("mae_interpolated", "mae_forward", "mae_backward")
     method = (

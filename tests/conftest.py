@@ -85,3 +85,10 @@ def assert_same_rows(df, con, sql, digits=6):
     want = rows_of_duck(con, sql, digits)
     assert len(got) == len(want), (len(got), len(want))
     assert got == want
+
+
+def assert_near_rank(found: float, p: float, values) -> None:
+    """``found`` is one of ``values``, and its rank is within a thousandth of their ``p``-quantile's."""
+    below, upto = sum(values < found), sum(values <= found)
+    slack = 1 + len(values) / 1000
+    assert below < upto and below - slack <= p * len(values) <= upto + slack

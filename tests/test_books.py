@@ -126,3 +126,11 @@ def test_combos_are_all_pairs_and_triples():
     assert len(books.combos(2)) == 10 and len(books.combos(3)) == 10
     assert books.combos(2)[0] == ("Price", "Number_Of_Pages")
     assert list(itertools.combinations(books.FEATURES, 3)) == books.combos(3)
+
+
+def test_approx_fences_flag_almost_the_same_books(spark, sf001):
+    exact = {(r["id"], r["feature"]): r["value"] for r in books.book_iqr_outliers(spark, sf001).collect()}
+    approx = books.book_approx_iqr_outliers(spark, sf001).collect()
+    found = {(r["id"], r["feature"]) for r in approx}
+    assert len(found ^ set(exact)) <= 0.1 * len(exact)
+    assert all(not r["lower"] <= r["value"] <= r["upper"] for r in approx)

@@ -147,3 +147,45 @@ def test_two_sample_t_test_against_formula(spark, sf001):
         t = (a.mean() - b.mean()) / math.sqrt(sp2 * (1 / len(a) + 1 / len(b)))
         assert r["t"] == pytest.approx(t) and r["dof"] == len(a) + len(b) - 2
         assert 0 <= r["p"] <= 1
+
+
+def test_density_equals_the_direct_sum(spark):
+    rng = np.random.default_rng(5)
+    groups = {
+        "wide": np.concatenate([rng.lognormal(1, 0.5, 3000), [400.0, -90.0]]),
+        "few": np.array([1.0, 1.0, 2.5]),
+        "far": np.concatenate([rng.normal(0, 1e-3, 2000), [1e4]]),
+    }
+    rows = [(g, float(v)) for g, vs in groups.items() for v in vs] + [("few", None), ("constant", 2.0), ("constant", 2.0), ("one", 1.0)]
+    got = describe.kernel_density(spark.createDataFrame(rows, "g string, value double").repartition(5), ["g"]).toPandas()
+    assert set(got.g) == set(groups)
+    for g, x in groups.items():
+        found = got[got.g == g].sort_values("k")
+        h = x.std(ddof=1) * len(x) ** -0.2
+        grid = np.linspace(x.min() - 3 * h, x.max() + 3 * h, 200)
+        direct = np.exp(-(((grid[:, None] - x) / h) ** 2) / 2).sum(axis=1) / (len(x) * h * math.sqrt(2 * math.pi))
+        assert list(found.k) == list(range(200)) and np.allclose(found.x, grid, rtol=1e-12)
+        assert np.allclose(found.density, direct, rtol=1e-9, atol=1e-300)
+
+
+@pytest.mark.parametrize("values", [[1.0, None, 4.0, 4.04, None, 30.0], [2.0, None], [None, None], [3.0, 3.0]])
+def test_moments_of_filled_columns_need_no_copy(spark, values):
+    df = spark.createDataFrame(list(enumerate(values)), "id long, v double")
+    for fill, impute_all in [(impute.mean_fill, impute.impute_mean), (impute.median_fill, impute.impute_median), (impute.rounded_mode_fill, impute.impute_rounded_mode)]:
+        got = impute.moments_when_filled(df, "v", fill(df, "v").select("_fill")).collect()
+        want = impute_all(df, "v").agg(F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd")).first()
+        assert (got[0].n if got else 0) == want.n
+        if want.n:
+            assert got[0].mean == pytest.approx(want["mean"]) and got[0].sd == pytest.approx(want.sd)
+
+
+def test_comparison_writes_its_side_outputs(spark, sf0001, tmp_path):
+    rows = {r["method"]: r for r in st.screen_time_imputation_comparison(spark, sf0001, side_outputs=str(tmp_path)).collect()}
+    versions = st.imputed_versions(spark, sf0001).groupBy("method").agg(F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"))
+    for v in versions.collect():
+        r = rows.pop(v["method"])
+        assert (r["n"], r["mean"], r["sd"]) == (v["n"], pytest.approx(v["mean"]), pytest.approx(v["sd"]))
+    assert not rows
+    counts = spark.read.parquet(f"{tmp_path}/histogram").groupBy("method").agg(F.sum("count").alias("n"))
+    assert sorted(map(tuple, counts.collect())) == sorted((v["method"], v["n"]) for v in versions.collect())
+    assert spark.read.parquet(f"{tmp_path}/density").count() == 5 * 200

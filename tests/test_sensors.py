@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from tableprep.operators import series
 from tableprep.plans import sensors
 from tableprep.sources.writers import write_by_entity
-from tests.conftest import assert_same_rows, duck
+from tests.conftest import assert_near_rank, assert_same_rows, duck
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
@@ -94,6 +96,43 @@ def test_fill_choice_follows_the_series(spark, tmp_path):
     assert got["lost"]["method"] == "interpolated" and got["lost"]["held_out"] == 0
 
 
+def test_fill_choice_hides_every_stretch_once(spark, tmp_path):
+    # A walk made up for the test, with gaps of one to five readings.
+    rng = random.Random(4)
+    values, missing = [], 0
+    for _ in range(400):
+        missing = missing - 1 if missing > 0 else rng.choice([0, 0, 0, 0, rng.randrange(1, 6)])
+        values.append(None if missing else rng.gauss(50, 3))
+    start = dt.datetime(2016, 5, 1, 22)
+    raw = spark.createDataFrame([("a", start + dt.timedelta(minutes=i), v) for i, v in enumerate(values)], "uuid string, ts timestamp_ntz, raw_latitude double")
+    for c in ("battery_level", "raw_longitude", "location_accuracy"):
+        raw = raw.withColumn(c, F.lit(None).cast("double"))
+    raw.withColumn("battery_state", F.lit("full")).write.parquet(str(tmp_path / "sensor_minutes.parquet"))
+    got = sensors.latitude_fill_choice(spark, str(tmp_path)).first()
+    runs = [len(list(g)) for empty, g in itertools.groupby(values, lambda v: v is None) if empty]
+    gap = round(sum(runs) / len(runs))
+    errors = []
+    for i, v in enumerate(values):
+        shown = [j for j, w in enumerate(values) if w is not None and (j // gap - i // gap) % 2]
+        before, after = [j for j in shown if j < i], [j for j in shown if j > i]
+        if v is not None and before and after:
+            a, b = before[-1], after[0]
+            line = values[a] + (values[b] - values[a]) * (i - a) / (b - a)
+            errors.append([abs(x - v) for x in (values[a], values[b], line)])
+    assert got["held_out"] == len(errors) > 200
+    assert [got["mae_forward"], got["mae_backward"], got["mae_interpolated"]] == pytest.approx([sum(e) / len(errors) for e in zip(*errors)])
+
+
+def test_approx_percentiles_lie_near_their_rank(spark, sf001):
+    levels = sensors.sensor_rows(spark, sf001).where("battery_level IS NOT NULL").select("uuid", "battery_level").toPandas()
+    groups = dict(list(levels.groupby("uuid")["battery_level"]))
+    found = sensors.battery_approx_percentiles(spark, sf001).collect()
+    assert {r["uuid"] for r in found} == set(groups)
+    for r in found:
+        for name, p in {"p10": 0.1, "p50": 0.5, "p90": 0.9}.items():
+            assert_near_rank(r[name], p, groups[r["uuid"]])
+
+
 def test_approx_jobs_are_close(spark, sf001):
     days = sensors.sensor_daily_users_approx(spark, sf001).toPandas()
     con = duck(sf001)

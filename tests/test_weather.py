@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableprep.plans import weather
-from tests.conftest import assert_same_rows, duck
+from tests.conftest import assert_near_rank, assert_same_rows, duck
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
@@ -80,3 +80,13 @@ def test_strict_time_parse_fails_on_junk(spark):
 
 def test_monthly_anomaly_matches_duckdb(spark, sf001):
     assert_same_rows(weather.weather_monthly_anomaly(spark, sf001), duck(sf001), weather.MONTHLY_ANOMALY_SQL)
+
+
+def test_approx_decade_quantiles_lie_near_their_rank(spark, sf001):
+    temps = weather.readings(spark, sf001).where("temp_f IS NOT NULL").select("station", "decade", "temp_f").toPandas()
+    groups = dict(list(temps.groupby(["station", "decade"])["temp_f"]))
+    found = weather.weather_approx_decade_quantiles(spark, sf001).collect()
+    assert {(r["station"], r["decade"]) for r in found} == set(groups)
+    for r in found:
+        for name, p in {"median": 0.5, "p90": 0.9}.items():
+            assert_near_rank(r[name], p, groups[r["station"], r["decade"]])
