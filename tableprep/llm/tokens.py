@@ -34,18 +34,23 @@ def load_encoding(folder: str, name: str = "byte_bpe_50k"):
 
 
 @cache
-def load_tokenizer(folder: str, name: str = "byte_bpe_50k"):
+def load_tokenizer(folder: str, name: str = "byte_bpe_50k", plain: bool = False):
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
+    tokenizer = Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
+    tokenizer.encode_special_tokens = plain
+    return tokenizer
 
 
-def token_ids(text: str, folder: str) -> np.ndarray:
-    """The ids of one text. Very long runs of white space are beyond ``tiktoken``, so ``tokenizers`` takes such a text."""
+def token_ids(text: str, folder: str, plain: bool = False) -> np.ndarray:
+    """The ids of one text. With ``plain``, ``END_OF_TEXT`` is text like any other.
+
+    Very long runs of white space are beyond ``tiktoken``, so ``tokenizers`` takes such a text.
+    """
     try:
-        return load_encoding(folder).encode_to_numpy(text, allowed_special="all")
+        return load_encoding(folder).encode_to_numpy(text, allowed_special=set() if plain else "all", disallowed_special=())
     except ValueError:
-        return np.array(load_tokenizer(folder).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+        return np.array(load_tokenizer(folder, plain=plain).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
 
 def token_pieces(
@@ -55,6 +60,7 @@ def token_pieces(
     max_tokens: int = 2048,
     end_id: int = 0,
     folder: str | None = None,
+    plain: bool = False,
 ) -> DataFrame:
     """(id, piece, start, length, ids): each document's token ids, ``end_id`` last, in pieces.
 
@@ -62,6 +68,7 @@ def token_pieces(
     the remainder, are full. ``ids`` holds little-endian unsigned 32-bit numbers. A null or
     empty text is just ``end_id``. Repeated rows give repeated pieces, and other columns are
     left out. ``folder`` holds the vocabulary; the default is the environment's TOKENIZER_DIR.
+    With ``plain``, a text that mentions ``END_OF_TEXT`` gets no end marker there.
     """
     folder = folder or os.environ["TOKENIZER_DIR"]
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -70,7 +77,7 @@ def token_pieces(
         for batch in batches:
             rows, held = [], 0
             for n, text in enumerate(batch.column(1)):
-                ids = np.append(token_ids(text.as_py() or "", folder), end_id).astype("<u4")
+                ids = np.append(token_ids(text.as_py() or "", folder, plain), end_id).astype("<u4")
                 ends = range(len(ids) % max_tokens or max_tokens, len(ids) + 1, max_tokens)
                 for piece, end in enumerate(ends):
                     start = ends[piece - 1] if piece else 0
