@@ -95,12 +95,12 @@ def histogram(long: DataFrame, by: list[str], bins: int = 20, value: str = "valu
     return out.select(*by, "bin", "lower", "upper", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
 
-#: Boxes of values are an eighth of a bandwidth wide. Values over REACH bandwidths away weigh
-#: less than the smallest number that a double can hold.
-BOX, REACH = 1 / 8, 38.7
+#: The width of a box of values, in bandwidths. Values over REACH bandwidths away weigh less than
+#: the smallest number that a double can hold.
+BOX, REACH = 1 / 32, 38.7
 #: Terms of the exponential series. Its argument is at most REACH * BOX / 2, so what is left out
 #: is below 1e-10 of the sum.
-TERMS = 22
+TERMS = 12
 
 
 def kernel_density(long: DataFrame, by: list[str], points: int = 200, value: str = "value") -> DataFrame:
@@ -112,7 +112,7 @@ def kernel_density(long: DataFrame, by: list[str], points: int = 200, value: str
     The sum isn't taken value by value. With u and d the distances of a grid point and of a
     value from the middle of the value's box, in bandwidths, a kernel is
     exp(-u²/2)·exp(-d²/2)·exp(u·d), and the last factor is a power series. So a box needs only
-    the sums of exp(-d²/2)·dʲ/j!, whatever the number of its values, and the result differs
+    the sums of exp(-d²/2)·dʲ, whatever the number of its values, and the result differs
     from the direct sum by less than 1e-9 of it. Returns (by..., k, x, density).
     """
     v = F.col(value)
@@ -128,10 +128,8 @@ def kernel_density(long: DataFrame, by: list[str], points: int = 200, value: str
     width = BOX * F.col("_h")
     place = (v - F.col("_min")) / width
     boxed = join_by(obs, stats.select(*by, "_min", "_h"), by).select(*by, F.floor(place).alias("_box"), ((place - F.floor(place) - 0.5) * BOX).alias("_d"))
-    terms = [F.exp(-0.5 * F.col("_d") * F.col("_d"))]
-    for j in range(1, TERMS):
-        terms.append(terms[-1] * F.col("_d") / j)
-    boxes = boxed.groupBy(*by, "_box").agg(*[F.sum(t).alias(f"_m{j}") for j, t in enumerate(terms)])
+    boxed = boxed.withColumn("_e", F.exp(-0.5 * F.col("_d") * F.col("_d")))
+    boxes = boxed.groupBy(*by, "_box").agg(*[F.sum(F.col("_e") * F.pow("_d", F.lit(j))).alias(f"_m{j}") for j in range(TERMS)])
 
     middle = (F.col("_min") + (F.col("_box") + 0.5) * width - F.col("_g0")) / F.col("_step")
     reach = REACH * F.col("_h") / F.col("_step")
@@ -140,9 +138,9 @@ def kernel_density(long: DataFrame, by: list[str], points: int = 200, value: str
     }).where("_from <= _to")
     pairs = near.select(*by, *[f"_m{j}" for j in range(TERMS)], F.explode(F.sequence("_from", "_to")).alias("k"), middle.alias("_middle"), (F.col("_step") / F.col("_h")).alias("_scale"))
     pairs = pairs.withColumn("_u", (F.col("k") - F.col("_middle")) * F.col("_scale"))
-    series = F.col(f"_m{TERMS - 1}")
-    for j in reversed(range(TERMS - 1)):
-        series = series * F.col("_u") + F.col(f"_m{j}")
+    series = F.lit(0.0)
+    for j in reversed(range(TERMS)):
+        series = series * F.col("_u") + F.col(f"_m{j}") * (1 / math.factorial(j))
     sums = pairs.groupBy(*by, "k").agg(F.sum(F.exp(-0.5 * F.col("_u") * F.col("_u")) * series).alias("_sum"))
     grid = stats.select(*by, "_n", "_h", "_g0", "_step", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(points - 1).cast("long"))).alias("k"))
     density = F.coalesce("_sum", F.lit(0.0)) / (F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi))

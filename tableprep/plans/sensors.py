@@ -15,6 +15,7 @@ from tableprep.functions.missing import nan_to_null
 from tableprep.functions.numeric import percent_half_up
 from tableprep.operators import series
 from tableprep.operators.ranking import approx_quantiles
+from tableprep.session import materialize
 from tableprep.sources.readers import load
 from tableprep.sources.writers import write_by_entity, write_lines, write_table
 
@@ -128,9 +129,11 @@ def latitude_fill_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     Only a stretch's first and last observation can be a neighbour of a hidden one, so
     neighbours are looked up among stretches, not among readings.
     """
-    frame = latitude_frame(spark, data_dir)
-    gaps = series.gap_runs(frame, "uuid", "raw_latitude", "ts").groupBy("uuid").agg(F.round(F.avg("length")).cast("long").alias("_gap"))
-    rows = frame.select("uuid", "seq", F.col("raw_latitude").alias("truth")).join(gaps, "uuid", "left")
+    truth, seq = F.col("raw_latitude"), F.col("seq")
+    begins = truth.isNull() & (F.coalesce(F.col("prev.p"), F.lit(-1)) == seq - 1)
+    frame = materialize(latitude_frame(spark, data_dir).select("uuid", "seq", truth.alias("truth"), begins.alias("gap_begins")), "latitudes")
+    gap_length = F.count_if(F.col("truth").isNull()) / F.nullif(F.count_if("gap_begins"), F.lit(0))
+    rows = frame.join(frame.groupBy("uuid").agg(F.round(gap_length).cast("long").alias("_gap")), "uuid")
     gap = F.greatest(F.coalesce("_gap", F.lit(1)), F.lit(1))
     rows = rows.select("uuid", "seq", "truth", F.floor(F.col("seq") / gap).alias("stretch"))
     place = F.when(F.col("truth").isNotNull(), F.struct("seq", "truth"))

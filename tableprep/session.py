@@ -15,6 +15,7 @@ import tempfile
 import threading
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,13 +32,34 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder name under the checkpoint root for a job's own output."""
+def _new_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tableprep/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new, unique folder name under the checkpoint root for a job's own output.
+
+    What the job writes there lasts until the process ends, also if the session stops before.
+    """
+    path = _new_path(spark, name)
+    _keep(spark, path)
+    return path
+
+
 _scopes = threading.local()
-_kept: list[tuple[SparkSession, str]] = []
+#: File systems and folders to remove when the process ends.
+_kept: list[tuple[JavaObject, JavaObject]] = []
+
+
+def _located(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that holds ``path``, and the path as it knows it. Both outlive the session."""
+    sc = spark.sparkContext
+    location = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(sc._jsc.hadoopConfiguration()), location
+
+
+def _keep(spark: SparkSession, path: str) -> None:
+    _kept.append(_located(spark, path))
 
 
 def _scope_stack() -> list[list[str]]:
@@ -53,7 +75,7 @@ def _own(spark: SparkSession, path: str) -> None:
     if stack:
         stack[-1].append(path)
     else:
-        _kept.append((spark, path))
+        _keep(spark, path)
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -66,7 +88,7 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     when the process ends.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, name)
+    path = _new_path(spark, name)
     _own(spark, path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
@@ -74,19 +96,16 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 
 def remove_tables(spark: SparkSession, paths: list[str]) -> None:
     """Delete folders this process wrote itself (through the cluster's file system)."""
-    sc = spark.sparkContext
-    conf = sc._jsc.hadoopConfiguration()
-    for p in paths:
-        hp = sc._jvm.org.apache.hadoop.fs.Path(p)
-        hp.getFileSystem(conf).delete(hp, True)
+    for path in paths:
+        files, location = _located(spark, path)
+        files.delete(location, True)
 
 
 @atexit.register
 def _remove_kept() -> None:
     """Drop what lazy results still read from, once no more results can be asked for."""
-    for spark, path in _kept:
-        if spark.sparkContext._jsc is not None:
-            remove_tables(spark, [path])
+    for files, location in _kept:
+        files.delete(location, True)
 
 
 def staged(fn):
@@ -106,7 +125,7 @@ def staged(fn):
         try:
             out = fn(*args, **kwargs)
             spark = out.sparkSession
-            path = scratch_path(spark, "result")
+            path = _new_path(spark, "result")
             out.write.parquet(path)
         finally:
             created = stack.pop()
