@@ -6,7 +6,7 @@ without keeping the texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.llm.contamination import find_benchmark, is_contaminated
@@ -15,7 +15,7 @@ from tableprep.llm.languages import identify_language, learn_languages
 from tableprep.llm.lines import remove_repeated_lines
 from tableprep.llm.packing import pack
 from tableprep.llm.passages import remove_repeated_passages
-from tableprep.llm.quality import quality_rules
+from tableprep.llm.quality import fitted_bands, quality_rules
 from tableprep.llm.simhash import near_duplicates
 from tableprep.llm.suffixes import remove_repeated_bytes
 from tableprep.llm.tokens import token_pieces
@@ -27,9 +27,16 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def collection_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> Column:
+    """The quality rules with compression limits that fit the texts labelled as good."""
+    good = _table(spark, data_dir, "labels").where("quality = 1")
+    return quality_rules("text", fitted_bands(docs, good))
+
+
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of the quality rules for each document."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", quality_rules("text").alias("rules"))
+    docs = _table(spark, data_dir, "documents")
+    docs = docs.select("doc_id", collection_rules(spark, docs, data_dir).alias("rules"))
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return docs.select("doc_id", *[f"rules.{c}" for c in [*base, "ratio", "n_chunks", "n_bad_chunks"]])
 

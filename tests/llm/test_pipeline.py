@@ -19,6 +19,7 @@ def test_each_stage_does_its_part(spark, tmp_path):
     rows = [(i, t, "en", None, None if t is None else len(t)) for i, t in docs.items()]
     spark.createDataFrame([*rows, (None, None, None, None, None)], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([(i, 1, 0) for i in clean], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     at = spark.read.parquet(str(tmp_path / "documents.parquet"))
     kept = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
