@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.llm.contamination import find_benchmark, is_contaminated
-from tableprep.llm.jobs import pack_documents
+from tableprep.llm.jobs import collection_rules, pack_documents
 from tableprep.llm.lines import remove_repeated_lines
-from tableprep.llm.quality import quality_rules
 from tableprep.llm.simhash import drop_near_duplicates
 from tableprep.llm.tables import free_name
 from tableprep.session import materialize
@@ -20,7 +19,7 @@ from tableprep.session import materialize
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return docs.where(quality_rules("text")["kept"])
+    return docs.where(collection_rules(spark, docs, sf_dir)["kept"])
 
 
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
