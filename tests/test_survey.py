@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tableprep.functions.numeric import percent_half_up
 from tableprep.functions.recode import age_band, race_code
 from tableprep.plans import survey
+from tableprep.sources import schemas
 from tests.conftest import assert_same_rows, duck
 
 
@@ -51,6 +52,32 @@ def test_row_join_equals_plain_join(spark, sf0001):
     assert plain.select(*cols).exceptAll(split.select(*cols)).count() == 0
 
 
+def test_equal_pairs_are_joined_once_and_counted(spark):
+    # Respondents made up for the test: 2,500 people of one stratum, who gave two answers.
+    brfss = spark.createDataFrame([(1, 5, "01022019", 1.0, 1.0, 1.0, w) for w in (2.5, 7.0)], schemas.BRFSS.names)
+    nhis = spark.range(2_500).select(*[
+        F.expr(v).cast(schemas.NHIS[c].dataType).alias(c)
+        for c, v in {"PERSON_ID": "id", "HHX": "id", "AGE_P": "20", "SEX": "1", "MRACBPI2": "1", "HISPAN_I": "12", "DIBEV1": "if(id < 100, 1, 2)"}.items()
+    ])
+    found = survey.matched_answers(brfss, nhis)
+    assert sorted((r["_LLCPWT"], r["DIBEV1"], r["copies"]) for r in found.collect()) == [(2.5, 1, 100), (2.5, 2, 2_400), (7.0, 1, 100), (7.0, 2, 2_400)]
+    parts = survey.matched_answers(brfss, nhis, 1_000)
+    assert sorted(r["copies"] for r in parts.where("DIBEV1 = 2").collect()) == [400, 400, 1_000, 1_000, 1_000, 1_000]
+    assert survey.matched_pairs(brfss, nhis).count() == 5_000
+
+
+def test_round_trip_writes_every_pair_in_little_room(spark, sf0001, tmp_path):
+    pairs = spark.read.parquet(f"{sf0001}/nhis_survey.parquet")
+    for name, df in {"nhis_survey": pairs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200)))).drop("copy"), "brfss_survey": survey._tables(spark, sf0001)[0]}.items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    want = survey.survey_stratum_counts(spark, str(tmp_path)).agg(F.sum("pairs")).first()[0]
+    out = f"{tmp_path}/export"
+    assert survey.survey_export_roundtrip(spark, str(tmp_path), out).first().asDict() == {"rows_left": want, "rows_right": want, "differing_values": 0, "equal": True}
+    plain = spark.read.option("header", True).csv(out)
+    assert plain.columns == survey.EXPORT_COLUMNS and plain.count() == want
+    assert sum(f.stat().st_size for f in (tmp_path / "export").iterdir()) < want
+
+
 @pytest.mark.parametrize(("n_left", "n_right"), [(20_000, 300), (300, 20_000), (2_500, 2_500), (1, 6_000_000)])
 def test_split_join_spreads_hot_key(spark, n_left, n_right):
     from tableprep.operators.joins import split_skewed_join
