@@ -16,6 +16,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableprep.operators.ranking import exact_quantiles
+from tableprep.session import materialize
+
 
 class Band(NamedTuple):
     """Texts of at least ``min_bytes`` should compress to between ``low`` and ``high`` of their size."""
@@ -150,28 +153,27 @@ def fitted_bands(
     id_col: str = "doc_id",
     text_col: str = "text",
     bands: Sequence[Band] = BANDS,
-    max_texts: int = 20_000,
     rare: float = 0.001,
     margin: float = 0.02,
     least: int = 30,
 ) -> tuple[Band, ...]:
     """``bands`` with lower limits raised to just under the ratios of a collection's clean texts.
 
-    ``clean`` names such texts by ``id_col``; about ``max_texts`` of them are read, chosen by a
-    hash of their ids. Each limit lies ``margin`` of its value under what all but ``rare`` of
-    the texts of its length reach. Texts that fail the base rule don't count. A length with
-    fewer than ``least`` clean texts keeps its limit, and no limit is ever lowered.
+    ``clean`` names such texts by ``id_col``, and each of them is measured. Each limit lies
+    ``margin`` of its value under what all but ``rare`` of the texts of its length reach. Texts
+    that fail the base rule don't count. A length with fewer than ``least`` clean texts keeps
+    its limit, and no limit is ever lowered.
     """
     chosen = clean.select(id_col).where(F.col(id_col).isNotNull()).distinct()
-    share = max_texts / max(1, chosen.count())
-    chosen = chosen.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < F.lit(share * (1 << 30)))
     size = F.octet_length(text_col)
     step = F.array_max(F.filter(F.lit([b.min_bytes for b in bands]), lambda m: m <= size))
-    measured = docs.join(F.broadcast(chosen), id_col, "left_semi").select(
+    rules = docs.join(chosen, id_col, "left_semi").select(
         step.alias("step"), (size / F.char_length(text_col)).alias("width"), quality_rules(text_col, bands=()).alias("rules")
     )
-    lowest = measured.where("step IS NOT NULL AND NOT rules.base_failed").groupBy("step").agg(
-        F.count("*").alias("n"), F.percentile_approx(F.col("rules.ratio") * F.col("width"), rare, 10_000).alias("ratio")
-    )
-    found = {r.step: r.ratio * (1 - margin) for r in lowest.collect() if r.n >= least}
+    counted = rules.where("step IS NOT NULL AND NOT rules.base_failed")
+    measured = materialize(counted.select("step", (F.col("rules.ratio") * F.col("width")).alias("ratio")), "ratios")
+    limits = exact_quantiles(measured, "ratio", {"limit": rare}, by=["step"]).where(F.col("n") >= least)
+    # A quantile can lie between two texts; the lower one counts.
+    lowest = measured.join(F.broadcast(limits), "step").where("ratio <= limit").groupBy("step").agg(F.max("ratio").alias("ratio"))
+    found = {r.step: r.ratio * (1 - margin) for r in lowest.collect()}
     return tuple(b._replace(low=min(b.high, max(b.low, found.get(b.min_bytes, 0.0)))) for b in bands)

@@ -66,6 +66,17 @@ def test_junk_that_repeats_no_word_runs(spark):
     assert {k for k, r in got.items() if r.kept} == {"prose", "cyrillic"}
 
 
+def test_limits_fit_every_clean_text(spark):
+    # Texts of random digits made up for the test; in two of them, words come from fewer digits.
+    word = "if(id IN (4, 16), lpad(bin(abs(hash(id, i)) % 256), 8, '0'), hex(hash(id, i)))"
+    clean = spark.range(25_000).selectExpr("id AS doc_id", f"concat_ws(' ', transform(sequence(1, 70), i -> {word})) AS text")
+    ratios = clean.where("doc_id IN (4, 16)").select(quality_rules("text").alias("r")).collect()
+    bands = {b.min_bytes: b.low for b in fitted_bands(clean, clean, bands=[Band(512, 0.0, 1.0)], rare=0.0, margin=0.0)}
+    assert bands == {512: min(r.r.ratio for r in ratios)}
+    second = fitted_bands(clean, clean, bands=[Band(512, 0.0, 1.0)], rare=1.5 / 25_000, margin=0.0)
+    assert second[0].low == max(r.r.ratio for r in ratios)
+
+
 def test_verdict_equals_a_plain_reading_of_the_bands(spark):
     # Words made up for the test; the fewer there are to choose from, the further a text compresses.
     rng = random.Random(7)
