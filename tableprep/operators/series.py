@@ -18,10 +18,19 @@ The result is exact and the largest sort any task does is one segment.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _PART = "_segment"
+#: Rows that a task should sort. There are more tasks for more rows, so each needs no more memory.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(df: DataFrame) -> int:
+    """How many tasks should share the rows of ``df``, which are counted for that."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, ceil(df.count() / ROWS_PER_TASK))
 
 
 def _obs(value: str, index: str, order: str) -> Column:
@@ -49,11 +58,11 @@ def fill_frame(df: DataFrame, key: str, order: str, value: str, segment: Column
     Windows run within a key's calendar days, so a key with a third of all rows is spread
     over many tasks. ``segment`` replaces the day by any expression whose text never falls as
     ``order`` rises. It depends on nothing but the row, so one shuffle serves both the rows
-    and their summaries.
+    and their summaries. ``df`` is counted when this is called, to size the tasks.
     """
     seg = [key, _PART]
     part = F.to_date(order) if segment is None else segment
-    ranged = df.withColumn(_PART, F.coalesce(part.cast("string"), F.lit(""))).repartition(*seg).dropDuplicates([*seg, order])
+    ranged = df.withColumn(_PART, F.coalesce(part.cast("string"), F.lit(""))).repartition(tasks_for(df), *seg).dropDuplicates([*seg, order])
     up = Window.partitionBy(*seg).orderBy(order)
     down = Window.partitionBy(*seg).orderBy(F.col(order).desc())
     before = Window.unboundedPreceding

@@ -47,6 +47,13 @@ def _series(spark, lats, segment):
     return series.fill_frame(df, "uuid", "ts", "lat", F.expr(SEGMENTS[segment]))
 
 
+def test_long_tables_are_filled_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(series, "ROWS_PER_TASK", 10)
+    frame = _series(spark, [float(i) for i in range(299)], "minute")
+    assert frame.rdd.getNumPartitions() == 30
+    assert frame.count() == 299
+
+
 @pytest.mark.parametrize("segment", ["all", "hour", "minute", "day"])
 def test_interpolation_small_case_across_segments(spark, segment):
     lats = [None, 1.0, None, None, 4.0, None]
