@@ -136,6 +136,7 @@ def latitude_fill_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = frame.join(frame.groupBy("uuid").agg(F.round(gap_length).cast("long").alias("_gap")), "uuid")
     gap = F.greatest(F.coalesce("_gap", F.lit(1)), F.lit(1))
     rows = rows.select("uuid", "seq", "truth", F.floor(F.col("seq") / gap).alias("stretch"))
+    rows = rows.repartition(series.tasks_for(frame), "uuid", "stretch")
     place = F.when(F.col("truth").isNotNull(), F.struct("seq", "truth"))
     ends = rows.groupBy("uuid", "stretch").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     views = ends.select("*", F.explode(F.lit([0, 1])).alias("hidden")).where(F.col("first").isNotNull())
@@ -145,7 +146,7 @@ def latitude_fill_choice(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("stretch") % 2 != F.col("hidden"), F.struct("first", "last")).alias("shown"),
     )
     thousands = F.lpad(F.floor(F.col("stretch") / 1000).cast("string"), 19, "0")
-    shown = series.fill_frame(views, "view", "stretch", "shown", thousands).where(F.col("stretch") % 2 == F.col("hidden"))
+    shown = series.fill_frame(materialize(views, "stretches"), "view", "stretch", "shown", thousands).where(F.col("stretch") % 2 == F.col("hidden"))
     neighbours = shown.select("uuid", "stretch", F.col("prev.v.last").alias("before"), F.col("next.v.first").alias("after"))
     pairs = rows.join(neighbours, ["uuid", "stretch"], "left")
     judged = F.col("truth").isNotNull() & F.col("before").isNotNull() & F.col("after").isNotNull()
