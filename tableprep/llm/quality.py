@@ -159,19 +159,20 @@ def fitted_bands(
 ) -> tuple[Band, ...]:
     """``bands`` with lower limits raised to just under the ratios of a collection's clean texts.
 
-    ``clean`` names such texts by ``id_col``, and each of them is measured. Each limit lies
+    ``clean`` names such texts by ``id_col``, and each of them counts. Each limit lies
     ``margin`` of its value under what all but ``rare`` of the texts of its length reach. Texts
     that fail the base rule don't count. A length with fewer than ``least`` clean texts keeps
     its limit, and no limit is ever lowered.
     """
-    chosen = clean.select(id_col).where(F.col(id_col).isNotNull()).distinct()
+    chosen = clean.select(F.col(id_col).alias("id")).where("id IS NOT NULL").distinct()
     size = F.octet_length(text_col)
     step = F.array_max(F.filter(F.lit([b.min_bytes for b in bands]), lambda m: m <= size))
-    rules = docs.join(chosen, id_col, "left_semi").select(
-        step.alias("step"), (size / F.char_length(text_col)).alias("width"), quality_rules(text_col, bands=()).alias("rules")
+    rules = docs.where(step.isNotNull()).select(
+        F.col(id_col).alias("id"), step.alias("step"), (size / F.char_length(text_col)).alias("width"), quality_rules(text_col, bands=()).alias("rules")
     )
-    counted = rules.where("step IS NOT NULL AND NOT rules.base_failed")
-    measured = materialize(counted.select("step", (F.col("rules.ratio") * F.col("width")).alias("ratio")), "ratios")
+    # Texts are measured where they are read, so that the join moves a few numbers for each and no text.
+    ratio = F.when(~F.col("rules.base_failed"), F.col("rules.ratio") * F.col("width"))
+    measured = materialize(rules.select("id", "step", ratio.alias("ratio")).join(chosen, "id").select("step", "ratio"), "ratios")
     limits = exact_quantiles(measured, "ratio", {"limit": rare}, by=["step"]).where(F.col("n") >= least)
     # A quantile can lie between two texts; the lower one counts.
     lowest = measured.join(F.broadcast(limits), "step").where("ratio <= limit").groupBy("step").agg(F.max("ratio").alias("ratio"))

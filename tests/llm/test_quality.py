@@ -8,6 +8,7 @@ from collections import Counter
 import zstandard
 
 from tableprep.llm.quality import BANDS, Band, fitted_bands, quality_rules
+from tableprep.session import materialize
 from tests.llm.made_texts import SCHEMA, random_documents
 
 
@@ -77,6 +78,28 @@ def test_limits_fit_every_clean_text(spark):
     assert second[0].low == max(r.r.ratio for r in ratios)
 
 
+def test_fitting_limits_shuffles_no_text(spark, monkeypatch, capsys):
+    plans = []
+
+    def noted(df, name):
+        if name == "ratios":
+            df.explain("formatted")
+            plans.append(capsys.readouterr().out)
+        return materialize(df, name)
+
+    monkeypatch.setattr("tableprep.llm.quality.materialize", noted)
+    docs = materialize(spark.range(40).selectExpr("id AS doc_id", "repeat(concat(id, ' words '), 60) AS text"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        fitted_bands(docs, docs)
+    finally:
+        spark.conf.set(threshold, before)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans[0])
+    assert moved and not any("text#" in columns for columns in moved)
+
+
 def test_verdict_equals_a_plain_reading_of_the_bands(spark):
     # Words made up for the test; the fewer there are to choose from, the further a text compresses.
     rng = random.Random(7)
