@@ -28,6 +28,10 @@ POSITION_BITS = 32
 #: compress best if what differs from row to row is together.
 HASHES = "hash long, place long, row long"
 
+#: Strings at successive positions from ``start``: a hash of each and 31 bits of a second one,
+#: which is -1 - second if the string is known to repeat. Equal strings have an equal ``meet``.
+RUNS = "meet long, row long, start long, hashes array<long>, seconds array<int>"
+
 
 def scramble(x: np.ndarray) -> np.ndarray:
     """Spread unsigned 64-bit numbers evenly; different numbers stay different."""
@@ -117,6 +121,28 @@ def with_second_hash(positions: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(POSITION_BITS + 1) << np.uint64(POSITION_BITS)).astype(np.int64) | positions
 
 
+def _gathered(found: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """The texts in ``found`` in lists of about BATCH hashes; the last one can be empty."""
+    held, size = [], 0
+    for one in found:
+        held.append(one)
+        size += len(one[1])
+        if size >= BATCH:
+            yield held
+            held, size = [], 0
+    yield held
+
+
+def _repeats(key: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs of hashes occur earlier in the arrays, and which occur anywhere else in them."""
+    order = np.lexsort((second, key)) if second.any() else np.argsort(key, kind="stable")
+    later = np.zeros(len(key), dtype=bool)
+    later[order[1:]] = (key[order[1:]] == key[order[:-1]]) & (second[order[1:]] == second[order[:-1]])
+    known = later.copy()
+    known[order[:-1]] |= later[order[1:]]
+    return later, known
+
+
 def hash_batches(found: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """Batches of HASHES from (row, positions, hashes) of each text.
 
@@ -126,31 +152,52 @@ def hash_batches(found: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> Iterato
     sends few rows for it.
     """
 
-    def batch() -> pa.RecordBatch:
+    def batch(held: list[tuple]) -> pa.RecordBatch:
         sizes = [len(p) for _, p, _ in held]
         row = np.repeat(np.array([r for r, _, _ in held], dtype=np.int64), sizes)
         position = np.concatenate([p for _, p, _ in held]) if held else np.empty(0, np.int64)
         key = np.concatenate([h for _, _, h in held]) if held else np.empty(0, np.uint64)
         second, position = position >> POSITION_BITS, position & ((1 << POSITION_BITS) - 1)
-        order = np.lexsort((second, key)) if second.any() else np.argsort(key, kind="stable")
-        later = np.zeros(len(key), dtype=bool)
-        later[order[1:]] = (key[order[1:]] == key[order[:-1]]) & (second[order[1:]] == second[order[:-1]])
-        known = later.copy()
-        known[order[:-1]] |= later[order[1:]]
+        later, known = _repeats(key, second)
         own = scramble(scramble(row.view(np.uint64)) + position.astype(np.uint64))
         key = np.where(later, own, key).view(np.int64)
         place = np.where(later, 0, second) << POSITION_BITS | position
         place = np.where(known, -1 - place, place)
         return pa.RecordBatch.from_arrays([pa.array(x) for x in (key, place, row)], ["hash", "place", "row"])
 
-    held, size = [], 0
-    for one in found:
-        held.append(one)
-        size += len(one[1])
-        if size >= BATCH:
-            yield batch()
-            held, size = [], 0
-    yield batch()
+    for held in _gathered(found):
+        yield batch(held)
+
+
+def run_batches(found: Iterable[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Batches of RUNS from (row, positions, meeting places, hashes, second hashes) of each text.
+
+    Strings that are equal must have the same meeting place, a hash of something in them.
+    Neighbours that share theirs travel as one run, so a string takes little more room than its
+    hashes. Strings that a batch holds twice are treated as in :func:`hash_batches`.
+    """
+
+    def batch(held: list[tuple]) -> pa.RecordBatch:
+        row = np.repeat(np.array([r for r, *_ in held], dtype=np.int64), [len(one[1]) for one in held])
+        position, meet, key, second = (np.concatenate([one[i] for one in held]) if held else np.empty(0, np.uint64) for i in range(1, 5))
+        position, second = position.astype(np.int64), (second >> np.uint64(33)).astype(np.int32)
+        later, known = _repeats(key, second)
+        breaks = (np.diff(row) != 0) | (np.diff(position) != 1) | (np.diff(later.view(np.int8)) != 0) | (~later[1:] & (meet[1:] != meet[:-1]))
+        first = np.concatenate(([0], np.flatnonzero(breaks) + 1)) if len(row) else np.empty(0, np.int64)
+        own = scramble(scramble(row[first].view(np.uint64)) + position[first].astype(np.uint64))
+        ends = pa.array(np.append(first, len(row)), pa.int32())
+        second = np.where(later, 0, second)
+        columns = [
+            pa.array(np.where(later[first], own, meet[first]).view(np.int64)),
+            pa.array(row[first]),
+            pa.array(position[first]),
+            pa.ListArray.from_arrays(ends, pa.array(np.where(later, np.uint64(0), key).view(np.int64))),
+            pa.ListArray.from_arrays(ends, pa.array(np.where(known, -1 - second, second).astype(np.int32))),
+        ]
+        return pa.RecordBatch.from_arrays(columns, ["meet", "row", "start", "hashes", "seconds"])
+
+    for held in _gathered(found):
+        yield batch(held)
 
 
 def repeated_positions(hashes: DataFrame) -> DataFrame:
@@ -161,3 +208,18 @@ def repeated_positions(hashes: DataFrame) -> DataFrame:
     often = F.count("*").over(Window.partitionBy("hash", "second")) > 1
     position = F.col("place").bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int")
     return split.withColumn("often", often).where("known or often").groupBy("row").agg(F.collect_list(position).alias("positions"))
+
+
+def repeated_in_runs(runs: DataFrame) -> DataFrame:
+    """(row, positions): the places of each text whose string occurs anywhere else.
+
+    Runs are shuffled as they are. Equal strings meet by ``meet``, so they can be taken apart after that.
+    """
+    both = F.posexplode(F.arrays_zip("hashes", "seconds")).alias("i", "one")
+    split = runs.repartition("meet").select("meet", "row", "start", both)
+    known = F.col("one.seconds") < 0
+    second = F.when(known, -1 - F.col("one.seconds")).otherwise(F.col("one.seconds"))
+    position = (F.col("start") + F.col("i")).cast("int")
+    split = split.select("meet", "row", position.alias("position"), known.alias("known"), F.col("one.hashes").alias("hash"), second.alias("second"))
+    often = F.count("*").over(Window.partitionBy("meet", "hash", "second")) > 1
+    return split.withColumn("often", often).where("known or often").groupBy("row").agg(F.collect_list("position").alias("positions"))

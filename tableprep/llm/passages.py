@@ -4,7 +4,8 @@ Hashing the words at every position would shuffle the whole collection many time
 Positions in a difference cover are enough: for any two positions there is a shift, smaller
 than the period, that takes both into the cover. So if a long passage occurs twice, both
 copies have an anchor at the same distance from their start. Only around anchors that
-repeat is the text then compared at full length.
+repeat is the text then compared at full length. Windows are sent to where the smallest hash
+of their pieces leads: neighbours mostly share it and travel together.
 """
 
 from __future__ import annotations
@@ -19,14 +20,16 @@ from pyspark.sql import functions as F
 from tableprep.llm.anchors import (
     BASE,
     HASHES,
+    RUNS,
     SECOND_BASE,
     hash_batches,
     keyed_texts,
     packed_texts,
     range_hashes,
+    repeated_in_runs,
     repeated_positions,
+    run_batches,
     unpack,
-    with_second_hash,
 )
 
 #: Difference covers by period: every difference modulo the period lies between two members.
@@ -104,9 +107,11 @@ def remove_repeated_passages(
                 for row, text, positions in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), batch.column(3), strict=True):
                     words = Words(unpack(text))
                     at = np.flatnonzero(covered(positions.values.to_numpy(), period - 1, 1, words.n - window + 1))
-                    yield row, with_second_hash(at, words.hashes(at, window, SECOND_BASE)), words.hashes(at, window)
+                    pieces = words.hashes(np.arange(words.n - anchor + 1), anchor)
+                    meet = np.lib.stride_tricks.sliding_window_view(pieces, period).min(axis=1)[at]
+                    yield row, at, meet, words.hashes(at, window), words.hashes(at, window, SECOND_BASE)
 
-        return hash_batches(found())
+        return run_batches(found())
 
     id_type = docs.schema[id_col].dataType.simpleString()
 
@@ -124,5 +129,5 @@ def remove_repeated_passages(
             yield pa.RecordBatch.from_arrays(columns, [id_col, "n_words", "n_removed", "kept"])
 
     likely = repeated_positions(texts.select("row", "text").mapInArrow(anchors, HASHES))
-    repeated = repeated_positions(packed.join(likely, "row").mapInArrow(windows, HASHES))
+    repeated = repeated_in_runs(packed.join(likely, "row").mapInArrow(windows, RUNS))
     return packed.join(repeated, "row", "left").mapInArrow(remove, f"`{id_col}` {id_type}, n_words long, n_removed long, kept string")
