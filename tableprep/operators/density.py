@@ -4,10 +4,11 @@ A point is *core* when at least ``min_samples`` points (itself and its copies in
 within distance ``eps``. Core points within ``eps`` of each other share a cluster; a
 non-core point within ``eps`` of a core point is a border point; everything else is noise.
 
-Comparing points pair by pair is quadratic, so occupied cells of a grid are compared instead:
+Identical points are first collapsed into one weighted *location*. To find what lies around
+each location, bounded blocks of them meet in memory, where groups of close ones are compared
+first. Clusters only need to know which cells of a grid are linked:
 
-* identical points are first collapsed into one weighted *location*;
-* each cell meets the occupied cells around it. The extents of their locations show whether
+* each occupied cell meets the occupied cells around it. The extents of their locations show whether
   all of one lie within ``eps`` of all of the other, or none do;
 * of the cells left undecided, small ones are compared location by location. If a pair of
   cells would take more than ``PAIR_WORK`` comparisons, both are halved along every axis,
@@ -23,13 +24,17 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Iterator
+from math import ceil
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.operators.components import connected_components
 from tableprep.operators.ranking import with_positions
+from tableprep.operators.reach import reached
 from tableprep.session import materialize, staged
 
 _TOL = 1e-9
@@ -37,6 +42,8 @@ _TOL = 1e-9
 PAIR_WORK = 16_384
 #: Comparisons that one task should make.
 TASK_WORK = 1_000_000
+#: Locations that are compared in memory with as many others.
+BLOCK = 125_000
 #: Cells are halved at most this often. What is left then lies within a billionth of eps.
 MAX_LEVEL = 30
 
@@ -62,10 +69,10 @@ class Grid:
         return [F.floor(F.col(x) / (self.side / 2**level)).cast("long").alias(c) for x, c in zip(self.x, self.names(prefix))]
 
     def extents(self, locations: DataFrame, prefix: str, level: int) -> DataFrame:
-        """Occupied cells with their locations' number, extent, summed weight and smallest label."""
+        """Occupied cells with their locations' number and extent."""
         edges = [f(x).alias(f"{prefix}_{n}{i}") for i, x in enumerate(self.x) for n, f in (("lo", F.min), ("hi", F.max))]
         return locations.groupBy("combo", *self.cells(prefix, level)).agg(
-            *edges, F.count(F.lit(1)).alias(f"{prefix}_n"), F.sum("w").alias(f"{prefix}_w"), F.min("lab").alias(f"{prefix}_lab")
+            *edges, F.count(F.lit(1)).alias(f"{prefix}_n")
         )
 
     def apart(self, far: bool) -> Column:
@@ -123,32 +130,32 @@ def _root(cell: str, level: int) -> Column:
     return F.shiftright(cell, level)
 
 
-def _passes(probes: DataFrame, targets: DataFrame, grid: Grid, one_witness: bool = False) -> Iterator[Pass]:
-    """Compare the cells of ``probes`` with those of ``targets``, from coarse to fine.
+def _passes(locations: DataFrame, grid: Grid) -> Iterator[Pass]:
+    """Compare the cells of ``locations`` with each other, from coarse to fine.
 
-    With ``one_witness``, different coarsest cells meet once, not in both orders, and are
-    not followed further when some of their parts are known to be within eps.
+    Different coarsest cells meet once, not in both orders, and are not followed further when
+    some of their parts are known to be within eps.
     """
     a, b = grid.names("a"), grid.names("b")
-    offsets = [o for o in grid.offsets if not one_witness or o > (0,) * grid.dims]
+    offsets = [o for o in grid.offsets if o > (0,) * grid.dims]
     around = F.explode(F.array(*[F.array(*[F.lit(k) for k in o]) for o in offsets]))
-    pairs = grid.extents(probes, "a", 0).withColumn("offset", around)
+    pairs = grid.extents(locations, "a", 0).withColumn("offset", around)
     pairs = pairs.withColumns({t: F.col(c) + F.col("offset")[i] for i, (c, t) in enumerate(zip(a, b))}).drop("offset")
-    pairs = pairs.join(grid.extents(targets, "b", 0), ["combo", *b])
+    pairs = pairs.join(grid.extents(locations, "b", 0), ["combo", *b])
     for level in itertools.count():
         work = F.col("a_n") * F.col("b_n")
         split = (work > PAIR_WORK) & F.lit(level < MAX_LEVEL)
         fate = F.when(grid.apart(far=True) <= (grid.eps * (1 - _TOL)) ** 2, "within").when(split, "split").otherwise("compare")
         near = pairs.where(grid.apart(far=False) <= (grid.eps * (1 + _TOL)) ** 2)
-        edges = [f"b_{n}{i}" for i in range(grid.dims) for n in ("lo", "hi")] if one_witness else []
-        near = materialize(near.select("combo", *a, *b, "b_w", "b_lab", *edges, work.alias("work"), fate.alias("fate")), "density")
+        edges = [f"b_{n}{i}" for i in range(grid.dims) for n in ("lo", "hi")]
+        near = materialize(near.select("combo", *a, *b, *edges, work.alias("work"), fate.alias("fate")), "density")
         within, rest = near.where("fate = 'within'"), near.where("fate != 'within'")
-        if one_witness and not level:
-            near = materialize(_searched(rest, targets, grid), "density")
+        if not level:
+            near = materialize(_searched(rest, locations, grid), "density")
             within = within.select("combo", *a, *b).unionByName(near.where("fate = 'within'").select("combo", *a, *b))
             rest = near.where("fate != 'within'")
         todo = dict(near.groupBy("fate").agg(F.sum("work")).collect())  # three rows at most
-        if one_witness and level and "within" in todo:
+        if level and "within" in todo:
             roots = [_root(c, level).alias(f"r_{c}") for c in (*a, *b)]
             known = within.select("combo", *roots).distinct()
             same = [rest["combo"] == known["combo"], *[_root(c, level) == known[f"r_{c}"] for c in (*a, *b)]]
@@ -157,47 +164,80 @@ def _passes(probes: DataFrame, targets: DataFrame, grid: Grid, one_witness: bool
         if "split" not in todo:
             return
         pairs = rest.where("fate = 'split'").select("combo", *a, *b)
-        for prefix, locations in (("a", probes), ("b", targets)):
+        for prefix in ("a", "b"):
             cells = grid.names(prefix)
             parts = grid.extents(locations, prefix, level + 1).withColumns({f"up_{c}": _root(c, 1) for c in cells})
             pairs = pairs.withColumnsRenamed({c: f"up_{c}" for c in cells}).join(parts, ["combo", *[f"up_{c}" for c in cells]])
             pairs = pairs.drop(*[f"up_{c}" for c in cells])
 
 
-def _close_locations(found: Pass, probes: DataFrame, targets: DataFrame, grid: Grid) -> DataFrame:
-    """(combo, x*, t*, w, lab): probes (x*) and targets (t*) of undecided cells within eps."""
+def _close_locations(found: Pass, locations: DataFrame, grid: Grid) -> DataFrame:
+    """(combo, x*, t*): locations (x*) and (t*) of undecided cells within eps."""
     a, b = grid.names("a"), grid.names("b")
-    ours = probes.select("combo", *grid.x, *grid.cells("a", found.level))
-    theirs = targets.select(
-        "combo", *grid.cells("b", found.level), *[F.col(x).alias(t) for x, t in zip(grid.x, grid.names("t"))], "w", "lab"
+    ours = locations.select("combo", *grid.x, *grid.cells("a", found.level))
+    theirs = locations.select(
+        "combo", *grid.cells("b", found.level), *[F.col(x).alias(t) for x, t in zip(grid.x, grid.names("t"))]
     )
     gap = sum(((F.col(x) - F.col(t)) ** 2 for x, t in zip(grid.x, grid.names("t"))), F.lit(0.0))
     # Few bytes but much work: the number of tasks follows the comparisons to be made.
     met = found.undecided.select("combo", *a, *b).join(ours, ["combo", *a]).repartition(found.tasks, "combo", *b)
-    return met.join(theirs.hint("shuffle_hash"), ["combo", *b]).where(gap <= grid.eps**2).select("combo", *grid.x, *grid.names("t"), "w", "lab")
+    return met.join(theirs.hint("shuffle_hash"), ["combo", *b]).where(gap <= grid.eps**2).select("combo", *grid.x, *grid.names("t"))
 
 
-def within_reach(probes: DataFrame, targets: DataFrame, grid: Grid) -> DataFrame:
-    """(combo, x*, w, lab): for each probe with targets within eps, their summed weight and
-    smallest label. Both tables hold distinct locations (combo, x*, w, lab)."""
-    a, found = grid.names("a"), []
-    for step in _passes(probes, targets, grid):
-        whole = step.within.groupBy("combo", *a).agg(F.sum("b_w").alias("w"), F.min("b_lab").alias("lab"))
-        found.append(probes.select("combo", *grid.x, *grid.cells("a", step.level)).join(whole, ["combo", *a]).drop(*a))
-        found.append(_close_locations(step, probes, targets, grid).select("combo", *grid.x, "w", "lab"))
-    rows = found[0]
-    for more in found[1:]:
-        rows = rows.unionByName(more)
-    return rows.groupBy("combo", *grid.x).agg(F.sum("w").alias("w"), F.min("lab").alias("lab"))
+def _blocks(locations: DataFrame, grid: Grid, value: str) -> tuple[DataFrame, int]:
+    """Rows of about ``BLOCK`` neighbouring locations of a combo, an array for each coordinate and
+    one for ``value``, with their extent (lo*, hi*). Also returns the number of ranges cut."""
+    ranges = max(1, ceil(locations.count() / BLOCK))
+    dealt = locations.repartitionByRange(ranges, "combo", *grid.x).withColumn("block", F.spark_partition_id())
+    edges = [f(x).alias(f"{n}{i}") for i, x in enumerate(grid.x) for n, f in (("lo", F.min), ("hi", F.max))]
+    rows = dealt.groupBy("combo", "block").agg(F.collect_list(F.struct(*grid.x, F.col(value).alias("value"))).alias("all"), *edges)
+    return materialize(rows.withColumns({c: F.col(f"all.{c}") for c in (*grid.x, "value")}).drop("all"), "density"), ranges
+
+
+def within_reach(probes: DataFrame, targets: DataFrame, grid: Grid, value: str = "w") -> DataFrame:
+    """(combo, x*, value): for each probe with targets within eps, their summed weight ``w`` or
+    smallest label ``lab``. Both tables hold distinct locations (combo, x*, w, lab).
+
+    Locations travel in blocks, and only whole blocks are copied for each other. So what is
+    shuffled doesn't grow with the number of neighbours.
+    """
+    x, t, eps, smallest = grid.x, grid.names("t"), grid.eps, value == "lab"
+    ours, ranges = _blocks(probes, grid, value)
+    theirs, _ = _blocks(targets, grid, value)
+    places = ours.select("combo", "block", *[F.col(f"{n}{i}").alias(f"a_{n}{i}") for i in range(grid.dims) for n in ("lo", "hi")])
+    theirs = theirs.withColumnsRenamed({f"{n}{i}": f"b_{n}{i}" for i in range(grid.dims) for n in ("lo", "hi")}).drop("block")
+    near = theirs.join(F.broadcast(places), "combo").where(grid.apart(far=False) <= (eps * (1 + _TOL)) ** 2)
+    near = near.select("combo", "block", *[F.col(c).alias(n) for c, n in zip(x, t)], "value")
+    # Few bytes but much work: a task for each block, or nearly so.
+    tasks = 2 * (ranges + ours.select("combo").distinct().count())
+    met = ours.select("combo", "block", *x).repartition(tasks, "combo", "block").join(
+        near.repartition(tasks, "combo", "block"), ["combo", "block"]
+    )
+
+    def compared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = {}
+        for frame in frames:
+            for row in frame.to_dict("records"):
+                block = row["combo"], row["block"]
+                points = np.column_stack([row[c] for c in x])
+                values = reached(points, np.column_stack([row[c] for c in t]), row["value"], eps, smallest)
+                before = found.get(block, (points, None))[1]
+                found[block] = points, values if before is None else (np.minimum if smallest else np.add)(before, values)
+        for (combo, _), (points, values) in found.items():
+            some = np.isfinite(values) if smallest else values > 0
+            yield pd.DataFrame({"combo": combo, **dict(zip(x, points[some].T)), value: values[some].astype("int64")})
+
+    rows = met.mapInPandas(compared, f"combo string, {', '.join(f'{c} double' for c in x)}, {value} long")
+    return rows.groupBy("combo", *x).agg((F.min if smallest else F.sum)(value).alias(value))
 
 
 def _linked_cells(core: DataFrame, grid: Grid) -> DataFrame:
     """(combo, a*, b*): different cells with locations of ``core`` within eps of each other."""
     a, b = grid.names("a"), grid.names("b")
     rows = None
-    for step in _passes(core, core, grid, one_witness=True):
+    for step in _passes(core, grid):
         whole = step.within.select("combo", *[_root(c, step.level).alias(c) for c in (*a, *b)])
-        close = _close_locations(step, core, core, grid)
+        close = _close_locations(step, core, grid)
         other = close.select("combo", *grid.cells("a"), *[F.col(t).alias(x) for t, x in zip(grid.names("t"), grid.x)])
         found = whole.unionByName(other.select("combo", *a, *grid.cells("b")))
         rows = found if rows is None else rows.unionByName(found)
@@ -253,8 +293,8 @@ def noise_points(counted: DataFrame, eps: float, dims: int) -> DataFrame:
     """Points that are not core and have no core point within eps."""
     grid = Grid(dims, eps)
     others = counted.where(~F.col("core"))
-    reached = within_reach(_locations(others, grid), _locations(counted.where("core"), grid), grid)
-    return others.join(reached, ["combo", *grid.x], "left_anti")
+    near_core = within_reach(_locations(others, grid), _locations(counted.where("core"), grid), grid)
+    return others.join(near_core, ["combo", *grid.x], "left_anti")
 
 
 @staged
@@ -282,8 +322,8 @@ def cluster_labels(counted: DataFrame, eps: float, dims: int) -> DataFrame:
     clusters = nodes.join(found, ["combo", "node"]).join(numbered, ["combo", "component"]).select("combo", *a, "cluster")
     in_cells = core.select("combo", *grid.x, "w", *grid.cells("a"))
     labelled = materialize(in_cells.join(clusters, ["combo", *a]).select("combo", *grid.x, "w", F.col("cluster").alias("lab")), "density")
-    border = within_reach(_locations(counted.where(~F.col("core")), grid), labelled, grid)
-    labels = labelled.unionByName(border).select("combo", *grid.x, F.col("lab").cast("int").alias("label"))
+    border = within_reach(_locations(counted.where(~F.col("core")), grid), labelled, grid, "lab")
+    labels = labelled.drop("w").unionByName(border).select("combo", *grid.x, F.col("lab").cast("int").alias("label"))
     return counted.select("combo", "id", *grid.x).join(labels, ["combo", *grid.x], "left").select(
         "combo", "id", F.coalesce("label", F.lit(-1)).alias("label")
     )

@@ -107,6 +107,29 @@ def test_crowded_cells_are_split(spark, monkeypatch):
     assert labels == {k: v[2] for k, v in want.items()}
 
 
+def test_blocks_of_locations_meet(spark, monkeypatch):
+    """Many small blocks give the same counts and labels as all pairs, also at exactly eps."""
+    monkeypatch.setattr(density, "BLOCK", 40)
+    rng = np.random.default_rng(7)
+    spots = np.concatenate([rng.integers(-6, 7, (150, 3)) * 0.25, rng.normal(0, 2.0, (80, 3)), [[900.0, 0.0, 0.0]]])
+    rows = [(c, i, [float(v) for v in x]) for c in ("a", "b") for i, x in enumerate(spots)]
+    pts = spark.createDataFrame(rows, "combo string, id long, x array<double>")
+    want = _brute(pts.toPandas(), 0.75, 4)
+    counted = density.neighbour_counts(pts, 0.75, 4, 3)
+    assert {(r["combo"], r["id"]): (r["neighbours"], r["core"]) for r in counted.collect()} == {k: v[:2] for k, v in want.items()}
+    labels = {(r["combo"], r["id"]): r["label"] for r in density.cluster_labels(counted, 0.75, 3).collect()}
+    assert labels == {k: v[2] for k, v in want.items()}
+
+
+def test_locations_travel_in_blocks(spark):
+    """However many neighbours locations have, few rows are sent to be compared."""
+    x = np.random.default_rng(1).normal(size=(3000, 2))
+    places = spark.createDataFrame(pd.DataFrame({"combo": "c", "x0": x[:, 0], "x1": x[:, 1], "w": 1, "lab": range(3000)}))
+    blocks, ranges = density._blocks(places, density.Grid(2, 0.8), "w")
+    assert (blocks.count(), ranges) == (1, 1)
+    assert blocks.select(F.size("x0")).first()[0] == 3000
+
+
 def test_outlier_study_consistent(spark, sf001):
     study = books.book_outlier_study(spark, sf001)
     pairs = books.book_density_noise_pairs(spark, sf001).groupBy("id").count()
