@@ -44,6 +44,10 @@ PAIR_WORK = 16_384
 TASK_WORK = 1_000_000
 #: Locations that are compared in memory with as many others.
 BLOCK = 125_000
+#: With more blocks than this, blocks grow instead, as each is copied for all others of its combo,
+MOST_BLOCKS = 40
+#: but only up to this many locations, a few dozen megabytes.
+LARGEST_BLOCK = 1_000_000
 #: Cells are halved at most this often. What is left then lies within a billionth of eps.
 MAX_LEVEL = 30
 
@@ -185,9 +189,10 @@ def _close_locations(found: Pass, locations: DataFrame, grid: Grid) -> DataFrame
 
 
 def _blocks(locations: DataFrame, grid: Grid, value: str) -> tuple[DataFrame, int]:
-    """Rows of about ``BLOCK`` neighbouring locations of a combo, an array for each coordinate and
+    """Rows of ``BLOCK`` or more neighbouring locations of a combo, an array for each coordinate and
     one for ``value``, with their extent (lo*, hi*). Also returns the number of ranges cut."""
-    ranges = max(1, ceil(locations.count() / BLOCK))
+    total = locations.count()
+    ranges = max(1, min(ceil(total / BLOCK), MOST_BLOCKS), ceil(total / LARGEST_BLOCK))
     dealt = locations.repartitionByRange(ranges, "combo", *grid.x).withColumn("block", F.spark_partition_id())
     edges = [f(x).alias(f"{n}{i}") for i, x in enumerate(grid.x) for n, f in (("lo", F.min), ("hi", F.max))]
     rows = dealt.groupBy("combo", "block").agg(F.collect_list(F.struct(*grid.x, F.col(value).alias("value"))).alias("all"), *edges)
